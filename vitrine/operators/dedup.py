@@ -23,8 +23,9 @@ def exact_duplicates(df: DataFrame, order_col: str = "_seq", cols: list[str] | N
     to it in ``cols`` (default all but the order column), nulls equal."""
     cols = cols or [c for c in df.columns if c != order_col]
     keep = df.groupBy(*cols).agg(F.min(order_col).alias("kept_seq"))
-    return df.join(keep, [df[c].eqNullSafe(keep[c]) for c in cols], "inner") \
-        .select(*[df[c] for c in df.columns], keep["kept_seq"])
+    keep = keep.select(*[F.col(c).alias(f"_k_{i}") for i, c in enumerate(cols)], "kept_seq")
+    cond = [F.col(c).eqNullSafe(F.col(f"_k_{i}")) for i, c in enumerate(cols)]
+    return df.join(keep, cond, "inner").select(*df.columns, "kept_seq")
 
 
 def dedup_exact(df: DataFrame, order_col: str = "_seq", cols: list[str] | None = None) -> DataFrame:

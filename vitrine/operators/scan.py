@@ -45,3 +45,22 @@ def with_previous(df: DataFrame, key: str, order: list[str], value_cols: list[st
     for c in value_cols:
         out = out.withColumn(prefix + c, F.col("_scan_p")[c])
     return out.drop("_scan_pid", "_scan_prev", "_scan_rn", "_carry", "_scan_p")
+
+
+def with_last_non_null(df: DataFrame, key: str, order: list[str], value_col: str,
+                       out_col: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``out_col``: the last non-null ``value_col`` of the same key at or
+    before each row in ``order`` (an as-of lookup within the key)."""
+    r = _ranged(df, key, order, num_partitions)
+    w = (Window.partitionBy("_scan_pid", key).orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    inner = r.withColumn("_scan_in", F.last(F.col(value_col), ignorenulls=True).over(w))
+    tails = (r.where(F.col(value_col).isNotNull()).groupBy("_scan_pid", key)
+             .agg(F.max_by(F.col(value_col), F.struct(*[F.col(c) for c in order])).alias("_tail")))
+    wg = Window.partitionBy(key).orderBy("_scan_pid").rowsBetween(Window.unboundedPreceding, -1)
+    pids = r.select("_scan_pid", key).distinct()
+    carry = (pids.join(tails, ["_scan_pid", key], "left")
+             .select("_scan_pid", key, F.last("_tail", ignorenulls=True).over(wg).alias("_carry")))
+    out = inner.join(carry, ["_scan_pid", key], "left")
+    return (out.withColumn(out_col, F.coalesce(F.col("_scan_in"), F.col("_carry")))
+            .drop("_scan_pid", "_scan_in", "_carry"))
