@@ -18,16 +18,58 @@ from pyspark.sql import functions as F
 from vitrine.session import materialize, shuffle_partitions
 
 
+INTEGRAL = {"tinyint", "smallint", "int", "bigint"}
+
+
+def _value_bucket_ids(df: DataFrame, groups: list[str], key: str, start, id_col: str, n: int) -> DataFrame:
+    """Ids for an order of (small group columns..., unique integer key).
+
+    Rows go to buckets by value: ``floor((key - min) * n / (max - min + 1))``
+    within each group, with min and max from one small aggregate.  Buckets
+    are a pure function of the data, so nothing is sampled and nothing needs
+    to be materialised; a window per (group, bucket) numbers the rows and a
+    running sum over the per-bucket counts (one row per bucket) gives the
+    offsets.  Keys spread evenly over their range keep buckets balanced.
+    """
+    stats = df.groupBy(*groups).agg(F.min(key).alias("_ids_mn"), F.max(key).alias("_ids_mx")) if groups \
+        else df.agg(F.min(key).alias("_ids_mn"), F.max(key).alias("_ids_mx"))
+    span = (F.col("_ids_mx") - F.col("_ids_mn") + 1).cast("double")
+    bucket = F.floor((F.col(key) - F.col("_ids_mn")).cast("double") * n / span).cast("int")
+    if groups:
+        tagged = df.join(F.broadcast(stats), groups)
+    else:
+        tagged = df.join(F.broadcast(stats), how="inner", on=F.lit(True))
+    tagged = tagged.withColumn("_ids_b", bucket).drop("_ids_mn", "_ids_mx")
+    keys = groups + ["_ids_b"]
+    counts = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ids_n"))
+    w = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, F.coalesce(F.sum("_ids_n").over(w), F.lit(0)).alias("_ids_off"))
+    rn = F.row_number().over(Window.partitionBy(*keys).orderBy(key))
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    return (tagged.join(F.broadcast(offsets), keys)
+            .withColumn(id_col, (start_col + F.col("_ids_off") + rn - 1).cast("bigint"))
+            .drop("_ids_b", "_ids_off"))
+
+
 def assign_ids(df: DataFrame, order: list, start=1, id_col: str = "id",
-               num_partitions: int | None = None) -> DataFrame:
+               num_partitions: int | None = None, small_groups: int = 0) -> DataFrame:
     """Add ``id_col``: ``start``, ``start + 1``, ... in ``order``.
 
+    When the order is a unique integer column, optionally preceded by
+    ``small_groups`` columns with few distinct values (such as a source
+    number), ids come from value buckets with no checkpoint.  Any other
+    order uses sampled range partitioning on a checkpointed copy.
+
     ``start`` may be an int or a one-row DataFrame column value resolved by
     the caller (for "current maximum + 1").  The order must be total (end it
     with a unique column) for the ids to be repeatable.
     """
     spark = df.sparkSession
     n = num_partitions or shuffle_partitions(spark)
+    dtypes = dict(df.dtypes)
+    if (all(isinstance(c, str) for c in order) and len(order) == small_groups + 1
+            and dtypes.get(order[-1]) in INTEGRAL):
+        return _value_bucket_ids(df, list(order[:-1]), order[-1], start, id_col, n)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = (df.repartitionByRange(n, *order_cols)
               .sortWithinPartitions(*order_cols)

@@ -161,7 +161,8 @@ def clean(source: str, raw: DataFrame, dynasties: DataFrame | None = None, run_d
 def clean_annotated(source: str, annotated: DataFrame, run_date=None, start: int | None = None) -> DataFrame:
     kept = annotated.where(F.col("_drop_step").isNull())
     project = {"met": project_met, "pma": project_pma, "aam": project_aam}[source]
-    return project(kept, run_date, DEFAULT_START[source] if start is None else start)
+    # The cleaned catalogue is a published table that several jobs read.
+    return materialize(project(kept, run_date, DEFAULT_START[source] if start is None else start))
 
 
 def clean_source(spark: SparkSession, tables_dir: str, source: str, run_date=None,

@@ -161,7 +161,7 @@ def met_worklist_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = ids.join(fetched, "object_id", "left").withColumn(
         "is_new", ~F.coalesce(F.col("_first_ok") < F.col("run_id"), F.lit(False)))
     tagged = tagged.withColumn("_known", (~F.col("is_new")).cast("int"))
-    numbered = assign_ids(tagged, ["run_id", "_known", "object_id"], 1, "_gid")
+    numbered = assign_ids(tagged, ["run_id", "_known", "object_id"], 1, "_gid", small_groups=2)
     starts = numbered.groupBy("run_id").agg(F.min("_gid").alias("_g0"))
     return numbered.join(F.broadcast(starts), "run_id").select(
         F.col("run_id").cast("bigint"), (F.col("_gid") - F.col("_g0") + 1).alias("rank"),
