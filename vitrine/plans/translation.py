@@ -78,3 +78,15 @@ def translation_memory_coverage(spark: SparkSession, tables_dir: str) -> DataFra
     return agg.select("source", "column_name", F.col("distinct_texts").cast("bigint"),
                       F.col("covered").cast("bigint"),
                       (F.col("covered") / F.col("distinct_texts")).cast("double").alias("covered_share"))
+
+
+# Reference SQL (DuckDB) stating the same result over met_raw.
+PACK_BY_ROWS_SQL = """
+WITH n AS (SELECT *, (row_number() OVER (ORDER BY _seq) - 1) // 100 AS block FROM met_raw),
+cells AS (
+  SELECT _seq, 'title' AS column_name, title AS v, block FROM n
+  UNION ALL SELECT _seq, 'medium', medium, block FROM n
+  UNION ALL SELECT _seq, 'artist', artist, block FROM n)
+SELECT _seq, column_name, block::BIGINT AS block FROM cells
+WHERE v IS NOT NULL AND regexp_replace(v, '^[\\s\\x{3000}\\x{a0}]+|[\\s\\x{3000}\\x{a0}]+$', '', 'g') <> ''
+"""

@@ -1,0 +1,76 @@
+"""MET change tracking as a resumable Structured Streaming query.
+
+Landed MET responses arrive as files in a landing folder, one or more files
+per crawl run, in run order.  Each micro-batch holds whole runs; its
+``foreachBatch`` handler labels the batch's object fetches against the
+saved state, then writes the next state snapshot, the dead letters and the
+change-log rows, all keyed by the batch id.  Batch ``n`` reads the snapshot
+of batch ``n - 1`` and overwrites its own, so a batch replayed after a
+failure rewrites the same output and counts nothing twice.  State never
+expires: an evicted key would come back as new.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vitrine.functions.digest import record_digest
+from vitrine.operators.changes import change_log, label_changes
+from vitrine.plans.collect import MET_VALUE_COLS, dead_letters
+from vitrine.sources.landed import ORDER, distinct_fetches, flatten_met, is_ok_json, with_json
+from vitrine.sources.warehouse import load_state, save_state
+
+STATE_SCHEMA = ("record_key string, digest string, object_id string, title string, period string, "
+                "medium string, image string, image_download_link string, object_url string, "
+                "artist string, first_run bigint, versions bigint, last_seen_run bigint")
+LANDED_SCHEMA = ("fetch_id bigint, source string, kind string, record_key string, url string, "
+                 "status int, body string, run_id bigint, fetched_at timestamp")
+
+
+def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Apply one micro-batch of landed rows to the saved state."""
+    spark = batch.sparkSession
+    rows = distinct_fetches(batch.where((F.col("source") == "met") & (F.col("kind") == "object")))
+    state = load_state(spark, f"{out_dir}/state", STATE_SCHEMA, before_run=batch_id)
+    parsed = with_json(rows)
+    ok = flatten_met(parsed.where(is_ok_json())).withColumn("digest", record_digest(MET_VALUE_COLS)) \
+        .drop("_obj", "body")
+    labelled = label_changes(ok, "record_key", ORDER, earlier=state.select("record_key", "digest"))
+    o = F.struct(*[F.col(c) for c in ORDER])
+    batch_keys = labelled.groupBy("record_key").agg(
+        F.max_by(F.struct(*[F.col(c) for c in ["digest"] + MET_VALUE_COLS]), o).alias("_last"),
+        F.min("run_id").alias("_first_run"), F.max("run_id").alias("_last_run"),
+        F.count_if(F.col("change_type") != "unchanged").alias("_versions"))
+    merged = batch_keys.join(state, "record_key", "full_outer")
+    seen = F.col("_last").isNotNull()
+    # a key's last record in this batch replaces its values, nulls included
+    new_state = merged.select(
+        "record_key",
+        *[F.when(seen, F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c) for c in ["digest"] + MET_VALUE_COLS],
+        F.coalesce(F.col("first_run"), F.col("_first_run")).cast("bigint").alias("first_run"),
+        (F.coalesce(F.col("versions"), F.lit(0)) + F.coalesce(F.col("_versions"), F.lit(0))).cast("bigint")
+        .alias("versions"),
+        F.coalesce(F.col("_last_run"), F.col("last_seen_run")).cast("bigint").alias("last_seen_run"))
+    save_state(new_state, f"{out_dir}/state", batch_id)
+    dead_letters(rows).write.mode("overwrite").parquet(f"{out_dir}/dead_letters/batch_id={batch_id}")
+    change_log(labelled, "run_id", "object_id", ORDER).write.mode("overwrite").parquet(
+        f"{out_dir}/change_log/batch_id={batch_id}")
+
+
+def run_stream(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = 1,
+               checkpoint_location: str | None = None) -> None:
+    """Consume every landed file available now, then stop.  Restarting with
+    the same checkpoint resumes after the last committed batch."""
+    stream = (spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+              .parquet(landing_dir))
+    query = (stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, out_dir))
+             .option("checkpointLocation", checkpoint_location or f"{out_dir}/_stream_checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current MET table after the last committed batch."""
+    state = load_state(spark, f"{out_dir}/state", STATE_SCHEMA)
+    return state.select("record_key", *MET_VALUE_COLS, "first_run", "versions")
