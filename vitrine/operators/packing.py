@@ -1,7 +1,8 @@
 """Batching texts for a translation service.
 
 ``pack_by_chars`` is the greedy rule "a text joins the open batch unless the
-batch is non-empty and would pass the budget".  Greedy packing is a
+batch is non-empty and, with one separator, would pass the budget" - that
+is, a new batch opens when ``open_size + cost >= budget``.  Greedy packing is a
 sequential scan, but its state is just the open batch's size, a number in
 ``0..budget+1``.  Each range partition therefore summarises itself as a
 function from incoming state to (outgoing state, batches opened), computed
@@ -27,15 +28,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def _summarise(costs: np.ndarray, budget: int):
     """Runs ``(first_state, last_state, opened, final)`` of the partition's
-    transfer function over incoming states ``0..budget+1``."""
-    cap = budget + 1
+    transfer function over incoming states ``0..budget`` (every open size at
+    or above the budget behaves alike, so states are capped there)."""
+    cap = budget
     s = np.arange(cap + 1, dtype=np.int64)
     opened = np.zeros(cap + 1, dtype=np.int64)
     i = 0
     n = len(costs)
     while i < n and not (s == s[0]).all():
         c = int(costs[i])
-        brk = (s > 0) & (s + c > budget)
+        brk = (s > 0) & (s + c >= budget)
         opened += brk
         s = np.minimum(np.where(brk, c, s + c), cap)
         i += 1
@@ -43,7 +45,7 @@ def _summarise(costs: np.ndarray, budget: int):
         state, extra = int(s[0]), 0
         for c in costs[i:]:
             c = int(c)
-            if state > 0 and state + c > budget:
+            if state > 0 and state + c >= budget:
                 extra += 1
                 state = c
             else:
@@ -84,7 +86,7 @@ def pack_by_chars(df: DataFrame, order_col: str, cost_col: str, budget: int = 55
     for row in sorted(rows, key=lambda r: r["pid"]):
         chain[row["pid"]] = (state, offset)
         for lo, hi, opened, final in row["runs"]:
-            if lo <= min(state, budget + 1) <= hi:
+            if lo <= min(state, budget) <= hi:
                 offset += opened
                 state = final
                 break
@@ -102,12 +104,12 @@ def pack_by_chars(df: DataFrame, order_col: str, cost_col: str, budget: int = 55
             out = np.empty(len(pdf), dtype=np.int64)
             for k, c in enumerate(pdf[cost_col].to_numpy()):
                 c = int(c)
-                if state > 0 and state + c > budget:
+                if state > 0 and state + c >= budget:
                     opens += 1
                     state = c
                 else:
                     state += c
-                state = min(state, budget + 1)
+                state = min(state, budget)
                 out[k] = opens
             yield pd.DataFrame({order_col: pdf[order_col], cost_col: pdf[cost_col], batch_col: out})
 
