@@ -350,3 +350,145 @@ def apply_changes_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.lit(mode).alias("mode"), "position", "object_id", F.col("_seq").alias("seq"))
         out = t if out is None else out.unionByName(t)
     return out
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the same tables that state what the MET collection
+# and search jobs return; the tests compare the jobs with them.
+
+_MET_OK_OBJECTS_SQL = """
+WITH fetches AS (
+  SELECT * FROM landed WHERE source = 'met' AND kind = 'object'
+  QUALIFY row_number() OVER (PARTITION BY fetch_id ORDER BY fetch_id) = 1),
+ok AS (
+  SELECT * FROM fetches
+  WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END),
+flat AS (
+  SELECT fetch_id, record_key, run_id, fetched_at,
+    regexp_extract(string_split(record_key, '/')[-1], '^([0-9]+)', 1) AS object_id,
+    CASE WHEN json_extract(body, '$.title') IS NULL THEN 'Unknown' ELSE body->>'$.title' END AS title,
+    CASE WHEN json_extract(body, '$.objectDate') IS NULL THEN 'Unknown' ELSE body->>'$.objectDate' END AS period,
+    CASE WHEN json_extract(body, '$.medium') IS NULL THEN 'Unknown' ELSE body->>'$.medium' END AS medium,
+    CASE WHEN json_extract(body, '$.primaryImage') IS NULL THEN 'Unknown' ELSE body->>'$.primaryImage' END AS image,
+    CASE WHEN coalesce(body->>'$.primaryImage', '') = '' THEN 'Unknown' ELSE body->>'$.primaryImage' END
+      AS image_download_link,
+    CASE WHEN json_extract(body, '$.objectURL') IS NULL THEN 'Unknown' ELSE body->>'$.objectURL' END AS object_url,
+    CASE WHEN coalesce(body->>'$.artistDisplayName', '') = '' THEN 'Unknown' ELSE body->>'$.artistDisplayName' END
+      AS artist
+  FROM ok)"""
+
+_MET_LABELLED_SQL = _MET_OK_OBJECTS_SQL + """,
+prev AS (
+  SELECT *, lag(struct_pack(object_id, title, period, medium, image, image_download_link, object_url, artist))
+      OVER (PARTITION BY record_key ORDER BY run_id, fetched_at, fetch_id) AS _prev,
+    row_number() OVER (PARTITION BY record_key ORDER BY run_id, fetched_at, fetch_id) AS _k
+  FROM flat),
+labelled AS (
+  SELECT *, CASE WHEN _k = 1 THEN 'new'
+                 WHEN _prev IS DISTINCT FROM struct_pack(object_id, title, period, medium, image,
+                      image_download_link, object_url, artist) THEN 'updated'
+                 ELSE 'unchanged' END AS change_type
+  FROM prev)"""
+
+FLATTEN_MET_OBJECTS_SQL = _MET_OK_OBJECTS_SQL + """
+SELECT fetch_id, record_key, object_id, title, period, medium, image, image_download_link, object_url, artist
+FROM flat
+"""
+
+COLLECT_MET_CHANGES_SQL = _MET_LABELLED_SQL + """
+SELECT record_key,
+  arg_max_null(object_id, (run_id, fetched_at, fetch_id)) AS object_id,
+  arg_max_null(title, (run_id, fetched_at, fetch_id)) AS title,
+  arg_max_null(period, (run_id, fetched_at, fetch_id)) AS period,
+  arg_max_null(medium, (run_id, fetched_at, fetch_id)) AS medium,
+  arg_max_null(image, (run_id, fetched_at, fetch_id)) AS image,
+  arg_max_null(image_download_link, (run_id, fetched_at, fetch_id)) AS image_download_link,
+  arg_max_null(object_url, (run_id, fetched_at, fetch_id)) AS object_url,
+  arg_max_null(artist, (run_id, fetched_at, fetch_id)) AS artist,
+  min(run_id) AS first_run,
+  count(*) FILTER (WHERE change_type <> 'unchanged') AS versions
+FROM labelled GROUP BY record_key
+"""
+
+MET_CHANGE_LOG_SQL = _MET_LABELLED_SQL + """
+SELECT run_id,
+  count(*) FILTER (WHERE change_type = 'new') AS new_count,
+  count(*) FILTER (WHERE change_type = 'updated') AS updated_count,
+  count(*) FILTER (WHERE change_type = 'unchanged') AS unchanged_count,
+  count(*) AS total_scanned,
+  coalesce(list(object_id ORDER BY fetched_at, fetch_id) FILTER (WHERE change_type = 'new'), []) AS new_ids,
+  coalesce(list(object_id ORDER BY fetched_at, fetch_id) FILTER (WHERE change_type = 'updated'), []) AS updated_ids
+FROM labelled GROUP BY run_id
+"""
+
+PREVIEW_CHANGES_SQL = _MET_LABELLED_SQL + """
+SELECT run_id, change_type, rank::INT AS rank, object_id, total FROM (
+  SELECT run_id, change_type, object_id,
+    row_number() OVER (PARTITION BY run_id, change_type ORDER BY fetched_at, fetch_id) AS rank,
+    count(*) OVER (PARTITION BY run_id, change_type) AS total
+  FROM labelled WHERE change_type IN ('new', 'updated'))
+WHERE rank <= 10
+"""
+
+CHANGE_STATE_SNAPSHOTS_SQL = _MET_OK_OBJECTS_SQL + """,
+runs AS (SELECT run_id, max(fetched_at) AS last_crawl_time FROM flat GROUP BY run_id),
+key_runs AS (SELECT DISTINCT record_key, run_id FROM flat),
+state AS (
+  SELECT r.run_id, k.record_key, max(k.run_id) AS last_seen_run
+  FROM runs r JOIN key_runs k ON k.run_id <= r.run_id
+  GROUP BY r.run_id, k.record_key)
+SELECT s.run_id, s.record_key, s.last_seen_run,
+  count(*) OVER (PARTITION BY s.run_id) AS total_records, r.last_crawl_time
+FROM state s JOIN runs r USING (run_id)
+"""
+
+_SEARCH_PAGES_SQL = """
+WITH fetches AS (
+  SELECT * FROM landed WHERE kind = 'search'
+  QUALIFY row_number() OVER (PARTITION BY fetch_id ORDER BY fetch_id) = 1),
+pages AS (
+  SELECT * FROM fetches
+  WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END),
+met_pages AS (
+  SELECT fetch_id, source, record_key, run_id,
+    CASE WHEN json_type(body, '$.objectIDs') = 'ARRAY'
+         THEN from_json(json_extract(body, '$.objectIDs'), '["BIGINT"]') END AS ids
+  FROM pages WHERE source = 'met'),
+met_hits AS (
+  SELECT fetch_id, source, record_key, run_id, position, ids[position + 1] AS object_id
+  FROM (SELECT *, unnest(generate_series(0, len(ids) - 1)) AS position FROM met_pages WHERE ids IS NOT NULL)),
+pma_pages AS (
+  SELECT fetch_id, source, record_key, run_id,
+    CASE WHEN json_type(body, '$.result') = 'ARRAY'
+         THEN from_json(json_extract(body, '$.result'), '["JSON"]') END AS hits
+  FROM pages WHERE source = 'pma'),
+pma_hits AS (
+  SELECT fetch_id, source, record_key, run_id, position, hits[position + 1]->>'$.uuid' AS hit_id
+  FROM (SELECT *, unnest(generate_series(0, len(hits) - 1)) AS position FROM pma_pages WHERE hits IS NOT NULL))"""
+
+EXPLODE_SEARCH_HITS_SQL = _SEARCH_PAGES_SQL + """
+SELECT fetch_id, source, record_key, run_id, position::INT AS position, object_id::VARCHAR AS hit_id FROM met_hits
+UNION ALL
+SELECT fetch_id, source, record_key, run_id, position::INT AS position, hit_id FROM pma_hits
+"""
+
+UNION_SEARCH_IDS_SQL = _SEARCH_PAGES_SQL + f""",
+found AS (SELECT DISTINCT run_id, object_id FROM met_hits WHERE object_id > {DEFAULT_CURSOR})
+SELECT run_id, object_id, run_id = min(run_id) OVER (PARTITION BY object_id) AS is_new FROM found
+"""
+
+MET_WORKLIST_ORDER_SQL = _SEARCH_PAGES_SQL + """,
+found AS (SELECT DISTINCT run_id, object_id FROM met_hits),
+fetched AS (
+  SELECT TRY_CAST(regexp_extract(string_split(record_key, '/')[-1], '^([0-9]+)', 1) AS BIGINT) AS object_id,
+    min(run_id) AS first_ok
+  FROM landed
+  WHERE source = 'met' AND kind = 'object' AND status = 200
+    AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+  GROUP BY 1),
+tagged AS (
+  SELECT f.run_id, f.object_id, NOT coalesce(k.first_ok < f.run_id, false) AS is_new
+  FROM found f LEFT JOIN fetched k ON k.object_id = f.object_id)
+SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY NOT is_new, object_id) AS rank, object_id, is_new
+FROM tagged
+"""
