@@ -25,15 +25,25 @@ SOURCE_ORDER = {"pma": 0, "met": 1, "aam": 2}
 ARTIFACT_SCHEMA = [(c, t) for c, t in CANONICAL if c not in ("id", "_seq")]
 
 
-def conformed_union(spark: SparkSession, tables_dir: str, run_date=None, raw: dict | None = None) -> DataFrame:
+def clean_sources(spark: SparkSession, tables_dir: str, run_date=None) -> dict[str, DataFrame]:
+    """Each source's cleaned catalogue, built once so that every branch of a
+    job (artifacts, artist bridge, graph edges) reads the same written table."""
+    return {source: clean_source(spark, tables_dir, source, run_date) for source in SOURCE_ORDER}
+
+
+def conformed_union(spark: SparkSession, tables_dir: str, run_date=None, raw: dict | None = None,
+                    cleaned_sources: dict[str, DataFrame] | None = None) -> DataFrame:
     """The three cleaned catalogues, typed, with PMA text clipped to limits.
 
     Carries ``_src`` (load order of the source) and ``_src_id`` (the
     source's own id) for numbering.  ``raw`` optionally replaces the raw
-    tables (used for incremental loads)."""
+    tables (used for incremental loads); ``cleaned_sources`` passes
+    catalogues already cleaned by the caller."""
     out = None
     for source in ("pma", "met", "aam"):
-        if raw is None:
+        if cleaned_sources is not None:
+            cleaned = cleaned_sources[source]
+        elif raw is None:
             cleaned = clean_source(spark, tables_dir, source, run_date)
         else:
             from vitrine.plans.catalogue import clean
@@ -52,10 +62,11 @@ def split_contract(union: DataFrame):
     return ok, bad
 
 
-def load_artifacts(spark: SparkSession, tables_dir: str, run_date=None):
+def load_artifacts(spark: SparkSession, tables_dir: str, run_date=None,
+                   cleaned_sources: dict[str, DataFrame] | None = None):
     """(artifacts, rejects): accepted rows numbered from 1 in source order
     (PMA, MET, AAM) then source id."""
-    ok, bad = split_contract(conformed_union(spark, tables_dir, run_date))
+    ok, bad = split_contract(conformed_union(spark, tables_dir, run_date, cleaned_sources=cleaned_sources))
     artifacts = materialize(assign_ids(ok, ["_src", "_src_id"], 1, "id", small_groups=1))
     return artifacts, bad
 
