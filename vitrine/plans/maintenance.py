@@ -64,3 +64,10 @@ WHERE NOT EXISTS (
       AND (h.granted_at < g.granted_at
            OR (h.granted_at = g.granted_at AND h.granted_by < g.granted_by)))
 """
+
+EVOLVE_ARTISTS_TABLE_SQL = """
+SELECT id, name_zh, name_en, NULL::VARCHAR AS nationality, birth_year, death_year, dynasty_id, biography, wiki_url,
+  timezone('UTC', created_at) AS created_at, coalesce(updated_at, created_at) AS updated_at,
+  false AS is_verified
+FROM artists
+"""

@@ -90,3 +90,16 @@ cells AS (
 SELECT _seq, column_name, block::BIGINT AS block FROM cells
 WHERE v IS NOT NULL AND regexp_replace(v, '^[\\s\\x{3000}\\x{a0}]+|[\\s\\x{3000}\\x{a0}]+$', '', 'g') <> ''
 """
+
+
+def _pending_sql() -> str:
+    from vitrine.plans.fields import _sql_strip
+    parts = [f"SELECT '{source}' AS source, _seq, '{src}' AS column_name, {src} AS text FROM {source}_raw "
+             f"WHERE {src} IS NOT NULL AND {_sql_strip(src)} <> ''"
+             for source, pairs in PAIRS.items() for src, _ in pairs]
+    return "\nUNION ALL\n".join(parts) + "\n"
+
+
+# DuckDB statement of the pending cells: the raw tables carry no target
+# columns, so every non-blank source value is pending.
+PENDING_TRANSLATIONS_SQL = _pending_sql()
