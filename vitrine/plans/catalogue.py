@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import rules
 from vitrine.functions.chronology import with_period_years, year_to_dynasty
+from vitrine.functions.sql_text import period_years_sql, sql_blank, sql_strip
 from vitrine.functions.text import blank_to_null, is_blank, normalize_date, strip, strip_markup
 from vitrine.operators.classify import material_type, pma_dynasty_id, with_era
 from vitrine.operators.ids import assign_ids
@@ -238,3 +239,48 @@ def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
         f = funnel(annotated, steps, source, cleaned)
         out = f if out is None else out.unionByName(f)
     return out
+
+
+# ------------------------------------------------------------ reference SQL
+
+def _material_type_sql(material: str) -> str:
+    groups = "".join(f"      WHEN lower({material}) LIKE '%{kw}%' THEN '{name}'\n"
+                     for name, kws in rules.MATERIAL_TYPES for kw in kws)
+    return f"""CASE
+      WHEN {material} IS NULL THEN NULL
+{groups}      ELSE '{rules.MATERIAL_DEFAULT_TYPE}'
+    END"""
+
+
+def _clean_met_sql(start: int) -> str:
+    raw_cols = "object_id, title, period, medium, image, image_download_link, object_url, artist"
+    periods = period_years_sql("alive", "period").replace("WITH texts AS", "texts AS", 1)
+    material = f"CASE WHEN {sql_blank('medium')} OR lower({sql_strip('medium')}) = 'unknown' THEN NULL " \
+               f"ELSE {sql_strip('medium')} END"
+    return f"""
+WITH firsts AS (
+  SELECT * FROM met_raw
+  QUALIFY _seq = min(_seq) OVER (PARTITION BY {raw_cols})),
+with_media AS (
+  SELECT * FROM firsts WHERE NOT ({sql_blank('image')} OR {sql_strip('image')} = 'no_image')),
+complete AS (
+  SELECT * FROM with_media WHERE NOT ({sql_blank('title')} OR {sql_blank('period')} OR {sql_blank('image')})),
+alive AS (
+  SELECT * FROM complete WHERE NOT {sql_blank('object_url')}
+  QUALIFY row_number() OVER (PARTITION BY {sql_strip('object_url')} ORDER BY _seq) = 1),
+{periods},
+kept AS (
+  SELECT *, {material} AS _material,
+    {start - 1} + row_number() OVER (ORDER BY _seq) AS _id
+  FROM years WHERE dynasty_id IS NOT NULL)
+SELECT _id::BIGINT AS id, _id::VARCHAR AS object_id, {sql_strip('title')} AS title_en,
+  {sql_strip('period')} AS time_period, dynasty_id, {_material_type_sql('_material')} AS type,
+  _material AS material, _material AS description, {sql_strip('object_url')} AS detail_url,
+  {sql_strip('image')} AS image_url, 1::TINYINT AS image_validated, {rules.MUSEUM_IDS['met']}::BIGINT AS museum_id,
+  current_date AS crawl_date
+FROM kept
+"""
+
+
+# DuckDB statement of the cleaned MET catalogue with the default id start.
+CLEAN_MET_CATALOGUE_SQL = _clean_met_sql(DEFAULT_START["met"])

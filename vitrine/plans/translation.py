@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.sql_text import sql_strip as _sql_strip
 from vitrine.functions.text import is_blank, prepare_text, text_cost
 from vitrine.operators import packing
 from vitrine.operators.translate import PAIRS, GlossaryBackend, pending, translate_pending
@@ -93,7 +94,6 @@ WHERE v IS NOT NULL AND regexp_replace(v, '^[\\s\\x{3000}\\x{a0}]+|[\\s\\x{3000}
 
 
 def _pending_sql() -> str:
-    from vitrine.plans.fields import _sql_strip
     parts = [f"SELECT '{source}' AS source, _seq, '{src}' AS column_name, {src} AS text FROM {source}_raw "
              f"WHERE {src} IS NOT NULL AND {_sql_strip(src)} <> ''"
              for source, pairs in PAIRS.items() for src, _ in pairs]
