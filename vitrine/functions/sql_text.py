@@ -80,3 +80,52 @@ years AS (
     CASE
 {bounds}    END::BIGINT AS dynasty_id
   FROM (SELECT *, (start_year + end_year) / 2 AS mid_year FROM bounds))"""
+
+
+def nullif_blank_sql(expr: str) -> str:
+    """Stripped value, null when blank, like ``blank_to_null``."""
+    return f"nullif({sql_strip(expr)}, '')"
+
+
+def markup_sql(expr: str) -> str:
+    """Empty paragraphs removed, paragraph and line-break tags to newlines,
+    other tags removed, then stripped."""
+    return sql_strip(f"""regexp_replace(regexp_replace(regexp_replace({expr},
+      '<p[^>]*>(?:{SQL_WS}|&nbsp;)*</p>', '', 'gi'),
+      '<p[^>]*>|<br[ \\t\\n\\x0b\\x0c\\r]*/?>', chr(10), 'gi'),
+      '<[^>]*>', '', 'g')""")
+
+
+def year_dynasty_sql(year: str) -> str:
+    """Dynasty whose inclusive lower bound is the greatest at most ``year``."""
+    whens = "".join(f"      WHEN {year} >= {lo} THEN {dyn}\n" for lo, dyn in rules.YEAR_BOUNDS)
+    return f"CASE\n{whens}    END::BIGINT"
+
+
+def numeric_year_sql(text: str) -> str:
+    """Midpoint of a leading range whose ends both exceed 100, else a
+    leading signed 3-4 digit year (``text`` already normalised)."""
+    span = "^([0-9]+) *[-\u2013\u2014] *([0-9]+)"
+    a = f"TRY_CAST(regexp_extract({text}, '{span}', 1) AS DOUBLE)"
+    b = f"TRY_CAST(regexp_extract({text}, '{span}', 2) AS DOUBLE)"
+    y = f"TRY_CAST(regexp_extract({text}, '^(-?[0-9]{{3,4}})', 1) AS DOUBLE)"
+    return f"CASE WHEN {a} > 100 AND {b} > 100 THEN ({a} + {b}) / 2 ELSE {y} END"
+
+
+def era_sql(text: str, year: str) -> tuple[str, str]:
+    """(dynasty id, deciding rule) of the era cascade as SQL expressions."""
+    veto = " OR ".join(f"contains({text}, '{w}')" for w in rules.ERA_VETO_WORDS)
+    dim = (f"(SELECT min(d.id) FROM dynasties d WHERE d.name_en IS NOT NULL "
+           f"AND contains({text}, lower(d.name_en)))")
+    alias_hit = " OR ".join(f"contains({text}, '{kw}')" for kw, _ in rules.ERA_ALIASES)
+    republic = f"(contains({text}, 'republic') AND NOT contains({text}, 'korea'))"
+    aliases = "".join(f"      WHEN contains({text}, '{kw}') THEN {'NULL' if dyn is None else dyn}\n"
+                      for kw, dyn in rules.ERA_ALIASES)
+    rule = (f"CASE WHEN {text} IS NULL THEN 'date' WHEN {veto} THEN 'veto' WHEN {dim} IS NOT NULL THEN 'dimension' "
+            f"WHEN {alias_hit} OR {republic} THEN 'alias' ELSE 'date' END")
+    dyn = f"""CASE _rule WHEN 'veto' THEN NULL
+    WHEN 'dimension' THEN {dim}
+    WHEN 'alias' THEN CASE
+{aliases}      ELSE 28 END
+    ELSE {year_dynasty_sql(year)} END"""
+    return dyn, rule

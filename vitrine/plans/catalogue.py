@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import rules
 from vitrine.functions.chronology import with_period_years, year_to_dynasty
-from vitrine.functions.sql_text import period_years_sql, sql_blank, sql_strip
+from vitrine.functions.sql_text import (date_text_sql, era_sql, markup_sql, nullif_blank_sql, numeric_year_sql,
+                                        period_years_sql, sql_blank, sql_strip, year_dynasty_sql)
 from vitrine.functions.text import blank_to_null, is_blank, normalize_date, strip, strip_markup
 from vitrine.operators.classify import material_type, pma_dynasty_id, with_era
 from vitrine.operators.ids import assign_ids
@@ -284,3 +285,93 @@ FROM kept
 
 # DuckDB statement of the cleaned MET catalogue with the default id start.
 CLEAN_MET_CATALOGUE_SQL = _clean_met_sql(DEFAULT_START["met"])
+
+
+def _first_of_equal_rows_sql(table: str, columns: str) -> str:
+    return f"SELECT * FROM {table} QUALIFY _seq = min(_seq) OVER (PARTITION BY {columns})"
+
+
+def _first_per_url_sql(table: str, url: str) -> str:
+    return (f"SELECT * FROM {table} WHERE NOT {sql_blank(url)}\n"
+            f"  QUALIFY row_number() OVER (PARTITION BY {sql_strip(url)} ORDER BY _seq) = 1")
+
+
+def _clean_pma_sql(start: int) -> str:
+    raw_cols = ("uuid, title, artist, date, dynasty, category, dimensions, medium, summary, credit, "
+                "image_url, detail_url")
+    t = "replace(lower(dynasty), " + ", ".join(f"'{w}', '{r}'" for w, r in rules.PMA_DYNASTY_CORRECTIONS) + ")"
+    keywords = "".join(f"      WHEN contains({t}, '{kw}') THEN {dyn}\n" for kw, dyn in rules.PMA_DYNASTY_KEYWORDS)
+    return f"""
+WITH firsts AS ({_first_of_equal_rows_sql("pma_raw", raw_cols)}),
+with_media AS (
+  SELECT * FROM firsts WHERE NOT ({sql_blank('image_url')} OR {sql_blank('detail_url')})),
+complete AS (
+  SELECT * FROM with_media
+  WHERE NOT ({sql_blank('title')} OR {sql_blank('date')} OR {sql_blank('dynasty')} OR {sql_blank('medium')})),
+alive AS ({_first_per_url_sql("complete", "detail_url")}),
+dated AS (
+  SELECT *, CASE
+{keywords}    END::BIGINT AS dynasty_id
+  FROM alive),
+kept AS (SELECT *, {start - 1} + row_number() OVER (ORDER BY _seq) AS _id FROM dated WHERE dynasty_id IS NOT NULL)
+SELECT _id::BIGINT AS id, _id::VARCHAR AS object_id, {nullif_blank_sql('uuid')} AS accession_number,
+  {sql_strip('title')} AS title_en, {sql_strip('date')} AS time_period, dynasty_id,
+  {nullif_blank_sql('category')} AS type, {nullif_blank_sql('medium')} AS material,
+  nullif({markup_sql('summary')}, '') AS description, {nullif_blank_sql('dimensions')} AS dimensions,
+  {nullif_blank_sql('credit')} AS credit_line, {sql_strip('detail_url')} AS detail_url,
+  {sql_strip('image_url')} AS image_url, {rules.MUSEUM_IDS['pma']}::BIGINT AS museum_id, current_date AS crawl_date
+FROM kept
+"""
+
+
+def _clean_aam_sql(start: int) -> str:
+    raw_cols = ("title, image_url, detail_url, object_number, artist, date, medium, dimensions, credit_line, "
+                "culture, department, materials, dynasty, period, classifications, place_of_origin")
+    text = f"lower(CASE WHEN NOT {sql_blank('dynasty')} THEN dynasty WHEN NOT {sql_blank('period')} THEN period END)"
+    dyn, rule = era_sql("_era_text", "_year")
+    material = f"coalesce({nullif_blank_sql('materials')}, {nullif_blank_sql('medium')})"
+    era = f"coalesce({nullif_blank_sql('dynasty')}, {nullif_blank_sql('period')})"
+    return f"""
+WITH firsts AS ({_first_of_equal_rows_sql("aam_raw", raw_cols)}),
+scoped AS (SELECT * FROM firsts WHERE coalesce({sql_strip('department')} = 'Chinese Art', false)),
+with_media AS (SELECT * FROM scoped WHERE NOT {sql_blank('image_url')}),
+alive AS ({_first_per_url_sql("with_media", "detail_url")}),
+complete AS (
+  SELECT * FROM alive
+  WHERE NOT ({sql_blank('object_number')} OR {sql_blank('title')} OR {sql_blank('date')}
+             OR ({sql_blank('materials')} AND {sql_blank('medium')}))),
+dated AS (
+  SELECT *, {date_text_sql('date', rules.AAM_DATE_QUALIFIERS)} AS _norm_date FROM complete),
+numeric AS (
+  SELECT *, {text} AS _era_text, {numeric_year_sql('_norm_date')} AS _year
+  FROM dated WHERE coalesce(regexp_matches(_norm_date, '^[0-9-]'), false)),
+ruled AS (SELECT *, {rule} AS _rule FROM numeric),
+resolved AS (SELECT *, {dyn} AS dynasty_id FROM ruled),
+kept AS (SELECT *, {start - 1} + row_number() OVER (ORDER BY _seq) AS _id FROM resolved WHERE dynasty_id IS NOT NULL)
+SELECT _id::BIGINT AS id, _id::VARCHAR AS object_id, {sql_strip('title')} AS title_en, _norm_date AS time_period,
+  dynasty_id, {nullif_blank_sql('classifications')} AS type, {material} AS material,
+  CASE WHEN {era} IS NOT NULL THEN {era} || '; ' || {material} ELSE {material} END AS description,
+  {nullif_blank_sql('dimensions')} AS dimensions, {nullif_blank_sql('place_of_origin')} AS place_of_origin,
+  {nullif_blank_sql('credit_line')} AS credit_line, {sql_strip('object_number')} AS accession_number,
+  {sql_strip('detail_url')} AS detail_url, {sql_strip('image_url')} AS image_url,
+  {rules.MUSEUM_IDS['aam']}::BIGINT AS museum_id
+FROM kept
+"""
+
+
+# DuckDB statements of the cleaned PMA and AAM catalogues with default id starts.
+CLEAN_PMA_CATALOGUE_SQL = _clean_pma_sql(DEFAULT_START["pma"])
+CLEAN_AAM_CATALOGUE_SQL = _clean_aam_sql(DEFAULT_START["aam"])
+
+
+DYNASTY_DISTRIBUTION_SQL = f"""
+WITH cleaned AS (
+  SELECT museum_id, dynasty_id, id FROM ({CLEAN_PMA_CATALOGUE_SQL})
+  UNION ALL SELECT museum_id, dynasty_id, id FROM ({CLEAN_MET_CATALOGUE_SQL})
+  UNION ALL SELECT museum_id, dynasty_id, id FROM ({CLEAN_AAM_CATALOGUE_SQL})),
+counts AS (
+  SELECT museum_id, dynasty_id, count(*) AS artifacts, min(id) AS first_id FROM cleaned GROUP BY ALL)
+SELECT c.museum_id, c.dynasty_id, coalesce(d.name_zh, c.dynasty_id::VARCHAR) AS label, c.artifacts,
+  (row_number() OVER (PARTITION BY c.museum_id ORDER BY c.artifacts DESC, c.first_id))::INT AS rank
+FROM counts c LEFT JOIN dynasties d ON d.id = c.dynasty_id
+"""
