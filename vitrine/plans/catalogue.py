@@ -283,8 +283,6 @@ FROM kept
 """
 
 
-# DuckDB statement of the cleaned MET catalogue with the default id start.
-CLEAN_MET_CATALOGUE_SQL = _clean_met_sql(DEFAULT_START["met"])
 
 
 def _first_of_equal_rows_sql(table: str, columns: str) -> str:
@@ -319,7 +317,8 @@ SELECT _id::BIGINT AS id, _id::VARCHAR AS object_id, {nullif_blank_sql('uuid')}
   {nullif_blank_sql('category')} AS type, {nullif_blank_sql('medium')} AS material,
   nullif({markup_sql('summary')}, '') AS description, {nullif_blank_sql('dimensions')} AS dimensions,
   {nullif_blank_sql('credit')} AS credit_line, {sql_strip('detail_url')} AS detail_url,
-  {sql_strip('image_url')} AS image_url, {rules.MUSEUM_IDS['pma']}::BIGINT AS museum_id, current_date AS crawl_date
+  {sql_strip('image_url')} AS image_url, {rules.MUSEUM_IDS['pma']}::BIGINT AS museum_id, current_date AS crawl_date,
+  current_date::TIMESTAMP AS last_updated, current_date::TIMESTAMP AS created_at
 FROM kept
 """
 
@@ -354,14 +353,30 @@ SELECT _id::BIGINT AS id, _id::VARCHAR AS object_id, {sql_strip('title')} AS tit
   {nullif_blank_sql('dimensions')} AS dimensions, {nullif_blank_sql('place_of_origin')} AS place_of_origin,
   {nullif_blank_sql('credit_line')} AS credit_line, {sql_strip('object_number')} AS accession_number,
   {sql_strip('detail_url')} AS detail_url, {sql_strip('image_url')} AS image_url,
-  {rules.MUSEUM_IDS['aam']}::BIGINT AS museum_id
+  {rules.MUSEUM_IDS['aam']}::BIGINT AS museum_id, 1::TINYINT AS image_validated, current_date AS crawl_date
 FROM kept
 """
 
 
-# DuckDB statements of the cleaned PMA and AAM catalogues with default id starts.
-CLEAN_PMA_CATALOGUE_SQL = _clean_pma_sql(DEFAULT_START["pma"])
-CLEAN_AAM_CATALOGUE_SQL = _clean_aam_sql(DEFAULT_START["aam"])
+_SQL_TYPES = {"bigint": "BIGINT", "string": "VARCHAR", "date": "DATE", "tinyint": "TINYINT",
+              "timestamp": "TIMESTAMP"}
+_SQL_SET_COLUMNS = {"met": MET_COLUMNS, "pma": PMA_COLUMNS + ["last_updated", "created_at"],
+                    "aam": AAM_COLUMNS + ["image_validated", "crawl_date"]}
+
+
+def canonical_sql(source: str) -> str:
+    """DuckDB statement of one source's cleaned catalogue with every
+    canonical column (unset ones null) and default id start."""
+    inner = {"met": _clean_met_sql, "pma": _clean_pma_sql, "aam": _clean_aam_sql}[source](DEFAULT_START[source])
+    have = set(_SQL_SET_COLUMNS[source])
+    cols = ", ".join(c if c in have else f"NULL::{_SQL_TYPES[t]} AS {c}" for c, t in CANONICAL if c != "_seq")
+    return f"SELECT {cols} FROM ({inner})"
+
+
+# DuckDB statements of the three cleaned catalogues with default id starts.
+CLEAN_MET_CATALOGUE_SQL = f"SELECT {', '.join(MET_COLUMNS)} FROM ({canonical_sql('met')})"
+CLEAN_PMA_CATALOGUE_SQL = f"SELECT {', '.join(PMA_COLUMNS)} FROM ({canonical_sql('pma')})"
+CLEAN_AAM_CATALOGUE_SQL = f"SELECT {', '.join(AAM_COLUMNS)} FROM ({canonical_sql('aam')})"
 
 
 DYNASTY_DISTRIBUTION_SQL = f"""

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import rules
+from vitrine.functions.sql_text import sql_blank, sql_strip
 from vitrine.functions.text import artist_name, is_blank, name_key, strip, strip_markup
 from vitrine.operators.conform import clip, conform, enforce_contract
 from vitrine.operators.ids import assign_ids
 from vitrine.operators.merge import fill_missing, update_from
-from vitrine.plans.catalogue import CANONICAL, clean_source
+from vitrine.plans.catalogue import CANONICAL, canonical_sql, clean_source
 from vitrine.session import materialize
 from vitrine.sources.tables import read_table
 
@@ -222,3 +223,71 @@ def bridge_rows(spark: SparkSession, tables_dir: str, dimension: DataFrame | Non
 def link_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artifact-artist bridge rows: ready-made rows plus AAM name matches."""
     return bridge_rows(spark, tables_dir).select("object_id", "artist_id", "relationship_type").distinct()
+
+
+# ------------------------------------------------------------ reference SQL
+
+def _loaded_sql() -> str:
+    """CTEs ``checked`` (the conformed union with its contract reasons) and
+    ``loaded`` (accepted rows numbered in source then source-id order)."""
+    parts = []
+    for source, order in SOURCE_ORDER.items():
+        cols = []
+        for c, t in ARTIFACT_SCHEMA:
+            v = c
+            if t == "string":
+                v = f"CASE WHEN {sql_strip(c)} IN ('', 'nan') THEN NULL ELSE {sql_strip(c)} END"
+                if source == "pma" and c in rules.PMA_CLIPPED:
+                    v = f"substring({v}, 1, {LIMITS[c]})"
+            cols.append(f"{v} AS {c}")
+        parts.append(f"  SELECT {', '.join(cols)}, id AS _src_id, {order} AS _src FROM ({canonical_sql(source)})")
+    checks = []
+    for c, _ in ARTIFACT_SCHEMA:
+        if c in rules.ARTIFACT_REQUIRED:
+            checks.append(f"CASE WHEN {c} IS NULL THEN 'null:{c}' END")
+        if c in LIMITS:
+            checks.append(f"CASE WHEN length({c}) > {LIMITS[c]} THEN 'length:{c}' END")
+    union = "\n  UNION ALL\n".join(parts)
+    return f"""
+WITH conformed AS (
+{union}),
+checked AS (
+  SELECT *, list_filter([{', '.join(checks)}], lambda x: x IS NOT NULL) AS reasons FROM conformed),
+loaded AS (
+  SELECT row_number() OVER (ORDER BY _src, _src_id) AS id, * FROM checked WHERE len(reasons) = 0)"""
+
+
+LOAD_CATALOGUE_WAREHOUSE_SQL = _loaded_sql() + f"""
+SELECT {', '.join(ARTIFACT_COLUMNS)} FROM loaded
+"""
+
+ARTIFACT_CONTRACT_REJECTS_SQL = _loaded_sql() + """
+SELECT museum_id, object_id, reasons FROM checked WHERE len(reasons) > 0
+"""
+
+LOAD_AUDIT_SQL = _loaded_sql() + f""",
+museums AS (SELECT * FROM (VALUES {', '.join(f'({v})' for v in sorted(rules.MUSEUM_IDS.values()))}) m(museum_id)),
+accepted AS (
+  SELECT museum_id, count(*) AS inserted, count(*) FILTER (WHERE NOT {sql_blank('description')}) AS with_description,
+    max(id) AS max_id
+  FROM loaded GROUP BY museum_id),
+refused AS (SELECT museum_id, count(*) AS failed FROM checked WHERE len(reasons) > 0 GROUP BY museum_id)
+SELECT m.museum_id::BIGINT AS museum_id,
+  coalesce(a.inserted, 0) + coalesce(r.failed, 0) AS total, coalesce(a.inserted, 0) AS inserted,
+  coalesce(r.failed, 0) AS failed, coalesce(a.with_description, 0) AS with_description,
+  coalesce(a.inserted, 0) - coalesce(a.with_description, 0) AS without_description,
+  coalesce(a.max_id, 0) AS max_id
+FROM museums m LEFT JOIN accepted a USING (museum_id) LEFT JOIN refused r USING (museum_id)
+"""
+
+DERIVE_ARTIFACT_IMAGES_SQL = _loaded_sql() + f"""
+SELECT row_number() OVER (ORDER BY id) AS id, object_id AS artifact_id, image_url, NULL::VARCHAR AS image_path,
+  1::TINYINT AS is_primary, 1::INT AS sort_order
+FROM loaded WHERE NOT {sql_blank('image_url')}
+"""
+
+FILL_MISSING_DESCRIPTIONS_SQL = _loaded_sql() + f"""
+SELECT id, CASE WHEN {sql_blank('description')} AND NOT {sql_blank('material')} THEN material ELSE description END
+  AS description
+FROM loaded
+"""
