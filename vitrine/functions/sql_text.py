@@ -129,3 +129,21 @@ def era_sql(text: str, year: str) -> tuple[str, str]:
 {aliases}      ELSE 28 END
     ELSE {year_dynasty_sql(year)} END"""
     return dyn, rule
+
+
+def artist_name_sql(expr: str) -> str:
+    """Display name: parenthesised text removed, cut before a nationality
+    word after white space and at a comma before a life date, stripped,
+    trailing commas dropped; null when blank."""
+    nat = "|".join(rules.NATIONALITIES)
+    life = "|".join(w.replace(".", "\\.") for w in rules.LIFE_DATE_WORDS)
+    out = f"regexp_replace({expr}, '\\([^)]*\\)', '', 'g')"
+    out = f"regexp_replace({out}, '(?is){SQL_WS}+(?:{nat})\\b.*$', '')"
+    out = f"regexp_replace({out}, '(?is),{SQL_WS}*(?:[0-9]|{life}).*$', '')"
+    trimmed = sql_strip(f"regexp_replace({sql_strip(out)}, ',+$', '')")
+    return f"nullif({trimmed}, '')"
+
+
+def name_key_sql(expr: str) -> str:
+    """Match key: lower-cased, stripped, null when blank."""
+    return f"nullif(lower({sql_strip(expr)}), '')"

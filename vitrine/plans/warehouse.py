@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import rules
-from vitrine.functions.sql_text import sql_blank, sql_strip
+from vitrine.functions.sql_text import artist_name_sql, name_key_sql, sql_blank, sql_strip
 from vitrine.functions.text import artist_name, is_blank, name_key, strip, strip_markup
 from vitrine.operators.conform import clip, conform, enforce_contract
 from vitrine.operators.ids import assign_ids
 from vitrine.operators.merge import fill_missing, update_from
-from vitrine.plans.catalogue import CANONICAL, canonical_sql, clean_source
+from vitrine.plans.catalogue import CANONICAL, CLEAN_AAM_CATALOGUE_SQL, canonical_sql, clean_source
 from vitrine.session import materialize
 from vitrine.sources.tables import read_table
 
@@ -227,7 +227,7 @@ def link_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ reference SQL
 
-def _loaded_sql() -> str:
+def loaded_sql() -> str:
     """CTEs ``checked`` (the conformed union with its contract reasons) and
     ``loaded`` (accepted rows numbered in source then source-id order)."""
     parts = []
@@ -257,15 +257,15 @@ loaded AS (
   SELECT row_number() OVER (ORDER BY _src, _src_id) AS id, * FROM checked WHERE len(reasons) = 0)"""
 
 
-LOAD_CATALOGUE_WAREHOUSE_SQL = _loaded_sql() + f"""
+LOAD_CATALOGUE_WAREHOUSE_SQL = loaded_sql() + f"""
 SELECT {', '.join(ARTIFACT_COLUMNS)} FROM loaded
 """
 
-ARTIFACT_CONTRACT_REJECTS_SQL = _loaded_sql() + """
+ARTIFACT_CONTRACT_REJECTS_SQL = loaded_sql() + """
 SELECT museum_id, object_id, reasons FROM checked WHERE len(reasons) > 0
 """
 
-LOAD_AUDIT_SQL = _loaded_sql() + f""",
+LOAD_AUDIT_SQL = loaded_sql() + f""",
 museums AS (SELECT * FROM (VALUES {', '.join(f'({v})' for v in sorted(rules.MUSEUM_IDS.values()))}) m(museum_id)),
 accepted AS (
   SELECT museum_id, count(*) AS inserted, count(*) FILTER (WHERE NOT {sql_blank('description')}) AS with_description,
@@ -280,14 +280,54 @@ SELECT m.museum_id::BIGINT AS museum_id,
 FROM museums m LEFT JOIN accepted a USING (museum_id) LEFT JOIN refused r USING (museum_id)
 """
 
-DERIVE_ARTIFACT_IMAGES_SQL = _loaded_sql() + f"""
+DERIVE_ARTIFACT_IMAGES_SQL = loaded_sql() + f"""
 SELECT row_number() OVER (ORDER BY id) AS id, object_id AS artifact_id, image_url, NULL::VARCHAR AS image_path,
   1::TINYINT AS is_primary, 1::INT AS sort_order
 FROM loaded WHERE NOT {sql_blank('image_url')}
 """
 
-FILL_MISSING_DESCRIPTIONS_SQL = _loaded_sql() + f"""
+FILL_MISSING_DESCRIPTIONS_SQL = loaded_sql() + f"""
 SELECT id, CASE WHEN {sql_blank('description')} AND NOT {sql_blank('material')} THEN material ELSE description END
   AS description
 FROM loaded
 """
+
+_NEW_ARTISTS_SQL = f"""
+new_artist_names AS (
+  SELECT _seq, {artist_name_sql('artist')} AS name FROM aam_raw),
+candidates AS (
+  SELECT {name_key_sql('name')} AS match_key, arg_min(name, _seq) AS name_en
+  FROM new_artist_names WHERE name IS NOT NULL GROUP BY 1),
+known_keys AS (SELECT id, {name_key_sql(artist_name_sql('name_en'))} AS match_key FROM artists),
+new_artists AS (
+  SELECT (SELECT coalesce(max(id), 0) FROM artists) + row_number() OVER (ORDER BY match_key) AS id, name_en, match_key
+  FROM candidates c
+  WHERE NOT EXISTS (SELECT 1 FROM known_keys k WHERE k.match_key = c.match_key))"""
+
+BUILD_ARTIST_DIMENSION_SQL = f"""
+WITH {_NEW_ARTISTS_SQL}
+SELECT id, name_en, match_key FROM new_artists
+"""
+
+_AAM_WITH_ARTIST_SQL = f"""
+last_artist AS (
+  SELECT {sql_strip('object_number')} AS acc, arg_max_null(artist, _seq) AS artist FROM aam_raw GROUP BY 1),
+aam_with_artist AS (
+  SELECT c.id, c.object_id, c.accession_number, l.artist
+  FROM ({CLEAN_AAM_CATALOGUE_SQL}) c LEFT JOIN last_artist l ON {sql_strip('c.accession_number')} = l.acc)"""
+
+ATTACH_AAM_ARTIST_SQL = f"""
+WITH {_AAM_WITH_ARTIST_SQL}
+SELECT id, accession_number, artist FROM aam_with_artist
+"""
+
+LINK_ARTISTS_SQL = f"""
+WITH {_NEW_ARTISTS_SQL},
+{_AAM_WITH_ARTIST_SQL},
+dimension AS (SELECT id, match_key FROM known_keys UNION ALL SELECT id, match_key FROM new_artists),
+aam_links AS (
+  SELECT a.object_id, d.id AS artist_id, 'creator' AS relationship_type
+  FROM aam_with_artist a JOIN dimension d ON d.match_key = {name_key_sql(artist_name_sql('a.artist'))})
+SELECT DISTINCT object_id, artist_id, relationship_type FROM (
+  SELECT object_id, artist_id, relationship_type FROM artist_links UNION ALL SELECT * FROM aam_links)
+"""
