@@ -321,13 +321,15 @@ WITH {_AAM_WITH_ARTIST_SQL}
 SELECT id, accession_number, artist FROM aam_with_artist
 """
 
-LINK_ARTISTS_SQL = f"""
-WITH {_NEW_ARTISTS_SQL},
+BRIDGE_SQL = f"""{_NEW_ARTISTS_SQL},
 {_AAM_WITH_ARTIST_SQL},
 dimension AS (SELECT id, match_key FROM known_keys UNION ALL SELECT id, match_key FROM new_artists),
 aam_links AS (
   SELECT a.object_id, d.id AS artist_id, 'creator' AS relationship_type
-  FROM aam_with_artist a JOIN dimension d ON d.match_key = {name_key_sql(artist_name_sql('a.artist'))})
+  FROM aam_with_artist a JOIN dimension d ON d.match_key = {name_key_sql(artist_name_sql('a.artist'))})"""
+
+LINK_ARTISTS_SQL = f"""
+WITH {BRIDGE_SQL}
 SELECT DISTINCT object_id, artist_id, relationship_type FROM (
   SELECT object_id, artist_id, relationship_type FROM artist_links UNION ALL SELECT * FROM aam_links)
 """
