@@ -253,7 +253,7 @@ def _material_type_sql(material: str) -> str:
     END"""
 
 
-def _clean_met_sql(start: int) -> str:
+def _clean_met_sql(start: int, final: str | None = None) -> str:
     raw_cols = "object_id, title, period, medium, image, image_download_link, object_url, artist"
     periods = period_years_sql("alive", "period").replace("WITH texts AS", "texts AS", 1)
     material = f"CASE WHEN {sql_blank('medium')} OR lower({sql_strip('medium')}) = 'unknown' THEN NULL " \
@@ -273,14 +273,14 @@ alive AS (
 kept AS (
   SELECT *, {material} AS _material,
     {start - 1} + row_number() OVER (ORDER BY _seq) AS _id
-  FROM years WHERE dynasty_id IS NOT NULL)
+  FROM years WHERE dynasty_id IS NOT NULL)""" + (final or f"""
 SELECT _id::BIGINT AS id, _id::VARCHAR AS object_id, {sql_strip('title')} AS title_en,
   {sql_strip('period')} AS time_period, dynasty_id, {_material_type_sql('_material')} AS type,
   _material AS material, _material AS description, {sql_strip('object_url')} AS detail_url,
   {sql_strip('image')} AS image_url, 1::TINYINT AS image_validated, {rules.MUSEUM_IDS['met']}::BIGINT AS museum_id,
   current_date AS crawl_date
 FROM kept
-"""
+""")
 
 
 
@@ -294,7 +294,7 @@ def _first_per_url_sql(table: str, url: str) -> str:
             f"  QUALIFY row_number() OVER (PARTITION BY {sql_strip(url)} ORDER BY _seq) = 1")
 
 
-def _clean_pma_sql(start: int) -> str:
+def _clean_pma_sql(start: int, final: str | None = None) -> str:
     raw_cols = ("uuid, title, artist, date, dynasty, category, dimensions, medium, summary, credit, "
                 "image_url, detail_url")
     t = "replace(lower(dynasty), " + ", ".join(f"'{w}', '{r}'" for w, r in rules.PMA_DYNASTY_CORRECTIONS) + ")"
@@ -311,7 +311,7 @@ dated AS (
   SELECT *, CASE
 {keywords}    END::BIGINT AS dynasty_id
   FROM alive),
-kept AS (SELECT *, {start - 1} + row_number() OVER (ORDER BY _seq) AS _id FROM dated WHERE dynasty_id IS NOT NULL)
+kept AS (SELECT *, {start - 1} + row_number() OVER (ORDER BY _seq) AS _id FROM dated WHERE dynasty_id IS NOT NULL)""" + (final or f"""
 SELECT _id::BIGINT AS id, _id::VARCHAR AS object_id, {nullif_blank_sql('uuid')} AS accession_number,
   {sql_strip('title')} AS title_en, {sql_strip('date')} AS time_period, dynasty_id,
   {nullif_blank_sql('category')} AS type, {nullif_blank_sql('medium')} AS material,
@@ -320,10 +320,10 @@ SELECT _id::BIGINT AS id, _id::VARCHAR AS object_id, {nullif_blank_sql('uuid')}
   {sql_strip('image_url')} AS image_url, {rules.MUSEUM_IDS['pma']}::BIGINT AS museum_id, current_date AS crawl_date,
   current_date::TIMESTAMP AS last_updated, current_date::TIMESTAMP AS created_at
 FROM kept
-"""
+""")
 
 
-def _clean_aam_sql(start: int) -> str:
+def _clean_aam_sql(start: int, final: str | None = None) -> str:
     raw_cols = ("title, image_url, detail_url, object_number, artist, date, medium, dimensions, credit_line, "
                 "culture, department, materials, dynasty, period, classifications, place_of_origin")
     text = f"lower(CASE WHEN NOT {sql_blank('dynasty')} THEN dynasty WHEN NOT {sql_blank('period')} THEN period END)"
@@ -346,7 +346,7 @@ numeric AS (
   FROM dated WHERE coalesce(regexp_matches(_norm_date, '^[0-9-]'), false)),
 ruled AS (SELECT *, {rule} AS _rule FROM numeric),
 resolved AS (SELECT *, {dyn} AS dynasty_id FROM ruled),
-kept AS (SELECT *, {start - 1} + row_number() OVER (ORDER BY _seq) AS _id FROM resolved WHERE dynasty_id IS NOT NULL)
+kept AS (SELECT *, {start - 1} + row_number() OVER (ORDER BY _seq) AS _id FROM resolved WHERE dynasty_id IS NOT NULL)""" + (final or f"""
 SELECT _id::BIGINT AS id, _id::VARCHAR AS object_id, {sql_strip('title')} AS title_en, _norm_date AS time_period,
   dynasty_id, {nullif_blank_sql('classifications')} AS type, {material} AS material,
   CASE WHEN {era} IS NOT NULL THEN {era} || '; ' || {material} ELSE {material} END AS description,
@@ -355,7 +355,7 @@ SELECT _id::BIGINT AS id, _id::VARCHAR AS object_id, {sql_strip('title')} AS tit
   {sql_strip('detail_url')} AS detail_url, {sql_strip('image_url')} AS image_url,
   {rules.MUSEUM_IDS['aam']}::BIGINT AS museum_id, 1::TINYINT AS image_validated, current_date AS crawl_date
 FROM kept
-"""
+""")
 
 
 _SQL_TYPES = {"bigint": "BIGINT", "string": "VARCHAR", "date": "DATE", "tinyint": "TINYINT",
@@ -390,3 +390,28 @@ SELECT c.museum_id, c.dynasty_id, coalesce(d.name_zh, c.dynasty_id::VARCHAR) AS
   (row_number() OVER (PARTITION BY c.museum_id ORDER BY c.artifacts DESC, c.first_id))::INT AS rank
 FROM counts c LEFT JOIN dynasties d ON d.id = c.dynasty_id
 """
+
+
+def _funnel_sql(source: str, raw_table: str, stages: list[str]) -> str:
+    steps = {"met": met_steps, "pma": pma_steps}.get(source)
+    names = ["input"] + [st.name for st in (steps() if steps else aam_steps(None))]
+    tables = [raw_table] + stages
+    rows = "\n  UNION ALL ".join(f"SELECT {i} AS step, '{n}' AS step_name, (SELECT count(*) FROM {t}) AS rows_left"
+                                 for i, (n, t) in enumerate(zip(names, tables)))
+    final = f""",
+stages AS (
+  {rows})
+SELECT '{source}' AS source, step, step_name, rows_left,
+  coalesce(lag(rows_left) OVER (ORDER BY step) - rows_left, 0) AS rows_removed,
+  (SELECT min(_id) FROM kept)::BIGINT AS first_id, (SELECT max(_id) FROM kept)::BIGINT AS last_id
+FROM stages
+"""
+    build = {"met": _clean_met_sql, "pma": _clean_pma_sql, "aam": _clean_aam_sql}[source]
+    return build(DEFAULT_START[source], final)
+
+
+CLEANING_FUNNEL_SQL = "\nUNION ALL\n".join([
+    f"SELECT * FROM ({_funnel_sql('met', 'met_raw', ['firsts', 'with_media', 'complete', 'alive', 'kept'])})",
+    f"SELECT * FROM ({_funnel_sql('pma', 'pma_raw', ['firsts', 'with_media', 'complete', 'alive', 'kept'])})",
+    f"SELECT * FROM ({_funnel_sql('aam', 'aam_raw', ['firsts', 'scoped', 'with_media', 'alive', 'complete', 'numeric', 'kept'])})",
+])
