@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.digest import map_digest, record_digest
+from vitrine.functions.sql_text import markup_sql, sql_strip
 from vitrine.functions.text import absolute_url, default_image_host, iiif_image_url, site_root
 from vitrine.operators.changes import apply_changes, change_log, current_records, label_changes
 from vitrine.operators.ids import assign_ids
@@ -492,3 +493,44 @@ tagged AS (
 SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY NOT is_new, object_id) AS rank, object_id, is_new
 FROM tagged
 """
+
+_RAW_LABELLED_SQL = """
+WITH prev AS (
+  SELECT _seq, object_id,
+    struct_pack(object_id, title, period, medium, image, image_download_link, object_url, artist) AS cur,
+    lag(struct_pack(object_id, title, period, medium, image, image_download_link, object_url, artist)) OVER w AS prev,
+    row_number() OVER w AS k
+  FROM met_raw WINDOW w AS (PARTITION BY object_id ORDER BY _seq)),
+labelled AS (
+  SELECT _seq, object_id,
+    CASE WHEN k = 1 THEN 'new' WHEN prev IS NOT DISTINCT FROM cur THEN 'unchanged' ELSE 'updated' END AS change_type
+  FROM prev)"""
+
+DETECT_RAW_CHANGES_SQL = _RAW_LABELLED_SQL + """
+SELECT _seq, object_id, change_type FROM labelled
+"""
+
+APPLY_CHANGES_MODES_SQL = _RAW_LABELLED_SQL + """,
+written AS (SELECT * FROM labelled WHERE change_type <> 'unchanged'),
+per_key AS (SELECT object_id, min(_seq) AS first_seq, max(_seq) AS last_seq FROM written GROUP BY object_id)
+SELECT 'in_place' AS mode, row_number() OVER (ORDER BY first_seq) AS position, object_id, last_seq AS seq FROM per_key
+UNION ALL
+SELECT 'move_to_end', row_number() OVER (ORDER BY last_seq), object_id, last_seq FROM per_key
+UNION ALL
+SELECT 'append', row_number() OVER (ORDER BY _seq), object_id, _seq FROM written
+"""
+
+COMPLETE_IMAGE_URLS_SQL = _SEARCH_PAGES_SQL + """,
+pma_urls AS (
+  SELECT h.fetch_id, h.position, h.hit_id AS uuid, p.url,
+    p_hits.hits[h.position + 1]->>'$.imageUrl' AS image_id,
+    regexp_extract(p.url, '^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]+)', 1) AS root
+  FROM pma_hits h JOIN pages p USING (fetch_id) JOIN pma_pages p_hits USING (fetch_id))
+SELECT fetch_id, position::INT AS position, uuid,
+  CASE WHEN image_id IS NULL THEN NULL
+       WHEN starts_with(image_id, 'http') OR image_id = '' THEN image_id
+       ELSE replace(root, '://www.', '://iiif.') || '/iiif/2/' || image_id || '/full/^300,/0/default.jpg' END
+    AS image_url,
+  root || '/collection/object/' || uuid AS detail_url
+FROM pma_urls
+"""

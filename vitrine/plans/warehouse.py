@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import rules
-from vitrine.functions.sql_text import artist_name_sql, name_key_sql, sql_blank, sql_strip
+from vitrine.functions.sql_text import artist_name_sql, markup_sql, name_key_sql, sql_blank, sql_strip
 from vitrine.functions.text import artist_name, is_blank, name_key, strip, strip_markup
 from vitrine.operators.conform import clip, conform, enforce_contract
 from vitrine.operators.ids import assign_ids
 from vitrine.operators.merge import fill_missing, update_from
-from vitrine.plans.catalogue import CANONICAL, CLEAN_AAM_CATALOGUE_SQL, canonical_sql, clean_source
+from vitrine.plans.catalogue import CANONICAL, CLEAN_AAM_CATALOGUE_SQL, CLEAN_PMA_CATALOGUE_SQL, canonical_sql, clean_source
 from vitrine.session import materialize
 from vitrine.sources.tables import read_table
 
@@ -333,3 +333,12 @@ WITH {BRIDGE_SQL}
 SELECT DISTINCT object_id, artist_id, relationship_type FROM (
   SELECT object_id, artist_id, relationship_type FROM artist_links UNION ALL SELECT * FROM aam_links)
 """
+
+UPDATE_DESCRIPTIONS_SQL = f"""
+WITH summaries AS (SELECT uuid, _seq, {markup_sql('summary')} AS value FROM pma_raw),
+usable AS (
+  SELECT uuid, arg_max(value, _seq) AS value FROM summaries
+  WHERE value IS NOT NULL AND {sql_strip('value')} NOT IN ('', 'nan') GROUP BY uuid)
+SELECT t.id, t.accession_number, coalesce(u.value, t.description) AS description
+FROM ({CLEAN_PMA_CATALOGUE_SQL}) t LEFT JOIN usable u ON u.uuid = t.accession_number
+"""
