@@ -534,3 +534,28 @@ SELECT fetch_id, position::INT AS position, uuid,
   root || '/collection/object/' || uuid AS detail_url
 FROM pma_urls
 """
+
+OUTSTANDING_PMA_FAILURES_SQL = _SEARCH_PAGES_SQL + """,
+hits AS (
+  SELECT h.run_id, h.hit_id AS uuid, p.fetched_at, h.fetch_id, h.position, ph.hits[h.position + 1] AS hit
+  FROM pma_hits h JOIN pages p USING (fetch_id) JOIN pma_pages ph USING (fetch_id)
+  WHERE h.hit_id IS NOT NULL),
+first_hits AS (
+  SELECT run_id, uuid, arg_min(hit, (fetched_at, fetch_id, position)) AS hit FROM hits GROUP BY run_id, uuid),
+scoped AS (
+  SELECT uuid, min(run_id) AS first_run FROM first_hits
+  WHERE json_type(hit, '$.constituents') = 'VARCHAR' AND contains(hit->>'$.constituents', 'Chinese')
+  GROUP BY uuid),
+details AS (
+  SELECT * FROM landed WHERE source = 'pma' AND kind = 'detail'
+  QUALIFY row_number() OVER (PARTITION BY fetch_id ORDER BY fetch_id) = 1),
+per_uuid AS (
+  SELECT record_key AS uuid,
+    bool_or(status = 200 AND CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                                  THEN len(json_keys(body)) > 0 ELSE false END) AS any_ok,
+    arg_max(status, (fetched_at, fetch_id)) AS last_status
+  FROM details GROUP BY record_key)
+SELECT s.uuid, s.first_run, d.last_status
+FROM scoped s LEFT JOIN per_uuid d USING (uuid)
+WHERE NOT coalesce(d.any_ok, false)
+"""

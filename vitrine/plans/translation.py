@@ -103,3 +103,16 @@ def _pending_sql() -> str:
 # DuckDB statement of the pending cells: the raw tables carry no target
 # columns, so every non-blank source value is pending.
 PENDING_TRANSLATIONS_SQL = _pending_sql()
+
+TRANSLATION_MEMORY_COVERAGE_SQL = f"""
+WITH pending AS (
+{PENDING_TRANSLATIONS_SQL}),
+prepared AS (
+  SELECT DISTINCT source, column_name,
+    substring({_sql_strip("regexp_replace(text, '\\r\\n|\\n|\\r', ' ', 'g')")}, 1, 1800) AS text
+  FROM pending)
+SELECT source, column_name, count(*) AS distinct_texts,
+  count(*) FILTER (WHERE text IN (SELECT src FROM glossary)) AS covered,
+  count(*) FILTER (WHERE text IN (SELECT src FROM glossary)) / count(*) AS covered_share
+FROM prepared GROUP BY source, column_name
+"""
