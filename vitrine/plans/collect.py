@@ -559,3 +559,53 @@ SELECT s.uuid, s.first_run, d.last_status
 FROM scoped s LEFT JOIN per_uuid d USING (uuid)
 WHERE NOT coalesce(d.any_ok, false)
 """
+
+_PMA_VALUES = "title, artist, date, category, summary, image_url, detail_url, dimensions, credit, medium, dynasty"
+
+COLLECT_PMA_CHANGES_SQL = _SEARCH_PAGES_SQL + f""",
+hits AS (
+  SELECT h.run_id, h.hit_id AS uuid, p.url, p.fetched_at, h.fetch_id, h.position, ph.hits[h.position + 1] AS hit
+  FROM pma_hits h JOIN pages p USING (fetch_id) JOIN pma_pages ph USING (fetch_id)
+  WHERE h.hit_id IS NOT NULL),
+first_hits AS (
+  SELECT run_id, uuid,
+    arg_min(struct_pack(hit, url, fetched_at, fetch_id, position), (fetched_at, fetch_id, position)) AS f
+  FROM hits GROUP BY run_id, uuid),
+scoped AS (
+  SELECT run_id, uuid, f.hit AS hit, f.url AS url, f.fetched_at AS fetched_at, f.fetch_id AS fetch_id
+  FROM first_hits
+  WHERE json_type(f.hit, '$.constituents') = 'VARCHAR' AND contains(f.hit->>'$.constituents', 'Chinese')),
+details AS (
+  SELECT * FROM landed WHERE source = 'pma' AND kind = 'detail' AND status = 200
+    AND CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN len(json_keys(body)) > 0 ELSE false END
+  QUALIFY row_number() OVER (PARTITION BY fetch_id ORDER BY fetch_id) = 1),
+with_detail AS (
+  SELECT s.*,
+    (SELECT arg_max(d.body, (d.run_id, d.fetched_at, d.fetch_id)) FROM details d
+     WHERE d.record_key = s.uuid AND d.run_id <= s.run_id) AS detail,
+    regexp_extract(s.url, '^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]+)', 1) AS root
+  FROM scoped s),
+records AS (
+  SELECT uuid, run_id, fetched_at, fetch_id,
+    hit->>'$.title' AS title, hit->>'$.artist' AS artist, hit->>'$.date' AS date,
+    hit->>'$.category' AS category, hit->>'$.summary' AS summary,
+    CASE WHEN hit->>'$.imageUrl' IS NULL THEN NULL
+         WHEN starts_with(hit->>'$.imageUrl', 'http') OR hit->>'$.imageUrl' = '' THEN hit->>'$.imageUrl'
+         ELSE replace(root, '://www.', '://iiif.') || '/iiif/2/' || (hit->>'$.imageUrl') || '/full/^300,/0/default.jpg'
+    END AS image_url,
+    root || '/collection/object/' || uuid AS detail_url,
+    detail->>'$.Dimensions' AS dimensions, detail->>'$.CreditLine' AS credit,
+    detail->>'$.Medium' AS medium, detail->>'$.Dynasty' AS dynasty
+  FROM with_detail WHERE detail IS NOT NULL),
+labelled AS (
+  SELECT *,
+    row_number() OVER w = 1
+      OR lag(struct_pack({_PMA_VALUES})) OVER w IS DISTINCT FROM struct_pack({_PMA_VALUES}) AS changed
+  FROM records WINDOW w AS (PARTITION BY uuid ORDER BY run_id, fetched_at, fetch_id))
+SELECT uuid, l.title, l.artist, l.date, l.category, l.summary, l.image_url, l.detail_url, l.dimensions, l.credit,
+  l.medium, l.dynasty, versions
+FROM (
+  SELECT uuid, arg_max_null(struct_pack({_PMA_VALUES}), (run_id, fetched_at, fetch_id)) AS l,
+    count(*) FILTER (WHERE changed) AS versions
+  FROM labelled GROUP BY uuid)
+"""
