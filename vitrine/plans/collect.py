@@ -48,7 +48,7 @@ def dead_letters(landed: DataFrame, details: DataFrame | None = None) -> DataFra
 
 
 def aam_detail_pages(spark: SparkSession, tables_dir: str, root=None) -> DataFrame:
-    pages = read_landed(spark, tables_dir, "aam", "detail").where(F.col("status") == 200)
+    pages = read_landed(spark, tables_dir, "aam", "detail", spread=True).where(F.col("status") == 200)
     ex = extract_detail_pages(pages, root)
     meta = pages.select("fetch_id", "run_id", "fetched_at", "url")
     return ex.join(meta, "fetch_id")
@@ -262,7 +262,7 @@ def extract_detail_fields(spark: SparkSession, tables_dir: str, root=None) -> Da
 
 def extract_list_links(spark: SparkSession, tables_dir: str, root=None) -> DataFrame:
     """Absolute object links on landed AAM list pages, in page order."""
-    pages = read_landed(spark, tables_dir, "aam", "list").where(F.col("status") == 200)
+    pages = read_landed(spark, tables_dir, "aam", "list", spread=True).where(F.col("status") == 200)
     links = extract_container_links(pages)
     r = F.lit(root) if root else site_root(F.col("url"))
     return links.join(pages.select("fetch_id", r.alias("_root")), "fetch_id").select(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.session import shuffle_partitions
 from vitrine.sources.tables import read_table
 
 JSON_KINDS = [("met", "object"), ("met", "search"), ("pma", "search"), ("pma", "detail")]
@@ -19,8 +20,12 @@ ORDER = ["run_id", "fetched_at", "fetch_id"]
 
 
 def read_landed(spark: SparkSession, tables_dir: str, source: str | None = None,
-                kind: str | None = None, columns: list[str] | None = None) -> DataFrame:
-    """Distinct fetches, optionally of one source and kind (pushed to the scan)."""
+                kind: str | None = None, columns: list[str] | None = None, spread: bool = False) -> DataFrame:
+    """Distinct fetches, optionally of one source and kind (pushed to the scan).
+
+    ``spread`` keeps the de-duplication's partition count for pages that go
+    on to Python workers (HTML parsing costs CPU per page, not per byte);
+    otherwise adaptive execution sizes the partitions."""
     cond = F.lit(True)
     if source:
         cond = cond & (F.col("source") == source)
@@ -29,11 +34,17 @@ def read_landed(spark: SparkSession, tables_dir: str, source: str | None = None,
     df = read_table(spark, tables_dir, "landed", where=cond)
     if columns:
         df = df.select(*columns)
-    return distinct_fetches(df)
+    return distinct_fetches(df, spread)
+
 
+def distinct_fetches(df: DataFrame, spread: bool = False) -> DataFrame:
+    """One row per ``fetch_id``; redelivered copies are identical.
 
-def distinct_fetches(df: DataFrame) -> DataFrame:
-    """One row per ``fetch_id``; redelivered copies are identical."""
+    With ``spread`` the hash exchange on ``fetch_id`` is stated explicitly:
+    it stays the only shuffle of the bodies and keeps its partition count
+    instead of being merged by size."""
+    if spread:
+        df = df.repartition(shuffle_partitions(df.sparkSession), "fetch_id")
     return df.dropDuplicates(["fetch_id"])
 
 
