@@ -330,6 +330,41 @@ def latest_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def crawl_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crawler health per source and run: distinct fetches, failures by
+    error, the change labels of the run's usable records and the share of
+    fetches that went to dead letters.
+
+    Each input is first reduced to one row per (source, run) - counts from
+    map-side combined aggregates - so the joins at the end work on a table
+    of a few rows per run however large the landing table grows.
+    """
+    keys = ["source", "run_id"]
+    fetched = (read_landed(spark, tables_dir, columns=["fetch_id", "source", "run_id"])
+               .groupBy(*keys).agg(F.count(F.lit(1)).alias("fetches")))
+    dead = fetch_dead_letters(spark, tables_dir).groupBy(*keys).agg(
+        F.count_if(F.col("error") == "status").alias("status_failures"),
+        F.count_if(F.col("error") == "unparsable").alias("unparsable"),
+        F.count_if(F.col("error") == "no_fields").alias("no_fields"),
+        F.count(F.lit(1)).alias("dead_letters"))
+    labels = None
+    for source, lab in (("met", met_labelled(spark, tables_dir)), ("pma", pma_labelled(spark, tables_dir)),
+                        ("aam", aam_labelled(spark, tables_dir))):
+        counts = lab.groupBy("run_id").agg(
+            F.count_if(F.col("change_type") == "new").alias("new_count"),
+            F.count_if(F.col("change_type") == "updated").alias("updated_count"),
+            F.count_if(F.col("change_type") == "unchanged").alias("unchanged_count"))
+        counts = counts.select(F.lit(source).alias("source"), "*")
+        labels = counts if labels is None else labels.unionByName(counts)
+    report = fetched.join(dead, keys, "left").join(labels, keys, "left")
+    zero = F.lit(0).cast("bigint")
+    counted = ["status_failures", "unparsable", "no_fields", "dead_letters", "new_count", "updated_count",
+               "unchanged_count"]
+    report = report.select(*keys, F.col("fetches").cast("bigint"),
+                           *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c) for c in counted])
+    return report.withColumn("dead_letter_share", F.col("dead_letters") / F.col("fetches"))
+
+
 # ----------------------------------------------------- raw export changes
 
 def met_raw_labelled(spark: SparkSession, tables_dir: str, earlier: DataFrame | None = None) -> DataFrame:
