@@ -9,6 +9,8 @@ from vitrine.functions.sql_text import sql_strip as _sql_strip
 from vitrine.functions.text import is_blank, prepare_text, text_cost
 from vitrine.operators import packing
 from vitrine.operators.translate import PAIRS, GlossaryBackend, pending, translate_pending
+from vitrine.plans.catalogue import CLEAN_AAM_CATALOGUE_SQL, CLEAN_MET_CATALOGUE_SQL, CLEAN_PMA_CATALOGUE_SQL
+from vitrine.plans.warehouse import clean_sources
 from vitrine.sources.tables import read_table
 
 RAW = {"met": "met_raw", "pma": "pma_raw", "aam": "aam_raw"}
@@ -116,3 +118,51 @@ SELECT source, column_name, count(*) AS distinct_texts,
   count(*) FILTER (WHERE text IN (SELECT src FROM glossary)) / count(*) AS covered_share
 FROM prepared GROUP BY source, column_name
 """
+
+
+USABLE_IMAGE_URL = "^https?://"
+
+
+def artifact_image_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per museum and dynasty of the cleaned catalogues: artifacts, those
+    with a usable image URL (http or https), those whose English title the
+    translation memory already covers, and both shares.
+
+    Rows are first counted per (museum, dynasty, prepared title) - a
+    map-side combined aggregate, so a title shared by many artifacts is one
+    row - and only those counts meet the glossary's distinct sources.
+    """
+    parts = clean_sources(spark, tables_dir)
+    arts = None
+    for cleaned in parts.values():
+        a = cleaned.select("museum_id", "dynasty_id", prepare_text(F.col("title_en")).alias("_text"),
+                           F.coalesce(F.col("image_url").rlike(USABLE_IMAGE_URL), F.lit(False)).alias("_image"))
+        arts = a if arts is None else arts.unionByName(a)
+    counts = arts.groupBy("museum_id", "dynasty_id", "_text").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("_image").alias("_with_image"))
+    known = read_table(spark, tables_dir, "glossary", ["src"]).select(F.col("src").alias("_text")).distinct() \
+        .withColumn("_known", F.lit(True))
+    tagged = counts.join(known, "_text", "left")
+    out = tagged.groupBy("museum_id", "dynasty_id").agg(
+        F.sum("_n").cast("bigint").alias("artifacts"),
+        F.sum("_with_image").cast("bigint").alias("with_image"),
+        F.sum(F.when(F.col("_known"), F.col("_n")).otherwise(0)).cast("bigint").alias("translated_titles"))
+    return out.select("*", (F.col("with_image") / F.col("artifacts")).alias("image_share"),
+                      (F.col("translated_titles") / F.col("artifacts")).alias("title_share"))
+
+
+ARTIFACT_IMAGE_COVERAGE_SQL = f"""
+WITH cleaned AS (
+  SELECT museum_id, dynasty_id, title_en, image_url FROM ({CLEAN_PMA_CATALOGUE_SQL})
+  UNION ALL SELECT museum_id, dynasty_id, title_en, image_url FROM ({CLEAN_MET_CATALOGUE_SQL})
+  UNION ALL SELECT museum_id, dynasty_id, title_en, image_url FROM ({CLEAN_AAM_CATALOGUE_SQL})),
+tagged AS (
+  SELECT *, substring({_sql_strip("regexp_replace(title_en, '\\r\\n|\\n|\\r', ' ', 'g')")}, 1, 1800) AS text
+  FROM cleaned),
+counts AS (
+  SELECT museum_id, dynasty_id, count(*) AS artifacts,
+    count(*) FILTER (WHERE coalesce(regexp_matches(image_url, '{USABLE_IMAGE_URL}'), false)) AS with_image,
+    count(*) FILTER (WHERE text IN (SELECT src FROM glossary)) AS translated_titles
+  FROM tagged GROUP BY museum_id, dynasty_id)
+SELECT *, with_image / artifacts AS image_share, translated_titles / artifacts AS title_share FROM counts
+"""
