@@ -30,8 +30,7 @@ def code_key(c: str = "type_code"):
 
 def insert_missing_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moderation codes after inserting later batches where the code is new."""
-    codes = read_table(spark, tables_dir, "violation_types").withColumn(
-        "_row", F.monotonically_increasing_id())
+    codes = read_table(spark, tables_dir, "violation_types", order_col="_row")
     target = codes.where(F.col("batch") == 0)
     incoming = codes.where(F.col("batch") > 0)
     out = insert_missing(target, incoming, code_key(), ["batch", "_row"])

@@ -51,7 +51,7 @@ def catalogue_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | No
     dyn = read_table(spark, tables_dir, "dynasties")
     museums = read_table(spark, tables_dir, "museums")
     artists = read_table(spark, tables_dir, "artists")
-    backend = GlossaryBackend(read_table(spark, tables_dir, "glossary"))
+    backend = GlossaryBackend(read_table(spark, tables_dir, "glossary", order_col="_file"), order_col="_file")
     parts = []
     for i, source in enumerate(("pma", "met", "aam")):
         cleaned = cat.clean(source, raws[source], dyn if source == "aam" else None, run_date)
@@ -80,9 +80,10 @@ def catalogue_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | No
                  .join(dimension.where(F.col("match_key").isNotNull()).select(F.col("id").alias("artist_id"), "match_key"),
                        "match_key")
                  .select("object_id", "artist_id", F.lit("creator").alias("relationship_type"),
-                         F.struct(F.lit(1).alias("a"), F.col("id").alias("b")).alias("_order")))
-    ready = read_table(spark, tables_dir, "artist_links").withColumn(
-        "_order", F.struct(F.lit(0).alias("a"), F.monotonically_increasing_id().alias("b")))
+                         F.struct(F.lit(1).alias("a"), F.lit("").alias("b"), F.col("id").alias("c")).alias("_order")))
+    ready = read_table(spark, tables_dir, "artist_links", order_col="_file").withColumn(
+        "_order", F.struct(F.lit(0).alias("a"), F.col("_file.file").alias("b"), F.col("_file.row").alias("c"))
+    ).drop("_file")
     bridge = ready.unionByName(aam_links)
     edges = g.edges(artifacts, museums, dyn, bridge, dimension.select("id"))
     tables = {"artifacts": artifacts.drop("_src", "_src_id"), "artifact_quarantine": rejected,

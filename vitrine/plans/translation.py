@@ -17,7 +17,8 @@ RAW = {"met": "met_raw", "pma": "pma_raw", "aam": "aam_raw"}
 
 
 def glossary_backend(spark: SparkSession, tables_dir: str, quota: int | None = None) -> GlossaryBackend:
-    return GlossaryBackend(read_table(spark, tables_dir, "glossary"), quota=quota)
+    return GlossaryBackend(read_table(spark, tables_dir, "glossary", order_col="_file"), order_col="_file",
+                           quota=quota)
 
 
 def all_pending(spark: SparkSession, tables_dir: str) -> DataFrame:

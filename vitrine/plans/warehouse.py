@@ -206,8 +206,9 @@ def bridge_rows(spark: SparkSession, tables_dir: str, dimension: DataFrame | Non
                 cleaned_aam: DataFrame | None = None) -> DataFrame:
     """Bridge rows in load order: the ready-made rows in file order, then
     AAM rows by artifact id.  Carries ``_order`` for last-row rules."""
-    links = read_table(spark, tables_dir, "artist_links").withColumn(
-        "_order", F.struct(F.lit(0).alias("a"), F.monotonically_increasing_id().alias("b")))
+    links = read_table(spark, tables_dir, "artist_links", order_col="_file").withColumn(
+        "_order", F.struct(F.lit(0).alias("a"), F.col("_file.file").alias("b"), F.col("_file.row").alias("c"))
+    ).drop("_file")
     cleaned = cleaned_aam if cleaned_aam is not None else clean_source(spark, tables_dir, "aam")
     raw = read_table(spark, tables_dir, "aam_raw", ["object_number", "artist", "_seq"])
     with_artist = attach_artist(cleaned, raw).withColumn("match_key", name_key(artist_name(F.col("artist"))))
@@ -216,7 +217,7 @@ def bridge_rows(spark: SparkSession, tables_dir: str, dimension: DataFrame | Non
         F.col("id").alias("artist_id"), "match_key")
     aam = with_artist.join(dim, "match_key").select(
         "object_id", "artist_id", F.lit("creator").alias("relationship_type"),
-        F.struct(F.lit(1).alias("a"), F.col("id").alias("b")).alias("_order"))
+        F.struct(F.lit(1).alias("a"), F.lit("").alias("b"), F.col("id").alias("c")).alias("_order"))
     return links.select("object_id", "artist_id", "relationship_type", "_order").unionByName(aam)
 
 
