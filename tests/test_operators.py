@@ -142,3 +142,14 @@ def test_digest_order_free_and_null_aware(spark):
     d1 = [r[0] for r in df.select(record_digest(["a", "b"])).collect()]
     d2 = [r[0] for r in df.select(record_digest(["b", "a"])).collect()]
     assert d1 == d2 and d1[0] == d1[2] and d1[0] != d1[1] and len(d1[0]) == 32
+
+
+def test_prefer_translated(spark):
+    from vitrine.operators.merge import prefer_translated
+    df = spark.createDataFrame(
+        [(1, "silk", "丝", "Textiles", None, "desc", ""), (2, "jade", None, None, "玉器", None, "描述")],
+        "id int, material string, material_zh string, type string, type_zh string, description string, "
+        "description_zh string")
+    out = {r["id"]: r for r in prefer_translated(df, ["material", "type", "description", "title"]).collect()}
+    assert (out[1]["material"], out[1]["type"], out[1]["description"]) == ("丝", "Textiles", "")
+    assert (out[2]["material"], out[2]["type"], out[2]["description"]) == ("jade", "玉器", "描述")

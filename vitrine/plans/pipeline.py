@@ -16,6 +16,7 @@ from vitrine.functions import rules
 from vitrine.operators import graph as g
 from vitrine.operators.conform import clip, conform, enforce_contract
 from vitrine.operators.ids import assign_ids
+from vitrine.operators.merge import prefer_translated
 from vitrine.operators.translate import GlossaryBackend, translate_pending
 from vitrine.plans import catalogue as cat
 from vitrine.plans import collect
@@ -32,6 +33,12 @@ AAM_COLUMNS = {"title": "Title", "object_number": "Object number", "artist": "Ar
                "place_of_origin": "Place of Origin"}
 
 
+# Columns of the Philadelphia catalogue loaded in their translation when
+# there is one, and that source's load position.
+PMA_PREFERRED = ["material", "type", "description"]
+PMA_SRC = 0
+
+
 def collected_raw(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The three current collected tables in the raw export layouts."""
     met = collect.collect_met_changes(spark, tables_dir)
@@ -61,12 +68,23 @@ def catalogue_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | No
             typed = clip(typed, LIMITS, rules.PMA_CLIPPED)
         parts.append(typed)
     union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    # titles translated once per distinct text; only ok results fill title_zh
-    cells = union.select("_src", "_src_id", F.lit("title_en").alias("column_name"), F.col("title_en").alias("text")) \
-        .where(F.col("text").isNotNull())
-    tr = translate_pending(cells, backend, ["_src", "_src_id", "column_name"]).where(F.col("status") == "ok")
-    union = union.drop("title_zh").join(tr.select("_src", "_src_id", F.col("target_text").alias("title_zh")),
-                                        ["_src", "_src_id"], "left")
+    # Titles of every source, and the Philadelphia material, type and
+    # description, are translated once per distinct text; only ok results
+    # are used.  Titles fill title_zh; the other three prefer their
+    # translation, clipped to the column limits again.
+    keys = ["_src", "_src_id"]
+    translated = ["title_en"] + PMA_PREFERRED
+    cells = union.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text")) for c in translated])).alias("_c")) \
+        .select(*keys, "_c.*") \
+        .where(F.col("text").isNotNull() & ((F.col("column_name") == "title_en") | (F.col("_src") == PMA_SRC)))
+    tr = translate_pending(cells, backend, keys + ["column_name"]).where(F.col("status") == "ok")
+    zh = (tr.groupBy(*keys).pivot("column_name", translated).agg(F.first("target_text"))
+          .select(*keys, *[F.col(c).alias(f"{c}_zh") for c in translated]))
+    union = union.drop("title_zh").join(zh, keys, "left").withColumnRenamed("title_en_zh", "title_zh")
+    union = prefer_translated(union, PMA_PREFERRED).drop(*[f"{c}_zh" for c in PMA_PREFERRED])
+    union = union.withColumns({c: F.when(F.col("_src") == PMA_SRC, F.substring(F.col(c), 1, LIMITS[c]))
+                               .otherwise(F.col(c)) for c in PMA_PREFERRED if c in LIMITS})
     ok, rejected = enforce_contract(union, rules.ARTIFACT_REQUIRED, LIMITS)
     artifacts = materialize(assign_ids(ok, ["_src", "_src_id"], 1, "id", small_groups=1))
     images = assign_ids(artifacts.where(F.col("image_url").isNotNull()).select(
