@@ -1,7 +1,8 @@
-"""Multi-row behaviour of the table operators, on small rows built here."""
+"""Multi-row behaviour of the table operators, mostly on small rows built here."""
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from vitrine.functions.digest import record_digest
@@ -153,3 +154,21 @@ def test_prefer_translated(spark):
     out = {r["id"]: r for r in prefer_translated(df, ["material", "type", "description", "title"]).collect()}
     assert (out[1]["material"], out[1]["type"], out[1]["description"]) == ("丝", "Textiles", "")
     assert (out[2]["material"], out[2]["type"], out[2]["description"]) == ("jade", "玉器", "描述")
+
+
+@pytest.mark.parametrize("dirname", ["sf0.01", "odd"])
+def test_insert_missing_codes_against_file_order(spark, data_root, dirname):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from vitrine.plans.maintenance import insert_missing_codes
+    tables_dir = os.path.join(data_root, dirname)
+    rows = pq.read_table(os.path.join(tables_dir, "violation_types.parquet")).to_pylist()
+    kept = {}
+    for row in sorted(rows, key=lambda r: r["batch"]):  # stable: file order within a batch
+        code = row["type_code"]
+        kept.setdefault(None if code is None else code.rstrip(" ").lower(), row)
+    want = sorted((r["type_code"], r["type_name"], r["severity_level"], r["batch"]) for r in kept.values())
+    got = sorted(tuple(r) for r in insert_missing_codes(spark, tables_dir).collect())
+    assert got == want
