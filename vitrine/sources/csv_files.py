@@ -74,7 +74,10 @@ def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "overwrite",
               encoding: str = "UTF-8") -> None:
-    """Header CSV with a fixed column order; quotes escaped by doubling."""
+    """Header CSV with a fixed column order; quotes escaped by doubling.
+    Values are written exactly: Spark's writer would otherwise trim white
+    space at both ends, which raw exports must keep."""
     out = df.select(*(columns or df.columns))
     (out.write.mode(mode).option("header", True).option("escape", '"').option("encoding", encoding)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
