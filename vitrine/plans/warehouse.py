@@ -75,8 +75,9 @@ def load_artifacts(spark: SparkSession, tables_dir: str, run_date=None,
 def reload_artifacts(previous: DataFrame | None, accepted: DataFrame, run: int) -> DataFrame:
     """Artifacts after load number ``run``: keys ``(museum_id, detail_url)``
     already loaded keep their id and first load; new keys get ids after the
-    previous maximum in source then source-id order.  Rerunning over the
-    same input returns the same rows."""
+    previous maximum in source then source-id order; earlier rows whose key
+    the new input no longer has stay, since a load only appends.  Rerunning
+    over the same input returns the same rows."""
     key = ["museum_id", "detail_url"]
     if previous is None:
         numbered = assign_ids(accepted, ["_src", "_src_id"], 1, "id", small_groups=1) \
@@ -88,7 +89,8 @@ def reload_artifacts(previous: DataFrame | None, accepted: DataFrame, run: int)
         start = previous.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
         fresh = assign_ids(new, ["_src", "_src_id"], int(start), "id", small_groups=1) \
             .withColumn("first_load", F.lit(run))
-        numbered = old.unionByName(fresh.select(*old.columns))
+        kept = previous.join(accepted.select(*key), key, "left_anti")
+        numbered = old.unionByName(fresh.select(*old.columns)).unionByName(kept.select(*old.columns))
     return materialize(numbered.withColumn("first_load", F.col("first_load").cast("int")))
 
 
