@@ -9,11 +9,9 @@ recognised in the text, no decoder.
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import unicodedata
-from collections import Counter
 from functools import lru_cache
 
 import pyarrow as pa
@@ -26,8 +24,8 @@ from vitrine.llm.text import sha256_text
 from vitrine.llm.transducer import Transducer, compile_words
 from vitrine.sources.tables import read_table
 
-#: Words kept in a worker's cache of finished look-ups.
-CACHED_WORDS = 200_000
+#: Space-separated chunks whose ids a worker remembers.
+CACHED_CHUNKS = 400_000
 
 
 def byte_letters() -> list[str]:
@@ -43,75 +41,53 @@ class WordEncoder:
     def __init__(self, config: str, lexicon: bytes | None = None):
         parsed = json.loads(config)
         model, splitter = parsed["model"], parsed["pre_tokenizer"]["pretokenizers"][0]
-        self._vocab, self._suffix = model["vocab"], model["end_of_word_suffix"]
-        self._ranks = {tuple(pair): i for i, pair in enumerate(model["merges"])}
         self._special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self._marks = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")")
         self._words = regex.compile(splitter["pattern"]["Regex"])
         self._library = Tokenizer.from_str(config)
         self._letters = byte_letters()
         self._bytes = {letter: b for b, letter in enumerate(self._letters)}
-        self._tokens = {i: t for t, i in (self._vocab | self._special).items()}
+        self._tokens = {i: t for t, i in (model["vocab"] | self._special).items()}
         self._lexicon = Transducer(lexicon) if lexicon else None
         self._seen: dict[str, list[int]] = {}
 
-    def split(self, text: str) -> list[str]:
-        """Normalised words and special tokens in order."""
-        found = []
-        for part in self._marks.split(text):
-            found += [part] if part in self._special else self._plain_words(part)
-        return found
+    def _normalize(self, text: str) -> str:
+        if "Σ" in text:  # its lower case depends on the neighbours in Python, but not in the library
+            return self._library.normalizer.normalize_str(text)
+        return unicodedata.normalize("NFC", text).lower()
 
-    def _plain_words(self, text: str) -> list[str]:
-        text = self._library.normalizer.normalize_str(text)
+    def split(self, text: str) -> list[str]:
+        """The normalised words of a text without special tokens."""
         if text.isascii() or all(unicodedata.category(c) != "Cn" for c in set(text)):
-            return self._words.findall(text)
-        # Characters newer than some Unicode tables: only the library's own splitter agrees with it.
-        pieces = self._library.pre_tokenizer.pre_tokenize_str(text)
+            return self._words.findall(self._normalize(text))
+        # Characters newer than some Unicode tables: only the library's own steps agree with it.
+        pieces = self._library.pre_tokenizer.pre_tokenize_str(self._library.normalizer.normalize_str(text))
         return [bytes(self._bytes[c] for c in piece).decode() for piece, _ in pieces]
 
     def merge(self, word: str) -> list[int]:
-        """Join the word's letters, the pair of lowest rank first, leftmost on ties."""
-        parts: list[str | None] = [self._letters[b] for b in word.encode()]
-        parts[-1] += self._suffix
-        after, before = [*range(1, len(parts) + 1)], [*range(-1, len(parts) - 1)]
-        heap: list[tuple[int, int, str, str]] = []
-
-        def offer(i: int) -> None:
-            if i >= 0 and after[i] < len(parts):
-                pair = (parts[i], parts[after[i]])
-                if pair in self._ranks:
-                    heapq.heappush(heap, (self._ranks[pair], i, *pair))
-
-        for i in range(len(parts)):
-            offer(i)
-        while heap:
-            _, i, left, right = heapq.heappop(heap)
-            j = after[i]
-            if parts[i] != left or j >= len(parts) or parts[j] != right:
-                continue
-            parts[i], parts[j], after[i] = left + right, None, after[j]
-            if after[i] < len(parts):
-                before[after[i]] = i
-            offer(before[i])
-            offer(i)
-        return [self._vocab[p] for p in parts if p is not None]
-
-    def _word_ids(self, word: str) -> list[int]:
-        if word in self._special:
-            return [self._special[word]]
-        known = self._lexicon.get(word.encode()) if self._lexicon else None
-        return known if known is not None else self.merge(word)
+        """The exact ids of one word, merged pair by pair from its letters."""
+        return [t.id for t in self._library.model.tokenize("".join(self._letters[b] for b in word.encode()))]
+
+    def _chunk_ids(self, chunk: str) -> list[int]:
+        ids: list[int] = []
+        for word in self.split(chunk):
+            known = self._lexicon.get(word.encode()) if self._lexicon else None
+            ids += self.merge(word) if known is None else known
+        return ids
 
     def encode(self, text: str) -> list[int]:
         ids, seen = [], self._seen
-        for word in self.split(text):
-            found = seen.get(word)
-            if found is None:
-                if len(seen) >= CACHED_WORDS:
-                    seen.clear()
-                found = seen[word] = self._word_ids(word)
-            ids += found
+        for part in self._marks.split(text):
+            if part in self._special:
+                ids.append(self._special[part])
+                continue
+            for chunk in part.replace("\n", " ").split(" "):  # no word reaches across a space
+                found = seen.get(chunk)
+                if found is None:
+                    if len(seen) >= CACHED_CHUNKS:
+                        seen.clear()
+                    found = seen[chunk] = self._chunk_ids(chunk)
+                ids += found
         return ids
 
     def decode(self, ids: list[int]) -> str:
@@ -130,26 +106,12 @@ def default_tokenizer() -> str:
 
 def build_lexicon(docs: DataFrame, config: str, size: int, text: str = "text") -> bytes:
     """Compile the ``size`` most frequent words of all documents with their ids."""
-    shared = docs.sparkSession.sparkContext.broadcast(config)
-
-    def count(batches):
-        encoder, counts = _encoder(shared.value, None), Counter()
-        for batch in batches:
-            for value in batch.column(0).to_pylist():
-                counts.update(encoder.split(value or ""))
-            if len(counts) > CACHED_WORDS:
-                yield table(counts)
-                counts = Counter()
-        yield table(counts)
-
-    def table(counts):
-        return pa.RecordBatch.from_arrays(
-            [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-
-    words = (docs.select(F.col(text).cast("string")).mapInArrow(count, "word string, n long")
-             .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size).collect())
+    # Which words are compiled decides speed alone, so a plain split into runs of letters will do.
+    found = F.regexp_extract_all(F.lower(F.col(text).cast("string")), F.lit("\\p{L}+"), F.lit(0))
+    words = (docs.select(F.explode(found).alias("word")).groupBy("word").count()
+             .orderBy(F.desc("count"), "word").limit(size).collect())
     encoder = _encoder(config, None)
-    return compile_words({r.word.encode(): encoder.encode(r.word) for r in words if len(encoder.split(r.word)) == 1})
+    return compile_words({r.word.encode(): encoder.merge(r.word) for r in words if encoder.split(r.word) == [r.word]})
 
 
 def encode(docs: DataFrame, tokenizer: str | None = None, lexicon_size: int = 20_000, id_col: str = "doc_id",

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.text import WORD, count_chars, split_words, windows
+from vitrine.llm.text import WORD, count_chars, pinned, split_words, windows
 from vitrine.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -139,10 +139,7 @@ def assess(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "t
         (F.size(col("lines")) - F.size(col("passed"))).cast("long").alias("n_lines_removed"),
         col("clean").alias("clean_text"),
         (~failed & (untouched | (chars(col("clean")) >= (1 - rules.max_lost) * col("chars")))).alias("kept"))
-    # The condition is always true.  It keeps Catalyst from copying the whole
-    # chain of expressions into every filter on the verdict.
-    report = F.when(F.monotonically_increasing_id() >= 0, report)
-    return out.select(*[docs[f"`{c}`"] for c in docs.columns], report.alias(PREFIX))
+    return out.select(*[docs[f"`{c}`"] for c in docs.columns], pinned(report).alias(PREFIX))
 
 
 def keep_clean(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:

@@ -25,6 +25,12 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, UPPER, UPPER.lower())
 
 
+def pinned(value: Column) -> Column:
+    """``value``, computed once.  The condition is always true; it keeps Catalyst
+    from copying the expression into filters and other columns built on it."""
+    return F.when(F.monotonically_increasing_id() >= 0, value)
+
+
 def windows(size: Column, width: int, value) -> Column:
     """``value(start)`` for each 1-based start of a run of ``width`` items among ``size``."""
     starts = F.sequence(F.lit(1), F.greatest(size - (width - 1), F.lit(1)))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import mmap
 import tempfile
+from bisect import bisect_left
 
 import numpy as np
 
@@ -68,21 +69,19 @@ class Transducer:
             file.write(image)
             file.flush()
             self._map = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        sizes, at, parts = np.frombuffer(self._map, "<i4", 8), 32, []
-        for size in sizes:
-            parts.append(np.frombuffer(self._map, "<i4", size, at))
-            at += 4 * int(size)
-        root, self._first, self._accepts, self._labels, self._targets, self._before, self._ends, self._ids = parts
-        self._root = int(root[0])
+        numbers, at, parts = memoryview(self._map).cast("i"), 8, []
+        for size in numbers[:8]:
+            parts.append(numbers[at:at + size])
+            at += size
+        (self._root,), self._first, self._accepts, self._labels, self._targets, self._before, self._ends, self._ids = parts
 
     def get(self, word: bytes) -> list[int] | None:
         state, rank = self._root, 0
+        first, labels = self._first, self._labels
         for byte in word:
-            low, high = int(self._first[state]), int(self._first[state + 1])
-            edge = low + int(np.searchsorted(self._labels[low:high], byte))
-            if edge == high or self._labels[edge] != byte:
+            end = first[state + 1]
+            edge = bisect_left(labels, byte, first[state], end)
+            if edge == end or labels[edge] != byte:
                 return None
-            rank, state = rank + int(self._before[edge]), int(self._targets[edge])
-        if not self._accepts[state]:
-            return None
-        return self._ids[self._ends[rank]:self._ends[rank + 1]].tolist()
+            rank, state = rank + self._before[edge], self._targets[edge]
+        return self._ids[self._ends[rank]:self._ends[rank + 1]].tolist() if self._accepts[state] else None
