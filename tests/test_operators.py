@@ -13,6 +13,7 @@ from vitrine.operators.ids import assign_ids
 from vitrine.operators.packing import pack_by_chars
 from vitrine.plans.catalogue import annotate, clean
 from vitrine.plans.warehouse import build_artists
+from vitrine.sources import warehouse as warehouse_tables
 
 MET = ("object_id string, title string, period string, medium string, image string, image_download_link string, "
        "object_url string, artist string, _seq bigint")
@@ -100,7 +101,7 @@ def test_artist_dimension(spark):
 
 
 def test_pack_by_chars_example_and_brute_force(spark):
-    df = spark.createDataFrame([(i, c) for i, c in enumerate([5, 5, 3, 20, 1])], "s bigint, cost int")
+    df = spark.createDataFrame([(i, c) for i, c in enumerate([6, 6, 4, 21, 2])], "s bigint, cost int")
     assert [r["batch"] for r in pack_by_chars(df, "s", "cost", 10).orderBy("s").collect()] == [0, 1, 1, 2, 3]
     rnd = random.Random(3)
     costs = [rnd.choice([1, 2, 3, 40, 900, 1500, 6000]) for _ in range(700)]
@@ -108,13 +109,31 @@ def test_pack_by_chars_example_and_brute_force(spark):
     got = [r["batch"] for r in pack_by_chars(df, "s", "cost", 5500, num_partitions=7).orderBy("s").collect()]
     want, b, used = [], 0, 0
     for c in costs:
-        if used > 0 and used + c >= 5500:
+        if used > 0 and used + c > 5500:
             b, used = b + 1, 0
         used += c
         want.append(b)
     assert got == want
 
 
+def test_sum_of_exactly_the_budget_stays_together(spark):
+    df = spark.createDataFrame([(0, 4), (1, 6), (2, 1)], "s bigint, cost int")
+    assert [r["batch"] for r in pack_by_chars(df, "s", "cost", 10).orderBy("s").collect()] == [0, 0, 1]
+
+
+def test_write_after_a_failed_one_and_incomplete_state(spark, tmp_path):
+    table, state, rows = str(tmp_path / "t"), str(tmp_path / "s"), spark.range(3)
+    warehouse_tables.write_table(rows, table)
+    (tmp_path / "t" / "v=00000002-delta").mkdir()  # what a write that died leaves behind
+    assert warehouse_tables.write_table(rows, table) == 3
+    assert warehouse_tables.read_snapshot(spark, table).count() == 6
+    warehouse_tables.save_state(rows, state, 1)
+    (tmp_path / "s" / "run_id=2").mkdir()
+    with pytest.raises(RuntimeError):
+        warehouse_tables.load_state(spark, state, "id bigint")
+    assert warehouse_tables.load_state(spark, state, "id bigint", before_run=2).count() == 3
+
+
 def test_artifact_node_merge(spark):
     rows = spark.createDataFrame([("7", "A", "甲", "m", "t", "i1", 1), ("7", "B", None, "m2", "t2", None, 2)],
                                  "object_id string, title_en string, title_zh string, material string, type string, "

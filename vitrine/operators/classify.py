@@ -15,8 +15,6 @@ from vitrine.functions import rules
 from vitrine.functions.chronology import with_numeric_year, year_to_dynasty
 from vitrine.functions.text import is_blank, strip
 
-MAX_RULE_ROWS = 10_000
-
 
 def first_keyword(text: Column, keywords, default=None, cast: str | None = None) -> Column:
     """Value of the first ``(keyword, value)`` whose keyword occurs in ``text``."""
@@ -49,14 +47,10 @@ def material_type(material) -> Column:
 def dimension_names(dynasties: DataFrame) -> list[tuple[str, int]]:
     """Lower-cased ``name_en`` of the dynasty dimension in ascending id order.
 
-    The dimension is a reference table; it is read with a hard size bound so
-    an unexpectedly large input fails loudly instead of flooding the driver.
+    The dimension is a reference table: one short name per dynasty reaches the driver.
     """
     rows = (dynasties.where(F.col("name_en").isNotNull())
-            .select(F.lower("name_en").alias("n"), "id").orderBy("id")
-            .limit(MAX_RULE_ROWS + 1).collect())
-    if len(rows) > MAX_RULE_ROWS:
-        raise ValueError("dynasty dimension exceeds the rule-table bound")
+            .select(F.lower("name_en").alias("n"), "id").orderBy("id").collect())
     return [(r["n"], int(r["id"])) for r in rows]
 
 

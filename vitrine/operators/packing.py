@@ -2,7 +2,7 @@
 
 ``pack_by_chars`` is the greedy rule "a text joins the open batch unless the
 batch is non-empty and, with one separator, would pass the budget" - that
-is, a new batch opens when ``open_size + cost >= budget``.  Greedy packing is a
+is, a new batch opens when ``open_size + cost > budget``.  Greedy packing is a
 sequential scan, but its state is just the open batch's size, a number in
 ``0..budget+1``.  Each range partition therefore summarises itself as a
 function from incoming state to (outgoing state, batches opened), computed
@@ -37,7 +37,7 @@ def _summarise(costs: np.ndarray, budget: int):
     n = len(costs)
     while i < n and not (s == s[0]).all():
         c = int(costs[i])
-        brk = (s > 0) & (s + c >= budget)
+        brk = (s > 0) & (s + c > budget)
         opened += brk
         s = np.minimum(np.where(brk, c, s + c), cap)
         i += 1
@@ -45,7 +45,7 @@ def _summarise(costs: np.ndarray, budget: int):
         state, extra = int(s[0]), 0
         for c in costs[i:]:
             c = int(c)
-            if state > 0 and state + c >= budget:
+            if state > 0 and state + c > budget:
                 extra += 1
                 state = c
             else:
@@ -104,7 +104,7 @@ def pack_by_chars(df: DataFrame, order_col: str, cost_col: str, budget: int = 55
             out = np.empty(len(pdf), dtype=np.int64)
             for k, c in enumerate(pdf[cost_col].to_numpy()):
                 c = int(c)
-                if state > 0 and state + c >= budget:
+                if state > 0 and state + c > budget:
                     opens += 1
                     state = c
                 else:

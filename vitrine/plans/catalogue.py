@@ -221,7 +221,7 @@ def dynasty_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = cleaned_union(spark, tables_dir)
     counts = cleaned.groupBy("museum_id", "dynasty_id").agg(
         F.count(F.lit(1)).alias("artifacts"), F.min("id").alias("_first"))
-    labelled = counts.join(F.broadcast(dyn), counts.dynasty_id == dyn.id, "left")
+    labelled = counts.join(dyn, counts.dynasty_id == dyn.id, "left")
     w = Window.partitionBy("museum_id").orderBy(F.desc("artifacts"), "_first")
     return labelled.select(
         "museum_id", "dynasty_id",

@@ -290,18 +290,16 @@ def collect_aam_changes(spark: SparkSession, tables_dir: str, root=None) -> Data
     return assign_ids(cur, ["_p0", "_p1", "_p2"], 1, "position").drop("_p0", "_p1", "_p2")
 
 
-def widen_detail_fields(spark: SparkSession, tables_dir: str, root=None, max_labels: int = 1000) -> DataFrame:
+def widen_detail_fields(spark: SparkSession, tables_dir: str, root=None) -> DataFrame:
     """Extracted AAM label maps as a wide raw table: the ten base columns,
     then every further label as a column in first-seen order (older rows
-    blank there).  The label list is bounded and checked."""
+    blank there).  The driver holds one short string per label."""
     base = ["Title", "image_url", "detail_url", "Object number", "Artist", "Date", "Medium",
             "Dimensions", "Credit Line", "Culture"]
     pages = aam_detail_pages(spark, tables_dir, root).where("has_fields")
     labels = (pages.select(*ORDER, F.posexplode("field_order").alias("_pos", "label"))
               .groupBy("label").agg(F.min(F.struct(*ORDER, "_pos")).alias("_first"))
-              .orderBy("_first").limit(max_labels + 1).collect())
-    if len(labels) > max_labels:
-        raise ValueError("more distinct labels than the widening bound")
+              .orderBy("_first").collect())
     extra = [r["label"] for r in labels if r["label"] not in base]
     cols = [F.col("title").alias("Title"), F.col("image_url"), F.col("record_key").alias("detail_url")]
     cols += [F.try_element_at("fields", F.lit(lbl)).alias(lbl) for lbl in base[3:]]

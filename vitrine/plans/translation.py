@@ -173,7 +173,7 @@ SELECT *, with_image / artifacts AS image_share, translated_titles / artifacts A
 def _pack_by_chars_sql(budget: int) -> str:
     """The greedy walk as a recursive statement: one step per text in
     ``_seq`` order, opening a new batch when the open one's sum plus the
-    text would reach the budget."""
+    text would exceed the budget."""
     return f"""
 WITH RECURSIVE texts AS (
   SELECT _seq, (length({_sql_strip('summary')}) + 1)::INT AS cost, row_number() OVER (ORDER BY _seq) AS n
@@ -182,8 +182,8 @@ walk AS (
   SELECT n, _seq, cost, 0::BIGINT AS batch, cost::BIGINT AS used FROM texts WHERE n = 1
   UNION ALL
   SELECT t.n, t._seq, t.cost,
-    CASE WHEN w.used + t.cost >= {budget} THEN w.batch + 1 ELSE w.batch END,
-    CASE WHEN w.used + t.cost >= {budget} THEN t.cost ELSE w.used + t.cost END
+    CASE WHEN w.used + t.cost > {budget} THEN w.batch + 1 ELSE w.batch END,
+    CASE WHEN w.used + t.cost > {budget} THEN t.cost ELSE w.used + t.cost END
   FROM walk w JOIN texts t ON t.n = w.n + 1)
 SELECT _seq, cost, batch FROM walk
 """

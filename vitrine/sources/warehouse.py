@@ -23,8 +23,9 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p, jvm
 
 
-def list_versions(spark: SparkSession, path: str) -> list[tuple[int, str, str]]:
-    """Committed versions ``(number, kind, folder)`` in ascending order."""
+def list_versions(spark: SparkSession, path: str, committed: bool = True) -> list[tuple[int, str, str]]:
+    """Versions ``(number, kind, folder)`` in ascending order; those of failed
+    writes only if ``committed`` is false."""
     fs, p, jvm = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -32,7 +33,7 @@ def list_versions(spark: SparkSession, path: str) -> list[tuple[int, str, str]]:
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         m = _VERSION.match(name)
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        if m and (not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))):
             out.append((int(m.group(1)), m.group(2), st.getPath().toString()))
     return sorted(out)
 
@@ -46,7 +47,7 @@ def write_table(df: DataFrame, path: str, mode: str = "append") -> int | None:
     if df.isEmpty():
         return None
     spark = df.sparkSession
-    versions = list_versions(spark, path)
+    versions = list_versions(spark, path, committed=False)  # a failed write keeps its number
     number = (versions[-1][0] if versions else 0) + 1
     kind = "full" if mode == "truncate" else "delta"
     df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/v={number:08d}-{kind}")
@@ -89,4 +90,6 @@ def load_state(spark: SparkSession, path: str, schema: str, before_run: int | No
     if not runs:
         return spark.createDataFrame([], schema)
     _, folder = max(runs)
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+        raise RuntimeError(f"the state in {folder} is incomplete")
     return spark.read.schema(schema).parquet(folder)
