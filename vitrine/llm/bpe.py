@@ -24,7 +24,7 @@ from vitrine.llm.text import sha256_text
 from vitrine.llm.transducer import Transducer, compile_words
 from vitrine.sources.tables import read_table
 
-#: Space-separated chunks whose ids a worker remembers.
+#: Space-separated chunks, and words in them, whose ids a worker remembers.
 CACHED_CHUNKS = 400_000
 
 
@@ -49,7 +49,8 @@ class WordEncoder:
         self._bytes = {letter: b for b, letter in enumerate(self._letters)}
         self._tokens = {i: t for t, i in (model["vocab"] | self._special).items()}
         self._lexicon = Transducer(lexicon) if lexicon else None
-        self._seen: dict[str, list[int]] = {}
+        self._seen: dict[str, tuple[int, ...]] = {}
+        self._known: dict[str, tuple[int, ...]] = {}
 
     def _normalize(self, text: str) -> str:
         if "Σ" in text:  # its lower case depends on the neighbours in Python, but not in the library
@@ -58,7 +59,10 @@ class WordEncoder:
 
     def split(self, text: str) -> list[str]:
         """The normalised words of a text without special tokens."""
-        if text.isascii() or all(unicodedata.category(c) != "Cn" for c in set(text)):
+        if text.isascii():
+            text = text.lower()
+            return [text] if text.isalpha() else self._words.findall(text)
+        if all(unicodedata.category(c) != "Cn" for c in set(text)):
             return self._words.findall(self._normalize(text))
         # Characters newer than some Unicode tables: only the library's own steps agree with it.
         pieces = self._library.pre_tokenizer.pre_tokenize_str(self._library.normalizer.normalize_str(text))
@@ -66,14 +70,23 @@ class WordEncoder:
 
     def merge(self, word: str) -> list[int]:
         """The exact ids of one word, merged pair by pair from its letters."""
-        return [t.id for t in self._library.model.tokenize("".join(self._letters[b] for b in word.encode()))]
+        # Printable ASCII characters other than the space stand for themselves.
+        plain = word.isascii() and word.isprintable() and " " not in word
+        letters = word if plain else "".join(self._letters[b] for b in word.encode())
+        return [t.id for t in self._library.model.tokenize(letters)]
+
+    def _word_ids(self, word: str) -> tuple[int, ...]:
+        found = self._lexicon.get(word.encode()) if self._lexicon else None
+        if len(self._known) >= CACHED_CHUNKS:
+            self._known.clear()
+        self._known[word] = ids = tuple(self.merge(word) if found is None else found)
+        return ids
 
-    def _chunk_ids(self, chunk: str) -> list[int]:
+    def _chunk_ids(self, chunk: str) -> tuple[int, ...]:
         ids: list[int] = []
         for word in self.split(chunk):
-            known = self._lexicon.get(word.encode()) if self._lexicon else None
-            ids += self.merge(word) if known is None else known
-        return ids
+            ids += self._known.get(word) or self._word_ids(word)
+        return tuple(ids)
 
     def encode(self, text: str) -> list[int]:
         ids, seen = [], self._seen
@@ -106,10 +119,10 @@ def default_tokenizer() -> str:
 
 def build_lexicon(docs: DataFrame, config: str, size: int, text: str = "text") -> bytes:
     """Compile the ``size`` most frequent words of all documents with their ids."""
-    # Which words are compiled decides speed alone, so a plain split into runs of letters will do.
-    found = F.regexp_extract_all(F.lower(F.col(text).cast("string")), F.lit("\\p{L}+"), F.lit(0))
-    words = (docs.select(F.explode(found).alias("word")).groupBy("word").count()
-             .orderBy(F.desc("count"), "word").limit(size).collect())
+    # Which words are compiled decides speed alone, so a plain split at spaces will do.
+    found = docs.select(F.explode(F.split(F.col(text).cast("string"), " ")).alias("word")).groupBy("word").count()
+    words = (found.where(F.col("word").rlike("^\\p{L}+$")).groupBy(F.lower("word").alias("word"))
+             .agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word").limit(size).collect())
     encoder = _encoder(config, None)
     return compile_words({r.word.encode(): encoder.merge(r.word) for r in words if encoder.split(r.word) == [r.word]})
 
