@@ -5,8 +5,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from vitrine.functions.html import container_links, detail_fields
+import pytest
+
 from vitrine.plans.collect import dead_letters
-from vitrine.sources.landed import flatten_met, is_ok_json, with_json
+from vitrine.sources.landed import flatten_met, is_ok_json, json_object, with_json
 
 LANDED = ("fetch_id bigint, source string, kind string, record_key string, url string, status int, "
           "body string, run_id bigint, fetched_at timestamp")
@@ -53,3 +55,12 @@ def test_list_links():
             "<div class='x text-wrap'><span><a href='https://x.example/objects/2'>2</a></span></div>"
             "<div class='text-wrap'><a href='/objects/1/item'>1</a></div>")
     assert container_links(html) == ["/objects/1/item", "https://x.example/objects/2", "/objects/1/item"]
+
+
+@pytest.mark.parametrize("body,parses", [
+    ('{"a":1}', True), (' {"a":{"x":[1]}}\n', True), ("{}", True), ('{"a":1} junk', False), ('{"a":1}{"b":2}', False),
+    ('{"a":1},{"b":2}', False), ('{"a":1}]', False), ("{'a':1}", False), ('[{"a":1}]', False), ('{"a":1', False),
+    ("null", False), ("", False), (None, False)])
+def test_only_one_whole_json_object_parses(spark, body, parses):
+    row = spark.createDataFrame([(body,)], "body string").select(json_object("body").alias("o")).first()
+    assert (row.o is not None) == parses

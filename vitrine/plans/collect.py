@@ -21,7 +21,7 @@ from vitrine.operators.ids import assign_ids
 from vitrine.operators.scan import with_last_non_null, with_previous
 from vitrine.operators.topk import top_k_per_group
 from vitrine.sources.landed import (JSON_KINDS, MET_OBJECT_FIELDS, ORDER, chinese_scope, flatten_met,
-                                    hit_field, is_ok_json, read_landed, search_hits, with_json)
+                                    hit_field, is_ok_json, json_object, read_landed, search_hits, with_json)
 from vitrine.sources.pages import extract_container_links, extract_detail_pages
 from vitrine.sources.tables import read_table
 
@@ -32,26 +32,27 @@ MET_VALUE_COLS = MET_OBJECT_FIELDS
 # ------------------------------------------------------------ dead letters
 
 def dead_letters(landed: DataFrame, details: DataFrame | None = None) -> DataFrame:
-    """Failed fetches with an error: 'status', 'unparsable' or 'no_fields'."""
+    """Failed fetches with an error: 'status', 'unparsable' or, among the
+    extracted AAM ``details``, 'no_fields'."""
     is_json = F.lit(False)
     for s, k in JSON_KINDS:
         is_json = is_json | ((F.col("source") == s) & (F.col("kind") == k))
-    df = with_json(landed)
-    aam_detail = (F.col("source") == "aam") & (F.col("kind") == "detail")
     err = (F.when(F.col("status") != 200, "status")
-           .when(is_json & F.col("_obj").isNull(), "unparsable"))
-    if details is not None:
-        df = df.join(details.select("fetch_id", "has_fields"), "fetch_id", "left")
-        err = err.when(aam_detail & ~F.coalesce(F.col("has_fields"), F.lit(False)), "no_fields")
-    return df.withColumn("error", err).where(F.col("error").isNotNull()).select(
-        "fetch_id", "source", "kind", "record_key", "status", "run_id", "error")
+           .when(is_json & json_object("body").isNull(), "unparsable"))
+    columns = ["fetch_id", "source", "kind", "record_key", "status", "run_id", "error"]
+    failed = (landed.withColumn("error", err).select(*columns).where(F.col("error").isNotNull())
+              .dropDuplicates(["fetch_id"]))
+    if details is None:
+        return failed
+    empty = details.where(~F.col("has_fields")).select(
+        "fetch_id", F.lit("aam").alias("source"), F.lit("detail").alias("kind"), "record_key",
+        F.lit(200).alias("status"), "run_id", F.lit("no_fields").alias("error"))
+    return failed.unionByName(empty)
 
 
 def aam_detail_pages(spark: SparkSession, tables_dir: str, root=None) -> DataFrame:
-    pages = read_landed(spark, tables_dir, "aam", "detail", spread=True).where(F.col("status") == 200)
-    ex = extract_detail_pages(pages, root)
-    meta = pages.select("fetch_id", "run_id", "fetched_at", "url")
-    return ex.join(meta, "fetch_id")
+    pages = read_landed(spark, tables_dir, "aam", "detail", ok=True)
+    return extract_detail_pages(pages, root).dropDuplicates(["fetch_id"])
 
 
 def fetch_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,9 +65,13 @@ def fetch_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def met_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ok MET object fetches flattened to the eight raw columns, with digest."""
-    df = with_json(read_landed(spark, tables_dir, "met", "object"))
-    ok = df.where(is_ok_json())
-    return flatten_met(ok).withColumn("digest", record_digest(MET_VALUE_COLS)).drop("_obj", "body")
+    return met_records(read_landed(spark, tables_dir, "met", "object", ok=True))
+
+
+def met_records(landed: DataFrame) -> DataFrame:
+    ok = with_json(landed).where(is_ok_json())
+    flat = flatten_met(ok).withColumn("digest", record_digest(MET_VALUE_COLS)).drop("_obj", "body")
+    return flat.dropDuplicates(["fetch_id"])
 
 
 def flatten_met_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,43 +107,44 @@ def change_state_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved change state after every MET run, one row per (run, key).
 
     A key fetched in runs r1 < r2 < ... is in every state from r1 on, with
-    last_seen_run the latest of its runs up to that state.  Each (key, run)
-    pair covers the states up to the key's next run, so the expansion is a
-    bounded ``explode(sequence(...))`` followed by an equi-join on the few
-    run ids, not a range join.
+    last_seen_run the latest of its runs up to that state.  Runs are numbered
+    without gaps; each (key, run) pair covers the numbers up to the key's
+    next run, so the expansion makes exactly the rows of the result and an
+    equi-join on the few runs names them, not a range join.
     """
     objs = met_objects(spark, tables_dir)
-    runs = objs.groupBy("run_id").agg(F.max("fetched_at").alias("last_crawl_time"))
-    key_runs = objs.select("record_key", "run_id").distinct()
-    last_run = runs.agg(F.max("run_id").alias("_max"))
-    w = Window.partitionBy("record_key").orderBy("run_id")
-    spans = (key_runs.withColumn("_next", F.lead("run_id").over(w))
-             .join(F.broadcast(last_run), how="inner", on=F.lit(True))
+    everything = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runs = (objs.groupBy("run_id").agg(F.max("fetched_at").alias("last_crawl_time"))  # one row per run
+            .withColumns({"_n": F.row_number().over(Window.orderBy("run_id")),
+                          "_max": F.count(F.lit(1)).over(everything).cast("int")}))
+    key_runs = objs.select("record_key", "run_id").distinct().join(runs.select("run_id", "_n", "_max"), "run_id")
+    w = Window.partitionBy("record_key").orderBy("_n")
+    state = (key_runs.withColumn("_next", F.lead("_n").over(w))
              .select("record_key", F.col("run_id").alias("last_seen_run"),
-                     F.explode(F.sequence(F.col("run_id"),
-                                          F.coalesce(F.col("_next") - 1, F.col("_max")))).alias("run_id")))
-    state = spans.join(F.broadcast(runs.select("run_id")), "run_id")
-    sizes = state.groupBy("run_id").agg(F.count(F.lit(1)).alias("total_records"))
-    return (state.join(F.broadcast(sizes), "run_id").join(F.broadcast(runs), "run_id")
+                     F.explode(F.sequence(F.col("_n"), F.coalesce(F.col("_next") - 1, F.col("_max")))).alias("_n")))
+    sizes = state.groupBy("_n").agg(F.count(F.lit(1)).alias("total_records"))
+    return (state.join(runs.join(sizes, "_n"), "_n")
             .select(F.col("run_id").cast("bigint"), "record_key", F.col("last_seen_run").cast("bigint"),
                     F.col("total_records").cast("bigint"), "last_crawl_time"))
 
 
 # ---------------------------------------------------------------- search
 
-def search_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = with_json(read_landed(spark, tables_dir, kind="search"))
-    return df.where(is_ok_json())
+def page_hits(spark: SparkSession, tables_dir: str, source: str | None = None) -> DataFrame:
+    """Hits of all ok search pages; a redelivered page gives its hits again."""
+    pages = with_json(read_landed(spark, tables_dir, source, "search", ok=True))
+    return search_hits(pages.where(is_ok_json()))
 
 
 def explode_search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per hit on ok search pages, with page and position."""
-    hits = search_hits(search_pages(spark, tables_dir))
-    return hits.select("fetch_id", "source", "record_key", F.col("run_id").cast("bigint"), "position", "hit_id")
+    hits = page_hits(spark, tables_dir).select(
+        "fetch_id", "source", "record_key", F.col("run_id").cast("bigint"), "position", "hit_id")
+    return hits.dropDuplicates(["fetch_id", "position"])
 
 
 def met_search_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hits = search_hits(search_pages(spark, tables_dir).where(F.col("source") == "met"))
+    hits = page_hits(spark, tables_dir, "met")
     return hits.select("run_id", F.col("hit_id").cast("bigint").alias("object_id")).distinct()
 
 
@@ -171,20 +177,29 @@ def met_worklist_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- PMA
 
+PMA_HIT_FIELDS = ["title", "artist", "date", "category", "summary", "imageUrl"]
+PMA_DETAIL_FIELDS = ["Dimensions", "CreditLine", "Medium", "Dynasty"]
+
+
 def pma_scope_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First hit per uuid within a run (page order), then the Chinese scope."""
-    pages = search_pages(spark, tables_dir).where(F.col("source") == "pma")
-    hits = search_hits(pages).where(F.col("hit_id").isNotNull())
+    hits = page_hits(spark, tables_dir, "pma").where(F.col("hit_id").isNotNull()).select(
+        "run_id", "hit_id", "url", "fetched_at", "fetch_id", "position", chinese_scope().alias("_in_scope"),
+        F.struct(*[hit_field(name).alias(name) for name in PMA_HIT_FIELDS]).alias("_hit"))
     o = F.struct("fetched_at", "fetch_id", "position")
     first = (hits.groupBy("run_id", "hit_id")
-             .agg(F.min_by(F.struct("_hit", "url", "fetched_at", "fetch_id", "position"), o).alias("h"))
+             .agg(F.min_by(F.struct("_hit", "_in_scope", "url", "fetched_at", "fetch_id", "position"), o).alias("h"))
              .select("run_id", F.col("hit_id").alias("uuid"), "h.*"))
-    return first.where(chinese_scope())
+    return first.where("_in_scope").drop("_in_scope")
 
 
 def pma_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four detail fields of each response; redelivered copies stay, since
+    taking a key's last detail or last status does not mind them."""
     d = with_json(read_landed(spark, tables_dir, "pma", "detail"))
-    return d.withColumn("_usable", is_ok_json() & (F.size("_obj") > 0))
+    return d.select("record_key", "run_id", "fetched_at", "fetch_id", "status",
+                    (is_ok_json() & (F.size("_obj") > 0)).alias("_usable"),
+                    F.struct(*[F.col("_obj")[name].alias(name) for name in PMA_DETAIL_FIELDS]).alias("_det"))
 
 
 def pma_records(spark: SparkSession, tables_dir: str, image_host=None, site=None):
@@ -193,21 +208,19 @@ def pma_records(spark: SparkSession, tables_dir: str, image_host=None, site=None
     hits = pma_scope_hits(spark, tables_dir)
     det = pma_details(spark, tables_dir).where("_usable")
     h = hits.select(F.col("uuid"), "run_id", F.lit(1).alias("_is_hit"), "fetched_at", "fetch_id",
-                    "_hit", "url", "position", F.lit(None).cast("map<string,string>").alias("_det"))
+                    "_hit", "url", "position", F.lit(None).cast(det.schema["_det"].dataType).alias("_det"))
     d = det.select(F.col("record_key").alias("uuid"), "run_id", F.lit(0).alias("_is_hit"), "fetched_at",
-                   "fetch_id", F.lit(None).cast("variant").alias("_hit"), F.lit(None).cast("string").alias("url"),
-                   F.lit(None).cast("int").alias("position"), F.col("_obj").alias("_det"))
+                   "fetch_id", F.lit(None).cast(hits.schema["_hit"].dataType).alias("_hit"),
+                   F.lit(None).cast("string").alias("url"), F.lit(None).cast("int").alias("position"), "_det")
     both = h.unionByName(d)
     asof = with_last_non_null(both, "uuid", ["run_id", "_is_hit", "fetched_at", "fetch_id"], "_det", "_detail")
     asof = asof.where(F.col("_is_hit") == 1)
     host = F.lit(image_host) if image_host else default_image_host(F.col("url"))
     root = F.lit(site) if site else site_root(F.col("url"))
     records = asof.where(F.col("_detail").isNotNull()).select(
-        "uuid", "run_id", "fetched_at", "fetch_id",
-        hit_field("title").alias("title"), hit_field("artist").alias("artist"),
-        hit_field("date").alias("date"), hit_field("category").alias("category"),
-        hit_field("summary").alias("summary"),
-        iiif_image_url(hit_field("imageUrl"), host).alias("image_url"),
+        "uuid", "run_id", "fetched_at", "fetch_id", "position",
+        "_hit.title", "_hit.artist", "_hit.date", "_hit.category", "_hit.summary",
+        iiif_image_url(F.col("_hit.imageUrl"), host).alias("image_url"),
         F.concat(root, F.lit("/collection/object/"), F.col("uuid")).alias("detail_url"),
         F.col("_detail")["Dimensions"].alias("dimensions"), F.col("_detail")["CreditLine"].alias("credit"),
         F.col("_detail")["Medium"].alias("medium"), F.col("_detail")["Dynasty"].alias("dynasty"))
@@ -233,12 +246,13 @@ def collect_pma_changes(spark: SparkSession, tables_dir: str, image_host=None, s
 
 def complete_image_urls(spark: SparkSession, tables_dir: str, image_host=None, site=None) -> DataFrame:
     """PMA hits with image ids completed into URLs and detail URLs built."""
-    hits = search_hits(search_pages(spark, tables_dir).where(F.col("source") == "pma"))
+    hits = page_hits(spark, tables_dir, "pma")
     host = F.lit(image_host) if image_host else default_image_host(F.col("url"))
     root = F.lit(site) if site else site_root(F.col("url"))
     return hits.select("fetch_id", "position", F.col("hit_id").alias("uuid"),
                        iiif_image_url(hit_field("imageUrl"), host).alias("image_url"),
-                       F.concat(root, F.lit("/collection/object/"), F.col("hit_id")).alias("detail_url"))
+                       F.concat(root, F.lit("/collection/object/"), F.col("hit_id")).alias("detail_url")
+                       ).dropDuplicates(["fetch_id", "position"])
 
 
 def outstanding_pma_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,11 +276,9 @@ def extract_detail_fields(spark: SparkSession, tables_dir: str, root=None) -> Da
 
 def extract_list_links(spark: SparkSession, tables_dir: str, root=None) -> DataFrame:
     """Absolute object links on landed AAM list pages, in page order."""
-    pages = read_landed(spark, tables_dir, "aam", "list", spread=True).where(F.col("status") == 200)
-    links = extract_container_links(pages)
-    r = F.lit(root) if root else site_root(F.col("url"))
-    return links.join(pages.select("fetch_id", r.alias("_root")), "fetch_id").select(
-        "fetch_id", "position", absolute_url(F.col("href"), F.col("_root")).alias("link"))
+    links = extract_container_links(read_landed(spark, tables_dir, "aam", "list", ok=True), root)
+    return links.select("fetch_id", "position", absolute_url(F.col("href"), F.col("root")).alias("link")
+                        ).dropDuplicates(["fetch_id", "position"])
 
 
 def aam_labelled(spark: SparkSession, tables_dir: str, root=None) -> DataFrame:
@@ -310,6 +322,14 @@ def widen_detail_fields(spark: SparkSession, tables_dir: str, root=None) -> Data
 
 # ------------------------------------------------------------- summaries
 
+def source_change_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One change-log row per run of the Philadelphia and Asian Art Museum
+    collections: label counts, and the new and updated keys in record order."""
+    pma = change_log(pma_labelled(spark, tables_dir), "run_id", "uuid", [*ORDER, "position"])
+    aam = change_log(aam_labelled(spark, tables_dir), "run_id", "record_key", ORDER)
+    return pma.select(F.lit("pma").alias("source"), "*").unionByName(aam.select(F.lit("aam").alias("source"), "*"))
+
+
 def latest_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last change-log row of each source that has run."""
     parts = [("met", met_labelled(spark, tables_dir)), ("pma", pma_labelled(spark, tables_dir)),
@@ -338,7 +358,7 @@ def crawl_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     of a few rows per run however large the landing table grows.
     """
     keys = ["source", "run_id"]
-    fetched = (read_landed(spark, tables_dir, columns=["fetch_id", "source", "run_id"])
+    fetched = (read_landed(spark, tables_dir).select("fetch_id", *keys).dropDuplicates(["fetch_id"])
                .groupBy(*keys).agg(F.count(F.lit(1)).alias("fetches")))
     dead = fetch_dead_letters(spark, tables_dir).groupBy(*keys).agg(
         F.count_if(F.col("error") == "status").alias("status_failures"),

@@ -4,11 +4,14 @@ Collect the three sources from the landing table, clean each collected
 catalogue, translate titles through the backend, load and number the
 artifacts, derive images, build the artist dimension and bridge, and
 produce the graph edges.  With ``out_dir`` every table is written as a new
-snapshot version; the returned summary lists each table's row count.
+snapshot version; refused rows are appended to the quarantine under the id of
+their load.  The returned summary lists how many rows each table got.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ from vitrine.plans import collect
 from vitrine.plans.warehouse import ARTIFACT_SCHEMA, LIMITS, build_artists, existing_keys
 from vitrine.session import materialize
 from vitrine.sources.tables import read_table
-from vitrine.sources.warehouse import write_table
+from vitrine.sources.warehouse import read_snapshot, write_table
 from vitrine.functions.text import artist_name, name_key, strip
 
 AAM_COLUMNS = {"title": "Title", "object_number": "Object number", "artist": "Artist", "date": "Date",
@@ -104,12 +107,18 @@ def catalogue_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | No
     ).drop("_file")
     bridge = ready.unionByName(aam_links)
     edges = g.edges(artifacts, museums, dyn, bridge, dimension.select("id"))
-    tables = {"artifacts": artifacts.drop("_src", "_src_id"), "artifact_quarantine": rejected,
-              "museums": museums, "dynasties": dyn, "artists": new_artists, "artifact_images": images,
+    load_id = uuid.uuid4().hex
+    all_artists = artists.unionByName(new_artists.drop("match_key"), allowMissingColumns=True)
+    tables = {"artifacts": artifacts.drop("_src", "_src_id"),
+              "artifact_quarantine": rejected.withColumn("load_id", F.lit(load_id)),
+              "museums": museums, "dynasties": dyn, "artists": all_artists, "artifact_images": images,
               "artifact_artist": bridge.drop("_order").distinct(), "graph_edges": edges}
     if out_dir:
         for name, df in tables.items():
-            write_table(df, f"{out_dir.rstrip('/')}/{name}", "truncate")
+            path, refused = f"{out_dir.rstrip('/')}/{name}", name == "artifact_quarantine"
+            write_table(df, path, "append" if refused else "truncate")
+            saved = read_snapshot(spark, path, df.schema)
+            tables[name] = saved.where(F.col("load_id") == load_id) if refused else saved
     summary = None
     for name, df in tables.items():
         part = df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("table_name"), "rows")

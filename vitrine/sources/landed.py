@@ -2,9 +2,11 @@
 
 The landing table holds one row per fetch: ``fetch_id, source, kind,
 record_key, url, status, body, run_id, fetched_at``.  Redelivered rows are
-exact copies sharing a ``fetch_id`` and count once.  JSON bodies are parsed
-once into ``map<string,string>``, which keeps "absent" (no key), "null"
-(key with null value) and "empty" apart; nested values stay as JSON text.
+exact copies sharing a ``fetch_id`` and count once.  Jobs parse bodies where
+they are read and remove the copies afterwards, from the few columns they
+keep, so no body is ever shuffled.  JSON bodies are parsed into
+``map<string,string>``, which keeps "absent" (no key), "null" (key with null
+value) and "empty" apart; nested values stay as JSON text.
 """
 
 from __future__ import annotations
@@ -12,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.session import shuffle_partitions
 from vitrine.sources.tables import read_table
 
 JSON_KINDS = [("met", "object"), ("met", "search"), ("pma", "search"), ("pma", "detail")]
@@ -20,38 +21,28 @@ ORDER = ["run_id", "fetched_at", "fetch_id"]
 
 
 def read_landed(spark: SparkSession, tables_dir: str, source: str | None = None,
-                kind: str | None = None, columns: list[str] | None = None, spread: bool = False) -> DataFrame:
-    """Distinct fetches, optionally of one source and kind (pushed to the scan).
-
-    ``spread`` keeps the de-duplication's partition count for pages that go
-    on to Python workers (HTML parsing costs CPU per page, not per byte);
-    otherwise adaptive execution sizes the partitions."""
+                kind: str | None = None, ok: bool = False) -> DataFrame:
+    """Landed rows, redelivered copies included, optionally of one source and
+    kind or with status 200 only (all pushed to the scan)."""
     cond = F.lit(True)
     if source:
         cond = cond & (F.col("source") == source)
     if kind:
         cond = cond & (F.col("kind") == kind)
-    df = read_table(spark, tables_dir, "landed", where=cond)
-    if columns:
-        df = df.select(*columns)
-    return distinct_fetches(df, spread)
-
-
-def distinct_fetches(df: DataFrame, spread: bool = False) -> DataFrame:
-    """One row per ``fetch_id``; redelivered copies are identical.
-
-    With ``spread`` the hash exchange on ``fetch_id`` is stated explicitly:
-    it stays the only shuffle of the bodies and keeps its partition count
-    instead of being merged by size."""
-    if spread:
-        df = df.repartition(shuffle_partitions(df.sparkSession), "fetch_id")
-    return df.dropDuplicates(["fetch_id"])
+    if ok:
+        cond = cond & (F.col("status") == 200)
+    return read_table(spark, tables_dir, "landed", where=cond)
 
 
 def json_object(body) -> Column:
-    """The body as ``map<string,string>``; null unless it is a JSON object."""
+    """The body as ``map<string,string>``; null unless it is one JSON object.
+
+    The parser stops at the end of the first value, so text after it shows
+    only when the body is read as an array's first element before another."""
     body = F.col(body) if isinstance(body, str) else body
-    return F.from_json(body, "map<string,string>")
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), "array<map<string,string>>",
+                         {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 2, F.get(parsed, 0))
 
 
 def with_json(df: DataFrame, col: str = "_obj") -> DataFrame:

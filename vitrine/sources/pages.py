@@ -21,9 +21,9 @@ from vitrine.functions.text import site_root
 cloudpickle.register_pickle_by_value(html_helpers)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DETAIL_SCHEMA = ("fetch_id bigint, record_key string, title string, fields map<string,string>, "
+DETAIL_SCHEMA = ("fetch_id bigint, record_key string, run_id bigint, fetched_at timestamp, title string, fields map<string,string>, "
                  "field_order array<string>, image_url string, has_fields boolean")
-LINKS_SCHEMA = "fetch_id bigint, position int, href string"
+LINKS_SCHEMA = "fetch_id bigint, root string, position int, href string"
 
 
 def _detail_batches(batches):
@@ -31,11 +31,11 @@ def _detail_batches(batches):
 
     for pdf in batches:
         rows = []
-        for fid, key, body, root in zip(pdf["fetch_id"], pdf["record_key"], pdf["body"], pdf["_root"]):
+        for body, root in zip(pdf["body"], pdf["_root"]):
             title, fields, image, ok = detail_fields(body if isinstance(body, str) else "", root or "")
-            rows.append((fid, key, title, fields, list(fields.keys()), image, ok))
-        yield pd.DataFrame(rows, columns=["fetch_id", "record_key", "title", "fields", "field_order",
-                                          "image_url", "has_fields"])
+            rows.append((title, fields, list(fields.keys()), image, ok))
+        parsed = pd.DataFrame(rows, columns=["title", "fields", "field_order", "image_url", "has_fields"])
+        yield pd.concat([pdf[["fetch_id", "record_key", "run_id", "fetched_at"]].reset_index(drop=True), parsed], axis=1)
 
 
 def _link_batches(batches):
@@ -43,23 +43,26 @@ def _link_batches(batches):
 
     for pdf in batches:
         rows = []
-        for fid, body in zip(pdf["fetch_id"], pdf["body"]):
+        for fid, root, body in zip(pdf["fetch_id"], pdf["_root"], pdf["body"]):
             for pos, href in enumerate(container_links(body if isinstance(body, str) else "")):
-                rows.append((fid, pos, href))
-        yield pd.DataFrame(rows, columns=["fetch_id", "position", "href"])
+                rows.append((fid, root, pos, href))
+        yield pd.DataFrame(rows, columns=["fetch_id", "root", "position", "href"])
 
 
 def extract_detail_pages(pages: DataFrame, root=None) -> DataFrame:
     """Title, label map (plus label order) and image URL of each page.
 
-    ``pages`` needs ``fetch_id, record_key, url, body``.  Image links are
-    made absolute against ``root`` (default: scheme and host of ``url``).
+    ``pages`` needs ``fetch_id, record_key, run_id, fetched_at, url, body``;
+    all but the last two are returned as well.  Image links are made absolute
+    against ``root`` (default: scheme and host of ``url``).
     """
     r = F.lit(root) if root else site_root(F.col("url"))
-    slim = pages.select("fetch_id", "record_key", "body", r.alias("_root"))
+    slim = pages.select("fetch_id", "record_key", F.col("run_id").cast("bigint"), "fetched_at", "body", r.alias("_root"))
     return slim.mapInPandas(_detail_batches, DETAIL_SCHEMA)
 
 
-def extract_container_links(pages: DataFrame) -> DataFrame:
-    slim = pages.select("fetch_id", "body")
+def extract_container_links(pages: DataFrame, root=None) -> DataFrame:
+    """Links of each page's list in page order, with the root they are relative to."""
+    r = F.lit(root) if root else site_root(F.col("url"))
+    slim = pages.select("fetch_id", "body", r.alias("_root"))
     return slim.mapInPandas(_link_batches, LINKS_SCHEMA)

@@ -15,10 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.digest import record_digest
 from vitrine.operators.changes import change_log, label_changes
-from vitrine.plans.collect import MET_VALUE_COLS, dead_letters
-from vitrine.sources.landed import ORDER, distinct_fetches, flatten_met, is_ok_json, with_json
+from vitrine.plans.collect import MET_VALUE_COLS, dead_letters, met_records
+from vitrine.sources.landed import ORDER
 from vitrine.sources.warehouse import load_state, save_state
 
 STATE_SCHEMA = ("record_key string, digest string, object_id string, title string, period string, "
@@ -31,12 +30,9 @@ LANDED_SCHEMA = ("fetch_id bigint, source string, kind string, record_key string
 def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Apply one micro-batch of landed rows to the saved state."""
     spark = batch.sparkSession
-    rows = distinct_fetches(batch.where((F.col("source") == "met") & (F.col("kind") == "object")))
+    rows = batch.where((F.col("source") == "met") & (F.col("kind") == "object"))
     state = load_state(spark, f"{out_dir}/state", STATE_SCHEMA, before_run=batch_id)
-    parsed = with_json(rows)
-    ok = flatten_met(parsed.where(is_ok_json())).withColumn("digest", record_digest(MET_VALUE_COLS)) \
-        .drop("_obj", "body")
-    labelled = label_changes(ok, "record_key", ORDER, earlier=state.select("record_key", "digest"))
+    labelled = label_changes(met_records(rows), "record_key", ORDER, earlier=state.select("record_key", "digest"))
     o = F.struct(*[F.col(c) for c in ORDER])
     batch_keys = labelled.groupBy("record_key").agg(
         F.max_by(F.struct(*[F.col(c) for c in ["digest"] + MET_VALUE_COLS]), o).alias("_last"),
