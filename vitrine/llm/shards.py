@@ -89,64 +89,55 @@ def write_shards(docs: DataFrame, ranks_file: str, out_dir: str, length: int = 5
                  key: int = 1, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Write all documents as shards under ``out_dir``; return where each sequence went.
 
-    Shards go to ``records``, and ``index`` keeps each sequence's document.  The result has ``doc_id, part, slot, shard, record, n_tokens``.  Each text ends
-    with one end-of-text id, so null and empty texts take a sequence of that
-    id alone; the same id pads.  Repeated rows are written each.  An empty
-    table writes no shard.  Numbering takes two passes over the input, which
-    must deal its rows to partitions alike both times, as a table read from
-    files does.
+    Shards go to ``records``; ``sequences`` keeps each sequence's document and
+    tokens.  The result has ``doc_id, part, slot, shard, record, n_tokens``.
+    Each text ends with one end-of-text id, so null and empty texts take a
+    sequence of that id alone; the same id pads.  Repeated rows are written
+    each.  An empty table writes no shard.
     """
     spark = docs.sparkSession
     with open(ranks_file, "rb") as file:
         ranks = spark.sparkContext.broadcast(file.read())
     source = docs.select(F.col(id_col).cast("long"), F.col(text).cast("string"))
 
-    def number(batches):
+    def tokenize(batches):
         task, at = TaskContext.get().partitionId(), 0
         for ids, parts, rows in _sequences(ranks.value, length, batches):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(parts, pa.int32()), pa.array([len(r) for r in rows], pa.int32()),
-                 pa.array([task] * len(ids), pa.int32()), pa.array(range(at, at + len(ids)), pa.int64())],
-                ["doc_id", "part", "n_tokens", "task", "at"])
+                 pa.array([task] * len(ids), pa.int32()), pa.array(range(at, at + len(ids)), pa.int64()),
+                 pa.array([r.tobytes() for r in rows], pa.binary())],
+                ["doc_id", "part", "n_tokens", "task", "at", "tokens"])
             at += len(ids)
 
-    layout = "doc_id long, part int, n_tokens int, task int, at long"
-    source.mapInArrow(number, layout).write.parquet(f"{out_dir}/index")
-    index = spark.read.schema(layout).parquet(f"{out_dir}/index")
-    counts = {r.task: r["count"] for r in index.groupBy("task").count().collect()}  # one row a partition
+    layout = "doc_id long, part int, n_tokens int, task int, at long, tokens binary"
+    source.mapInArrow(tokenize, layout).write.parquet(f"{out_dir}/sequences")
+    sequences = spark.read.schema(layout).parquet(f"{out_dir}/sequences")
+    counts = {r.task: r["count"] for r in sequences.groupBy("task").count().collect()}  # one row a partition
     total, first = 0, {}
     for task in sorted(counts):
         first[task], total = total, total + counts[task]
 
+    def slots(batch) -> pa.Array:
+        starts = np.array([first[t] for t in batch.column("task").to_pylist()], np.int64)
+        return pa.array(permute(starts + batch.column("at").to_numpy(), total, key))
+
     def place(batches):
-        encoding_end = _encoding(ranks.value).max_token_value + 1
-        task = TaskContext.get().partitionId()
-        at, stop = first.get(task, 0), first.get(task, 0) + counts.get(task, 0)
-        for ids, parts, rows in _sequences(ranks.value, length, batches):
-            if at + len(ids) > stop:
-                raise RuntimeError("the input changed between numbering and writing")
-            slots = permute(np.arange(at, at + len(ids)), total, key)
-            at += len(ids)
-            block = np.full((len(rows), length), encoding_end, "<u2")
-            for i, row in enumerate(rows):
-                block[i, :len(row)] = row
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(slots, pa.int64()), pa.array([r.tobytes() for r in block], pa.binary())], ["slot", "tokens"])
-        if at != stop:
-            raise RuntimeError("the input changed between numbering and writing")
+        for batch in batches:
+            # Only a text's last sequence can be short, and that ends with the id that pads.
+            padded = [t + t[-2:] * (length - len(t) // 2) for t in batch.column("tokens").to_pylist()]
+            yield pa.RecordBatch.from_arrays([slots(batch), pa.array(padded, pa.binary())], ["slot", "tokens"])
 
     shard = F.floor(F.col("slot") / per_shard).cast("int")
-    (source.mapInArrow(place, "slot long, tokens binary").withColumn("shard", shard)
+    (sequences.select("task", "at", "tokens").mapInArrow(place, "slot long, tokens binary").withColumn("shard", shard)
      .repartitionById(max(1, -(-total // per_shard)), "shard").sortWithinPartitions("shard", "slot")
      .select(F.col("tokens").cast("string").alias("value"), "shard")
      .write.partitionBy("shard").option("lineSep", "\n").text(f"{out_dir}/records"))
 
     def locate(batches):
         for batch in batches:
-            starts = np.array([first[t] for t in batch.column(3).to_pylist()], np.int64)
-            slots = permute(starts + batch.column(4).to_numpy(), total, key)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(slots)], ["doc_id", "part", "n_tokens", "slot"])
-    return (index.mapInArrow(locate, "doc_id long, part int, n_tokens int, slot long")
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], slots(batch)], ["doc_id", "part", "n_tokens", "slot"])
+    return (sequences.drop("tokens").mapInArrow(locate, "doc_id long, part int, n_tokens int, slot long")
             .select("doc_id", "part", "slot", shard.alias("shard"), (F.col("slot") % per_shard).alias("record"), "n_tokens"))
 
 
