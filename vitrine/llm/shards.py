@@ -63,13 +63,14 @@ def permute(index: np.ndarray, n: int, key: int, inverse: bool = False) -> np.nd
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
     table = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table,
+                             special_tokens={"<|endoftext|>": max(table.values()) + 1})
 
 
 def _sequences(ranks: bytes, length: int, batches) -> Iterator[tuple[list, list[int], list[np.ndarray]]]:
     """Ids, part numbers and token arrays, a few hundred documents at a time."""
     encoding = _encoding(ranks)
-    end = encoding.max_token_value + 1
+    end = encoding.max_token_value
     if end >= 2 ** 16:
         raise ValueError("token ids must fit 16 bits")
     for batch in batches:
@@ -77,7 +78,7 @@ def _sequences(ranks: bytes, length: int, batches) -> Iterator[tuple[list, list[
             ids, parts, rows = [], [], []
             part = batch.slice(start, 256)
             for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                tokens = np.array([*encoding.encode_ordinary(text or ""), end], "<u2")
+                tokens = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end).astype("<u2")
                 for at in range(0, len(tokens), length):
                     ids.append(doc_id)
                     parts.append(at // length)
@@ -119,7 +120,7 @@ def write_shards(docs: DataFrame, ranks_file: str, out_dir: str, length: int = 5
         first[task], total = total, total + counts[task]
 
     def place(batches):
-        encoding_end = _encoding(ranks.value).max_token_value + 1
+        encoding_end = _encoding(ranks.value).max_token_value
         task = TaskContext.get().partitionId()
         at, stop = first.get(task, 0), first.get(task, 0) + counts.get(task, 0)
         for ids, parts, rows in _sequences(ranks.value, length, batches):
