@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.text import strip
+
 COLLECTED_BY = "COLLECTED_BY"
 BELONGS_TO = "BELONGS_TO"
 CREATED_BY = "CREATED_BY"
@@ -40,6 +42,19 @@ def first_name_nodes(rows: DataFrame, id_col: str, name_col: str, order_col: str
         .select(F.lit(label).alias("label"), "id", "name", F.col("edges").cast("bigint"))
 
 
+def artifact_links(artifacts: DataFrame, ready: DataFrame, by_name: DataFrame, named_museum: int) -> DataFrame:
+    """Artist links keyed by loaded artifacts.
+
+    A ready-made link names a crawled record and stands for the artifacts made
+    from it (``_raw_id``), not for one that happens to have that number as its
+    ``object_id``.  Links by name hold for artifacts of ``named_museum``."""
+    made = artifacts.select(F.col("_raw_id").alias("_raw"), F.col("object_id").alias("_node")).where("_raw is not null")
+    ready = ready.join(made, strip("object_id") == F.col("_raw")).select(
+        F.col("_node").alias("object_id"), "artist_id", "relationship_type", "_order")
+    named = artifacts.where(F.col("museum_id").cast("bigint") == named_museum).select("object_id")
+    return ready.unionByName(by_name.join(named, "object_id", "left_semi").select(*ready.columns))
+
+
 def edges(artifacts: DataFrame, museums: DataFrame, dynasties: DataFrame, bridge: DataFrame,
           artists: DataFrame) -> DataFrame:
     """All edges ``(edge_type, src, dst, role)``; every edge starts at an

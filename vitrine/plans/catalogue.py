@@ -29,7 +29,7 @@ CANONICAL = [
     ("location_id", "bigint"), ("detail_url", "string"), ("image_url", "string"),
     ("image_path", "string"), ("credit_line", "string"), ("accession_number", "string"),
     ("crawl_date", "date"), ("image_validated", "tinyint"), ("last_updated", "timestamp"),
-    ("created_at", "timestamp"), ("place_of_origin", "string"), ("_seq", "bigint"),
+    ("created_at", "timestamp"), ("place_of_origin", "string"), ("_raw_id", "string"), ("_seq", "bigint"),
 ]
 
 DEFAULT_START = {"pma": 1, "met": 2501, "aam": 5527}
@@ -106,7 +106,7 @@ def project_met(kept: DataFrame, run_date=None, start=DEFAULT_START["met"]) -> D
         "material": F.col("_material"), "description": F.col("_material"),
         "detail_url": strip("object_url"), "image_url": strip("image"),
         "image_validated": F.lit(1), "museum_id": F.lit(rules.MUSEUM_IDS["met"]),
-        "crawl_date": _run_date(run_date), "_seq": F.col("_seq"),
+        "crawl_date": _run_date(run_date), "_raw_id": strip("object_id"), "_seq": F.col("_seq"),
     })
 
 
@@ -123,7 +123,8 @@ def project_pma(kept: DataFrame, run_date=None, start=DEFAULT_START["pma"]) -> D
         "dimensions": blank_to_null("dimensions"), "credit_line": blank_to_null("credit"),
         "detail_url": strip("detail_url"), "image_url": strip("image_url"),
         "museum_id": F.lit(rules.MUSEUM_IDS["pma"]), "crawl_date": rd,
-        "last_updated": rd.cast("timestamp"), "created_at": rd.cast("timestamp"), "_seq": F.col("_seq"),
+        "last_updated": rd.cast("timestamp"), "created_at": rd.cast("timestamp"), "_raw_id": strip("uuid"),
+        "_seq": F.col("_seq"),
     })
 
 
@@ -155,7 +156,8 @@ def annotate(source: str, raw: DataFrame, dynasties: DataFrame | None = None):
 
 def clean(source: str, raw: DataFrame, dynasties: DataFrame | None = None, run_date=None,
           start: int | None = None) -> DataFrame:
-    """Canonical artifacts of one source (all canonical columns plus ``_seq``)."""
+    """Canonical artifacts of one source (all canonical columns,
+    ``_seq`` and ``_raw_id``, the id of the crawled record)."""
     annotated, _ = annotate(source, raw, dynasties)
     return clean_annotated(source, annotated, run_date, start)
 
@@ -278,7 +280,7 @@ SELECT _id::BIGINT AS id, _id::VARCHAR AS object_id, {sql_strip('title')} AS tit
   {sql_strip('period')} AS time_period, dynasty_id, {_material_type_sql('_material')} AS type,
   _material AS material, _material AS description, {sql_strip('object_url')} AS detail_url,
   {sql_strip('image')} AS image_url, 1::TINYINT AS image_validated, {rules.MUSEUM_IDS['met']}::BIGINT AS museum_id,
-  current_date AS crawl_date
+  current_date AS crawl_date, {sql_strip('object_id')} AS _raw_id
 FROM kept
 """)
 
@@ -318,7 +320,8 @@ SELECT _id::BIGINT AS id, _id::VARCHAR AS object_id, {nullif_blank_sql('uuid')}
   nullif({markup_sql('summary')}, '') AS description, {nullif_blank_sql('dimensions')} AS dimensions,
   {nullif_blank_sql('credit')} AS credit_line, {sql_strip('detail_url')} AS detail_url,
   {sql_strip('image_url')} AS image_url, {rules.MUSEUM_IDS['pma']}::BIGINT AS museum_id, current_date AS crawl_date,
-  current_date::TIMESTAMP AS last_updated, current_date::TIMESTAMP AS created_at
+  current_date::TIMESTAMP AS last_updated, current_date::TIMESTAMP AS created_at,
+  {sql_strip('uuid')} AS _raw_id
 FROM kept
 """)
 
@@ -360,7 +363,7 @@ FROM kept
 
 _SQL_TYPES = {"bigint": "BIGINT", "string": "VARCHAR", "date": "DATE", "tinyint": "TINYINT",
               "timestamp": "TIMESTAMP"}
-_SQL_SET_COLUMNS = {"met": MET_COLUMNS, "pma": PMA_COLUMNS + ["last_updated", "created_at"],
+_SQL_SET_COLUMNS = {"met": MET_COLUMNS + ["_raw_id"], "pma": PMA_COLUMNS + ["last_updated", "created_at", "_raw_id"],
                     "aam": AAM_COLUMNS + ["image_validated", "crawl_date"]}
 
 

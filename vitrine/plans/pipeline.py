@@ -23,7 +23,7 @@ from vitrine.operators.merge import prefer_translated
 from vitrine.operators.translate import GlossaryBackend, translate_pending
 from vitrine.plans import catalogue as cat
 from vitrine.plans import collect
-from vitrine.plans.warehouse import ARTIFACT_SCHEMA, LIMITS, build_artists, existing_keys
+from vitrine.plans.warehouse import ARTIFACT_SCHEMA, LIMITS, SOURCE_KEYS, build_artists, existing_keys, ready_links
 from vitrine.session import materialize
 from vitrine.sources.tables import read_table
 from vitrine.sources.warehouse import read_snapshot, write_table
@@ -65,7 +65,7 @@ def catalogue_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | No
     parts = []
     for i, source in enumerate(("pma", "met", "aam")):
         cleaned = cat.clean(source, raws[source], dyn if source == "aam" else None, run_date)
-        typed = conform(cleaned.withColumn("_src_id", F.col("id")), ARTIFACT_SCHEMA + [("_src_id", "bigint")]) \
+        typed = conform(cleaned.withColumn("_src_id", F.col("id")), ARTIFACT_SCHEMA + SOURCE_KEYS) \
             .withColumn("_src", F.lit(i))
         if source == "pma":
             typed = clip(typed, LIMITS, rules.PMA_CLIPPED)
@@ -102,14 +102,13 @@ def catalogue_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | No
                        "match_key")
                  .select("object_id", "artist_id", F.lit("creator").alias("relationship_type"),
                          F.struct(F.lit(1).alias("a"), F.lit("").alias("b"), F.col("id").alias("c")).alias("_order")))
-    ready = read_table(spark, tables_dir, "artist_links", order_col="_file").withColumn(
-        "_order", F.struct(F.lit(0).alias("a"), F.col("_file.file").alias("b"), F.col("_file.row").alias("c"))
-    ).drop("_file")
+    ready = ready_links(spark, tables_dir)
     bridge = ready.unionByName(aam_links)
-    edges = g.edges(artifacts, museums, dyn, bridge, dimension.select("id"))
+    edges = g.edges(artifacts, museums, dyn, g.artifact_links(artifacts, ready, aam_links, rules.MUSEUM_IDS["aam"]),
+                    dimension.select("id"))
     load_id = uuid.uuid4().hex
     all_artists = artists.unionByName(new_artists.drop("match_key"), allowMissingColumns=True)
-    tables = {"artifacts": artifacts.drop("_src", "_src_id"),
+    tables = {"artifacts": artifacts.drop("_src", "_src_id", "_raw_id"),
               "artifact_quarantine": rejected.withColumn("load_id", F.lit(load_id)),
               "museums": museums, "dynasties": dyn, "artists": all_artists, "artifact_images": images,
               "artifact_artist": bridge.drop("_order").distinct(), "graph_edges": edges}

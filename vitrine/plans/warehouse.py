@@ -23,7 +23,8 @@ from vitrine.sources.tables import read_table
 
 LIMITS = dict(rules.ARTIFACT_LIMITS)
 SOURCE_ORDER = {"pma": 0, "met": 1, "aam": 2}
-ARTIFACT_SCHEMA = [(c, t) for c, t in CANONICAL if c not in ("id", "_seq")]
+ARTIFACT_SCHEMA = [(c, t) for c, t in CANONICAL if c not in ("id", "_seq", "_raw_id")]
+SOURCE_KEYS = [("_src_id", "bigint"), ("_raw_id", "string")]
 
 
 def clean_sources(spark: SparkSession, tables_dir: str, run_date=None) -> dict[str, DataFrame]:
@@ -37,7 +38,7 @@ def conformed_union(spark: SparkSession, tables_dir: str, run_date=None, raw: di
     """The three cleaned catalogues, typed, with PMA text clipped to limits.
 
     Carries ``_src`` (load order of the source) and ``_src_id`` (the
-    source's own id) for numbering.  ``raw`` optionally replaces the raw
+    source's own id) for numbering, and ``_raw_id``, the crawled record's id.  ``raw`` optionally replaces the raw
     tables (used for incremental loads); ``cleaned_sources`` passes
     catalogues already cleaned by the caller."""
     out = None
@@ -50,7 +51,7 @@ def conformed_union(spark: SparkSession, tables_dir: str, run_date=None, raw: di
             from vitrine.plans.catalogue import clean
             dyn = read_table(spark, tables_dir, "dynasties") if source == "aam" else None
             cleaned = clean(source, raw[source], dyn, run_date)
-        typed = conform(cleaned.withColumn("_src_id", F.col("id")), ARTIFACT_SCHEMA + [("_src_id", "bigint")]) \
+        typed = conform(cleaned.withColumn("_src_id", F.col("id")), ARTIFACT_SCHEMA + SOURCE_KEYS) \
             .withColumn("_src", F.lit(SOURCE_ORDER[source]))
         if source == "pma":
             typed = clip(typed, LIMITS, rules.PMA_CLIPPED)
@@ -204,28 +205,33 @@ def artist_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return old.unionByName(new.withColumn("name_zh", F.lit(None).cast("string")))
 
 
-def bridge_rows(spark: SparkSession, tables_dir: str, dimension: DataFrame | None = None,
-                cleaned_aam: DataFrame | None = None) -> DataFrame:
-    """Bridge rows in load order: the ready-made rows in file order, then
-    AAM rows by artifact id.  Carries ``_order`` for last-row rules."""
-    links = read_table(spark, tables_dir, "artist_links", order_col="_file").withColumn(
-        "_order", F.struct(F.lit(0).alias("a"), F.col("_file.file").alias("b"), F.col("_file.row").alias("c"))
-    ).drop("_file")
+def ready_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ready-made links, whose ``object_id`` is a crawled record's id, with
+    their file order as ``_order``."""
+    order = F.struct(F.lit(0).alias("a"), F.col("_file.file").alias("b"), F.col("_file.row").alias("c"))
+    return read_table(spark, tables_dir, "artist_links", order_col="_file").select(
+        "object_id", "artist_id", "relationship_type", order.alias("_order"))
+
+
+def aam_links(spark: SparkSession, tables_dir: str, dimension: DataFrame | None = None,
+              cleaned_aam: DataFrame | None = None) -> DataFrame:
+    """Links of AAM artifacts to the artists that share their artist's name;
+    they sort after the ready-made ones."""
     cleaned = cleaned_aam if cleaned_aam is not None else clean_source(spark, tables_dir, "aam")
     raw = read_table(spark, tables_dir, "aam_raw", ["object_number", "artist", "_seq"])
     with_artist = attach_artist(cleaned, raw).withColumn("match_key", name_key(artist_name(F.col("artist"))))
     dimension = dimension if dimension is not None else artist_dimension(spark, tables_dir)
     dim = dimension.where(F.col("match_key").isNotNull()).select(
         F.col("id").alias("artist_id"), "match_key")
-    aam = with_artist.join(dim, "match_key").select(
+    return with_artist.join(dim, "match_key").select(
         "object_id", "artist_id", F.lit("creator").alias("relationship_type"),
         F.struct(F.lit(1).alias("a"), F.lit("").alias("b"), F.col("id").alias("c")).alias("_order"))
-    return links.select("object_id", "artist_id", "relationship_type", "_order").unionByName(aam)
 
 
 def link_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artifact-artist bridge rows: ready-made rows plus AAM name matches."""
-    return bridge_rows(spark, tables_dir).select("object_id", "artist_id", "relationship_type").distinct()
+    links = ready_links(spark, tables_dir).unionByName(aam_links(spark, tables_dir))
+    return links.select("object_id", "artist_id", "relationship_type").distinct()
 
 
 # ------------------------------------------------------------ reference SQL
@@ -243,7 +249,7 @@ def loaded_sql() -> str:
                 if source == "pma" and c in rules.PMA_CLIPPED:
                     v = f"substring({v}, 1, {LIMITS[c]})"
             cols.append(f"{v} AS {c}")
-        parts.append(f"  SELECT {', '.join(cols)}, id AS _src_id, {order} AS _src FROM ({canonical_sql(source)})")
+        parts.append(f"  SELECT {', '.join(cols)}, id AS _src_id, _raw_id, {order} AS _src FROM ({canonical_sql(source)})")
     checks = []
     for c, _ in ARTIFACT_SCHEMA:
         if c in rules.ARTIFACT_REQUIRED:
@@ -295,7 +301,7 @@ SELECT id, CASE WHEN {sql_blank('description')} AND NOT {sql_blank('material')}
 FROM loaded
 """
 
-_NEW_ARTISTS_SQL = f"""
+NEW_ARTISTS_SQL = f"""
 new_artist_names AS (
   SELECT _seq, {artist_name_sql('artist')} AS name FROM aam_raw),
 candidates AS (
@@ -308,7 +314,7 @@ new_artists AS (
   WHERE NOT EXISTS (SELECT 1 FROM known_keys k WHERE k.match_key = c.match_key))"""
 
 BUILD_ARTIST_DIMENSION_SQL = f"""
-WITH {_NEW_ARTISTS_SQL}
+WITH {NEW_ARTISTS_SQL}
 SELECT id, name_en, match_key FROM new_artists
 """
 
@@ -324,7 +330,7 @@ WITH {_AAM_WITH_ARTIST_SQL}
 SELECT id, accession_number, artist FROM aam_with_artist
 """
 
-BRIDGE_SQL = f"""{_NEW_ARTISTS_SQL},
+BRIDGE_SQL = f"""{NEW_ARTISTS_SQL},
 {_AAM_WITH_ARTIST_SQL},
 dimension AS (SELECT id, match_key FROM known_keys UNION ALL SELECT id, match_key FROM new_artists),
 aam_links AS (
