@@ -59,3 +59,12 @@ def test_translate_met_in_place(spark, data_root, dirname):
     got = {r["_seq"]: (r["title"], r["medium"], r["artist"])
            for r in translation.translate_met_in_place(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_a_second_run_sends_no_known_text(spark, data_root, tmp_path):
+    tables_dir, memory = os.path.join(data_root, "sf0.001"), str(tmp_path / "memory")
+    first = translation.translate_catalogue(spark, tables_dir, memory)
+    again = translation.translate_catalogue(spark, tables_dir, memory)
+    assert first.where("status = 'ok'").count() == again.where("status = 'memory'").count() > 0
+    assert again.where("status = 'ok'").count() == 0
+    assert first.drop("status").exceptAll(again.drop("status")).isEmpty()

@@ -158,7 +158,8 @@ def translate_pending(cells: DataFrame, backend, key_cols: list[str], memory: Da
                       progress: DataFrame | None = None) -> DataFrame:
     """Translate pending cells ``(*key_cols, text)``.
 
-    ``memory`` is a table ``(text, target_text)`` of earlier ok results;
+    ``memory`` is a table ``(text, target_text)`` of earlier ok results, whose
+    texts are not sent again and get the status ``memory``;
     ``progress`` holds saved results ``(*key_cols, target_text, status)``
     of an interrupted run, matched by key: cells with an ok or fallback
     result keep it and are not sent again.  Returns ``(*key_cols,
@@ -181,7 +182,7 @@ def translate_pending(cells: DataFrame, backend, key_cols: list[str], memory: Da
     results = materialize(backend.translate(texts))
     if memory is not None:
         results = results.unionByName(mem.select("text", F.col("_m_target").alias("target_text"),
-                                                 F.lit("ok").alias("status")))
+                                                 F.lit("memory").alias("status")))
     j = prepared.join(results.withColumnRenamed("text", "source_text"), "source_text", "left")
     if done is not None:
         j = j.withColumn("target_text", F.coalesce(F.col("_p_target"), F.col("target_text"))) \

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.dedup import drop_dominated
 from vitrine.operators.merge import evolve, insert_missing
+from vitrine.functions.sql_text import artist_name_sql, name_key_sql, sql_strip
+from vitrine.functions.text import artist_name, name_key, strip
+from vitrine.plans.warehouse import load_artifacts, loaded_sql
+from vitrine.session import materialize
+from vitrine.sources.warehouse import new_folder, read_snapshot, write_table
 from vitrine.sources.tables import read_table
 
 
@@ -70,3 +75,81 @@ SELECT id, name_zh, name_en, NULL::VARCHAR AS nationality, birth_year, death_yea
   false AS is_verified
 FROM artists
 """
+
+
+# ------------------------------------------------- artists and references
+
+def merge_duplicate_artists(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per artist, with those entered under several ids merged.
+
+    Artists with the same match key are one; the smallest id stays and takes
+    missing values from the others in id order.  The merged artists and their
+    links, pointed to the ids that stay, are written under ``out_dir`` (a new
+    folder in the checkpoint folder by default) as ``artists`` and
+    ``artist_links``.
+    """
+    out_dir = out_dir or new_folder(spark, "merged-artists")
+    artists = read_table(spark, tables_dir, "artists").withColumn("_key", name_key(artist_name(F.col("name_en"))))
+    group = ["_key", F.when(F.col("_key").isNull(), F.col("id")).alias("_alone")]
+    kept = ["name_zh", "birth_year", "death_year", "dynasty_id"]
+    merged = artists.groupBy(*group).agg(
+        F.min("id").alias("_id"), F.min_by("name_en", "id").alias("name_en"),
+        *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col("id"))).alias(c) for c in kept],
+        F.sort_array(F.collect_set("id")).alias("_ids"))
+    merged = materialize(merged.select(F.col("_id").alias("id"), "name_en", *kept, "_ids"))
+    stays = merged.select(F.col("id").alias("_stays"), F.explode("_ids").alias("artist_id"))
+    links = read_table(spark, tables_dir, "artist_links").distinct().join(stays, "artist_id")
+    write_table(links.select("object_id", F.col("_stays").alias("artist_id"), "relationship_type").distinct(),
+                f"{out_dir}/artist_links", "truncate")
+    linked = read_snapshot(spark, f"{out_dir}/artist_links", "object_id string, artist_id bigint, relationship_type string")
+    counts = linked.groupBy(F.col("artist_id").alias("id")).agg(F.count_distinct("object_id").alias("_n"))
+    result = merged.join(counts, "id", "left").select(
+        "id", "name_en", *kept, F.array_remove("_ids", F.col("id")).alias("merged_ids"),
+        F.coalesce("_n", F.lit(0)).cast("bigint").alias("artifacts"))
+    write_table(result, f"{out_dir}/artists", "truncate")
+    return read_snapshot(spark, f"{out_dir}/artists", result.schema)
+
+
+def dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """References between the warehouse tables that find nothing, with the
+    number of rows that carry each.  Rows are counted per value before they
+    meet the other table, so a frequent value is one row there."""
+    artifacts, _ = load_artifacts(spark, tables_dir)
+    ids = lambda table: read_table(spark, tables_dir, table, ["id"]).select(F.col("id").cast("string"))
+    artists, links = read_table(spark, tables_dir, "artists"), read_table(spark, tables_dir, "artist_links")
+    checks = [("artifacts", artifacts, "museum_id", ids("museums")), ("artifacts", artifacts, "dynasty_id", ids("dynasties")),
+              ("artists", artists, "dynasty_id", ids("dynasties")), ("artist_links", links, "artist_id", ids("artists")),
+              ("artist_links", links, "object_id", artifacts.select(F.col("_raw_id").alias("id")))]
+    out = None
+    for table, rows, column, known in checks:
+        values = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("string").alias("value")).count()
+        missing = values.join(known, strip("value") == known["id"], "left_anti").select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value",
+            F.col("count").alias("affected"))
+        out = missing if out is None else out.unionByName(missing)
+    return out
+
+
+MERGE_DUPLICATE_ARTISTS_SQL = f"""
+WITH keyed AS (SELECT *, {name_key_sql(artist_name_sql('name_en'))} AS match_key FROM artists),
+grouped AS (
+  SELECT *, min(id) OVER (PARTITION BY match_key, CASE WHEN match_key IS NULL THEN id END) AS stays FROM keyed),
+linked AS (
+  SELECT g.stays, count(DISTINCT l.object_id) AS n
+  FROM artist_links l JOIN (SELECT DISTINCT id, stays FROM grouped) g ON g.id = l.artist_id GROUP BY g.stays)
+SELECT g.stays AS id, arg_min_null(name_en, id) AS name_en, arg_min(name_zh, id) AS name_zh,
+  arg_min(birth_year, id) AS birth_year, arg_min(death_year, id) AS death_year, arg_min(dynasty_id, id) AS dynasty_id,
+  coalesce(list_sort(list(DISTINCT id) FILTER (WHERE id <> g.stays)), []) AS merged_ids,
+  coalesce(any_value(k.n), 0) AS artifacts
+FROM grouped g LEFT JOIN linked k ON k.stays = g.stays GROUP BY g.stays
+"""
+
+_REFERENCES = (("artifacts", "loaded", "museum_id", "museums", "id"), ("artifacts", "loaded", "dynasty_id", "dynasties", "id"),
+               ("artists", "artists", "dynasty_id", "dynasties", "id"),
+               ("artist_links", "artist_links", "artist_id", "artists", "id"),
+               ("artist_links", "artist_links", "object_id", "loaded", "_raw_id"))
+DANGLING_REFERENCES_SQL = loaded_sql() + "\nUNION ALL\n".join(f"""
+SELECT '{name}' AS table_name, '{column}' AS column_name, {column}::VARCHAR AS value, count(*) AS affected
+FROM {rows} WHERE {column} IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM {target} t WHERE t.{key}::VARCHAR = {sql_strip(f"{rows}.{column}::VARCHAR")})
+GROUP BY {column}""" for name, rows, column, target, key in _REFERENCES)

@@ -9,10 +9,12 @@ from vitrine.functions.sql_text import sql_blank as _sql_blank
 from vitrine.functions.sql_text import sql_strip as _sql_strip
 from vitrine.functions.text import is_blank, prepare_text, text_cost
 from vitrine.operators import packing
-from vitrine.operators.translate import PAIRS, GlossaryBackend, pending, translate_pending
+from vitrine.operators.translate import PAIRS, GlossaryBackend, memory_rows, pending, translate_pending
 from vitrine.plans.catalogue import CLEAN_AAM_CATALOGUE_SQL, CLEAN_MET_CATALOGUE_SQL, CLEAN_PMA_CATALOGUE_SQL
 from vitrine.plans.warehouse import clean_sources
+from vitrine.session import materialize
 from vitrine.sources.tables import read_table
+from vitrine.sources.warehouse import new_folder, read_snapshot, write_table
 
 RAW = {"met": "met_raw", "pma": "pma_raw", "aam": "aam_raw"}
 
@@ -36,10 +38,30 @@ def pending_translations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return all_pending(spark, tables_dir)
 
 
-def translate_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chinese twins of the pending PMA cells through the glossary backend."""
-    cells = pending(read_table(spark, tables_dir, "pma_raw"), PAIRS["pma"])
-    return translate_pending(cells, glossary_backend(spark, tables_dir), ["_seq", "column_name"])
+def translate_source(spark: SparkSession, tables_dir: str, source: str, memory_path: str) -> DataFrame:
+    """Translate one export's pending cells; texts that the memory table at
+    ``memory_path`` lacks are sent once, and those found are appended to it."""
+    cells = pending(read_table(spark, tables_dir, RAW[source]), PAIRS[source])
+    memory = read_snapshot(spark, memory_path, "text string, target_text string")
+    results = materialize(translate_pending(cells, glossary_backend(spark, tables_dir), ["_seq", "column_name"], memory))
+    write_table(memory_rows(results), memory_path)
+    return results
+
+
+def translate_catalogue(spark: SparkSession, tables_dir: str, memory_path: str | None = None) -> DataFrame:
+    """Chinese twins of the pending PMA cells through the glossary backend.
+    Without a ``memory_path`` the translation memory starts empty."""
+    return translate_source(spark, tables_dir, "pma", memory_path or new_folder(spark, "translation-memory"))
+
+
+def translate_all_museums(spark: SparkSession, tables_dir: str, memory_path: str | None = None) -> DataFrame:
+    """Pending cells of the three exports, translated in turn with one growing
+    memory, so that no text known from an earlier museum or run is sent."""
+    path, out = memory_path or new_folder(spark, "translation-memory"), None
+    for source in ("pma", "met", "aam"):
+        part = translate_source(spark, tables_dir, source, path).select(F.lit(source).alias("source"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def translate_met_in_place(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,6 +144,21 @@ FROM prepared GROUP BY source, column_name
 """
 
 
+TRANSLATE_ALL_MUSEUMS_SQL = f"""
+WITH pending AS (
+{PENDING_TRANSLATIONS_SQL}),
+prepared AS (
+  SELECT source, _seq, column_name, CASE source WHEN 'pma' THEN 1 WHEN 'met' THEN 2 ELSE 3 END AS turn,
+    substring({_sql_strip("regexp_replace(text, '\\r\\n|\\n|\\r', ' ', 'g')")}, 1, 1800) AS text
+  FROM pending),
+known AS (
+  SELECT src, arg_min_null(dst, n) AS dst FROM (SELECT *, row_number() OVER () AS n FROM glossary) GROUP BY src),
+turns AS (SELECT *, min(turn) OVER (PARTITION BY text) AS first_turn FROM prepared)
+SELECT source, _seq, column_name, text AS source_text, coalesce(dst, text) AS target_text,
+  CASE WHEN dst IS NULL THEN 'fallback' WHEN first_turn < turn THEN 'memory' ELSE 'ok' END AS status
+FROM turns LEFT JOIN known ON src = text
+"""
+
 USABLE_IMAGE_URL = "^https?://"
 
 

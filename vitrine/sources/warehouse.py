@@ -11,9 +11,12 @@ of an empty input writes nothing, leaving the target untouched.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.session import checkpoint_dir
+
 _VERSION = re.compile(r"^v=(\d+)-(full|delta)$")
 
 
@@ -23,6 +26,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p, jvm
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path not used before, in the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4()}"
+
+
 def list_versions(spark: SparkSession, path: str, committed: bool = True) -> list[tuple[int, str, str]]:
     """Versions ``(number, kind, folder)`` in ascending order; those of failed
     writes only if ``committed`` is false."""
