@@ -1,3 +1,6 @@
+import math
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from vitrine.llm import licences, lm_score, toxicity
@@ -14,12 +17,26 @@ def test_licences_in_other_dress(spark):
 
 
 def test_target_like_texts_score_lower(spark):
-    rows = [(i, "the cat sat on the mat " * 4 if i % 2 else "stocks fell as rates rose again " * 4, i % 2 == 1)
-            for i in range(40)]
-    model = lm_score.fit(spark.createDataFrame(rows, "doc_id long, text string, target boolean"), vocabulary=8)
-    docs = spark.createDataFrame([*ODD, (4, "the cat sat"), (5, "rates rose again")], "doc_id long, text string")
-    found = {r.doc_id: (r.n_tokens, r.score) for r in lm_score.score(docs, model).collect()}
-    assert found[1] == found[2] == found[3] == (0, 0.0) and found[4][1] < 0 < found[5][1]
+    rows = [(i, "the cat sat on the mat " * 4 if i % 2 else "stocks fell as rates rose again " * 4) for i in range(10, 50)]
+    docs = spark.createDataFrame([*ODD, (4, "the cat sat"), (5, "rates rose again"), *rows], "doc_id long, text string")
+    found = {r.doc_id: (r.n_tokens, r.score) for r in lm_score.score(docs, docs.where("doc_id > 9 and doc_id % 2 = 1")).collect()}
+    assert len(found) == 45 and found[1] == found[2] == found[3] == (0, 0.0) and found[4][1] < 0 < found[5][1]
+
+
+def test_rare_words_count_in_scores(spark):
+    common = " ".join(f"common{i}" for i in range(1200))
+    rows = [(i, common + (" heron" if i % 2 else " stapler")) for i in range(10, 30)]
+    docs = spark.createDataFrame([(1, "a heron"), (2, "a stapler"), *rows], "doc_id long, text string")
+    target = docs.where("doc_id > 9 and doc_id % 2 = 1")
+    found = {r.doc_id: r.score for r in lm_score.score(docs, target).collect()}
+    assert found[1] < found[2]
+    words = {r.doc_id: r.text.split() for r in docs.collect()}
+    grams = {d: Counter([*w, *zip([None, *w], w)]) for d, w in words.items()}
+    n, m = sum(grams.values(), Counter()), sum((grams[d] for d in words if d > 9 and d % 2), Counter())
+    share = (sum(m.values()) / 2 + 1) / (sum(n.values()) / 2 + 1)
+    for d, own in grams.items():
+        loss = sum(k * math.log((n[g] + 20) * share / (m[g] + 20 * share)) for g, k in own.items())
+        assert math.isclose(found[d], loss / sum(own.values()), abs_tol=1e-9)
 
 
 def test_toxicity_on_held_out_rows(spark, data_root):
