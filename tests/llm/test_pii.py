@@ -1,5 +1,7 @@
 import re
 
+from pyspark.sql import functions as F
+
 from vitrine.llm import pii
 
 KINDS = {
@@ -39,3 +41,12 @@ def test_redaction(spark):
     out = {r.doc_id: r.text for r in pii.redact(docs).collect()}
     assert out[0] is None and out[1] == "" and out[2] == TEXTS[2] and out[12] == "<email> <card>."
     assert pii.redact(docs.limit(0)).count() == 0
+
+
+def test_all_candidates_count_in_training(spark):
+    # Made-up numbers: checked ones in the first rows, rejected ones in the last.
+    rows = [f"call +1 555 010 {i:04d}" for i in range(600)] + [f"item {i:04d}" for i in range(600)]
+    docs = spark.createDataFrame([(t,) for t in rows], "text string").coalesce(1)
+    chosen = pii.train(docs, max_candidates=200)
+    span = F.filter(pii.candidates(F.lit("call +1 555 010 9999")), lambda x: x["ok"])[0]
+    assert spark.range(1).select(chosen(span)).first()[0]

@@ -100,23 +100,28 @@ def _tree(lines: list[str], feature) -> Column:
 
 
 def train(docs: DataFrame, max_candidates: int = 15_000, precision: float = 0.98, text: str = "text"):
-    """A function from a candidate to whether to add it, fitted on at most ``max_candidates``.
+    """A function from a candidate to whether to add it.
 
     Checked spans are the positive examples, rejected proposals the negative
-    ones; a third of them only calibrates the threshold.  If no threshold
-    reaches ``precision``, or one class is missing, nothing is added.
+    ones.  A third of all, chosen by value, only calibrates the threshold; the
+    trees are fitted on about ``max_candidates`` of the others, drawn by hash.
+    If no threshold reaches ``precision``, or one class is missing, nothing is
+    added.
     """
-    found = docs.select(F.explode(pinned(candidates(F.col(text)))).alias("x")).limit(max_candidates)
+    found = docs.select(F.explode(pinned(candidates(F.col(text)))).alias("x"))
     rows = materialize(found.select(*[v.alias(k) for k, v in _features(F.col("x")).items()],
                                     F.col("x.ok").cast("double").alias("label"),
-                                    (F.pmod(F.xxhash64("x.value"), F.lit(3)) == 0).alias("held")))
-    if {r[0] for r in rows.where("not held").select("label").distinct().collect()} != {0.0, 1.0}:
+                                    (F.pmod(F.xxhash64("x.value"), F.lit(3)) == 0).alias("held"),
+                                    F.pmod(F.xxhash64("x", F.lit(1)), F.lit(1_000_000)).alias("draw")))
+    share = 1_000_000 * max_candidates / max(rows.where("not held").count(), 1)
+    drawn = (~F.col("held")) & (F.col("draw") < share)
+    if {r[0] for r in rows.where(drawn).select("label").distinct().collect()} != {0.0, 1.0}:
         return lambda x: F.lit(False)
     packed = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(packed.where("not held"))
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(packed.where(drawn))
     scored = model.transform(packed.where("held")).select(vector_to_array("probability")[1].alias("p"), "label")
     threshold, kept, right = None, 0, 0
-    for r in scored.groupBy(F.round("p", 3).alias("p")).agg(F.count("*").alias("n"), F.sum("label").alias("k")).orderBy(
+    for r in scored.groupBy((F.floor(F.col("p") * 1000) / 1000).alias("p")).agg(F.count("*").alias("n"), F.sum("label").alias("k")).orderBy(
             F.desc("p")).collect():
         kept, right = kept + r.n, right + r.k
         threshold = r.p if right >= precision * kept else threshold
