@@ -50,3 +50,12 @@ def test_all_candidates_count_in_training(spark):
     chosen = pii.train(docs, max_candidates=200)
     span = F.filter(pii.candidates(F.lit("call +1 555 010 9999")), lambda x: x["ok"])[0]
     assert spark.range(1).select(chosen(span)).first()[0]
+
+
+def test_loose_forms_are_redacted(spark):
+    # Made-up addresses and numbers for the test.
+    rows = [f"call +1 555 010 {i:04d} or mail a{i}@b.example from 10.0.{i % 250}.7, not +12 {i % 90} or 10.0.{i}.999" for i in range(300)]
+    loose = ["call 1 555 010 7713 now", "from 2001:db8:0:0:1:2:3:4 today", "mail jo at host dot org please", "at 12:30:45 or 2020-01-15"]
+    docs = spark.createDataFrame(list(enumerate(loose + rows)), "doc_id long, text string")
+    out = {r.doc_id: r.text for r in pii.redact(docs).where("doc_id < 4").collect()}
+    assert out == {0: "call <phone> now", 1: "from <ip> today", 2: "mail <email> please", 3: loose[3]}

@@ -1,9 +1,10 @@
 """Personal data in texts: strict formats first, boosted trees for the rest.
 
-Generators propose spans with loose patterns, overlaps included.  Spans that
-pass their kind's full check always stay.  The others are judged by
-gradient-boosted trees on format and context, trained on checked spans
-against rejected ones, and added above a threshold calibrated for precision.
+Generators propose spans with strict and with loose patterns, overlaps
+included.  Strict ones that pass their kind's full check always stay.  The
+others that pass are judged by gradient-boosted trees on format and context, trained on
+checked spans against rejected ones, both also rewritten in loose form, and
+added above a threshold calibrated for precision.
 The trees are turned into one column expression, so finding and redacting
 are DataFrame functions over single rows.
 """
@@ -31,10 +32,20 @@ PATTERNS = {
     "card": "[0-9](?:[\\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+_AT, _DOT = (rf"\x20?[(\[]{w}[)\]]\x20?" for w in ("at", "dot"))
+#: Addresses spelled out, IPv6, card numbers with other separators, phone numbers without a plus.
+LOOSE = {
+    "email": rf"(?i)(?<!{_LOCAL}){_LOCAL}++(?:(?:\x20at\x20|@)[a-z0-9-]++(?:(?:\x20dot\x20|{_DOT})[a-z0-9-]++)++"
+             rf"|{_AT}[a-z0-9-]++(?:(?:\x20dot\x20|{_DOT}|\.)[a-z0-9-]++)++)",
+    "ip": r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])",
+    "card": r"(?<![0-9])[0-9]{4}([./_]|\x20{2})[0-9]{4,6}\1[0-9]{4,5}(?:\1[0-9]{1,7})?(?![0-9])",
+    "phone": r"\+?+[0-9(][\x20().0-9-]{5,}[0-9]",
+}
 #: What a text must contain for the pattern to be worth a search.
-HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
-FEATURES = ("digits", "letters", "marks", "length", "plus", "quoted", "labelled")
-SPAN = "array<struct<start:int,kind:int,end:int,value:string,before:string,ok:boolean>>"
+HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][\\x20-]?[0-9]", "phone": r"\+[0-9]"}
+LOOSE_HINTS = {"email": r"(?i)[\x20(\[](?:at|dot)[\x20)\]]", "ip": ":[0-9A-Fa-f]{0,4}:", "card": "[0-9]{4}[./_\\x20]", "phone": "[0-9(][\\x20().0-9-]{5}"}
+FEATURES = ("kind", "digits", "letters", "marks", "length", "plus", "quoted", "labelled")
+SPAN = "array<struct<start:int,kind:int,end:int,value:string,before:string,ok:boolean,fits:boolean>>"
 
 
 def _luhn(digits: Column) -> Column:
@@ -49,15 +60,16 @@ def _valid(kind: str, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]+", "")
     if kind == "ip":
         part = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-        return value.rlike(rf"^{part}(?:\.{part}){{3}}$")
+        return value.rlike(rf"^{part}(?:\.{part}){{3}}$|^(?:[0-9A-Fa-f]{{1,4}}:){{7}}[0-9A-Fa-f]{{1,4}}$") | (
+            value.rlike("^[0-9A-Fa-f:]*[0-9A-Fa-f]{2}[0-9A-Fa-f:]*$") & value.rlike("^[^:]*(?::[^:]+)*::(?:[^:]+:)*[^:]*$"))
     if kind == "card":
         return F.when(F.length(digits).between(14, 19), _luhn(digits)).otherwise(False)
     return F.length(digits).between(10, 15) if kind == "phone" else F.lit(True)
 
 
-def _spans(text: Column, kind: str) -> Column:
+def _spans(text: Column, kind: str, loose: bool) -> Column:
     """All matches of one pattern with code-point offsets and the text before each."""
-    pattern, number = PATTERNS[kind], KINDS.index(kind)
+    pattern, number = (LOOSE if loose else PATTERNS)[kind], KINDS.index(kind)
     zipped = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("m"),
                           F.split(text, pattern).alias("gap"))
     zero = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("out"))
@@ -66,23 +78,34 @@ def _spans(text: Column, kind: str) -> Column:
         start = acc["at"] + F.length(x["gap"])
         end = start + F.length(x["m"])
         span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), x["m"].alias("value"),
-                        F.right(x["gap"], F.lit(12)).alias("before"), _valid(kind, x["m"]).alias("ok"))
+                        F.right(x["gap"], F.lit(12)).alias("before"), (F.lit(not loose) & x["fits"]).alias("ok"), x["fits"].alias("fits"))
         return F.struct(end.alias("at"), F.concat(acc["out"], F.array(span)).cast(SPAN).alias("out"))
-    found = F.aggregate(F.filter(zipped, lambda x: x["m"].isNotNull()), zero, step, lambda a: a["out"])
-    worth = text.contains(HINTS[kind]) if HINTS[kind] else text.rlike("[0-9][\\x20-]?[0-9]")
-    return F.when(worth, found).otherwise(F.array().cast(SPAN))
+    checked = F.transform(F.filter(zipped, lambda x: x["m"].isNotNull()), lambda x: x.withField("fits", _valid(kind, x["m"])))
+    found = F.aggregate(checked, zero, step, lambda a: a["out"])
+    if loose and kind == "phone":
+        found = F.filter(found, lambda x: ~x["value"].startswith("+"))
+    return F.when(text.rlike((LOOSE_HINTS if loose else HINTS)[kind]), found).otherwise(F.array().cast(SPAN))
 
 
 def candidates(text: Column) -> Column:
     """The proposals of all generators for a text, ordered by start and kind."""
     text = F.coalesce(text, F.lit(""))
-    return F.sort_array(F.concat(*[_spans(text, k) for k in KINDS]))
+    return F.sort_array(F.concat(*[_spans(text, k, loose) for k in KINDS for loose in (False, True)]))
+
+
+def _loosened(x: Column) -> Column:
+    """A strict span as someone might write it who does not keep to the format."""
+    value = x["value"]
+    forms = [F.replace(F.replace(value, F.lit("@"), F.lit(" at ")), F.lit("."), F.lit(" dot ")),
+             F.concat(F.lit("2001:db8:0:0:"), F.replace(value, F.lit("."), F.lit(":"))),
+             F.regexp_replace(value, "[\\x20-]", "."), F.regexp_replace(value, r"^\+", "")]
+    return x.withField("value", F.get(F.array(*forms), x["kind"]))
 
 
 def _features(x: Column) -> dict[str, Column]:
     count = lambda pattern: F.length(F.regexp_replace(x["value"], pattern, "")).cast("double")
     flag = lambda test: F.when(test, 1.0).otherwise(0.0)
-    return {"digits": count("[^0-9]+"), "letters": count("[^A-Za-z]+"), "marks": count("[A-Za-z0-9]+"),
+    return {"kind": x["kind"].cast("double"), "digits": count("[^0-9]+"), "letters": count("[^A-Za-z]+"), "marks": count("[A-Za-z0-9]+"),
             "length": F.length(x["value"]).cast("double"), "plus": flag(x["value"].startswith("+")),
             "quoted": flag(x["before"].rlike("[\"'=]$")),
             "labelled": flag(F.lower(x["before"]).rlike("(tel|phone|call|fax|card|mail|ip|addr)[^a-z]*$"))}
@@ -103,15 +126,18 @@ def train(docs: DataFrame, max_candidates: int = 15_000, precision: float = 0.98
     """A function from a candidate to whether to add it.
 
     Checked spans are the positive examples, rejected proposals the negative
-    ones.  A third of all, chosen by value, only calibrates the threshold; the
+    ones, each also in loose form.  Loose proposals that pass the check are
+    what the trees are for, so they teach nothing.  A third of all, chosen by value, only calibrates the threshold; the
     trees are fitted on about ``max_candidates`` of the others, drawn by hash.
     If no threshold reaches ``precision``, or one class is missing, nothing is
     added.
     """
-    found = docs.select(F.explode(pinned(candidates(F.col(text)))).alias("x"))
+    known = F.filter(pinned(candidates(F.col(text))), lambda x: x["ok"] | ~x["fits"])
+    found = docs.select(F.explode(known).alias("strict")).select(
+        "strict.value", F.explode(F.array("strict", _loosened(F.col("strict")))).alias("x"))
     rows = materialize(found.select(*[v.alias(k) for k, v in _features(F.col("x")).items()],
                                     F.col("x.ok").cast("double").alias("label"),
-                                    (F.pmod(F.xxhash64("x.value"), F.lit(3)) == 0).alias("held"),
+                                    (F.pmod(F.xxhash64("value"), F.lit(3)) == 0).alias("held"),
                                     F.pmod(F.xxhash64("x", F.lit(1)), F.lit(1_000_000)).alias("draw")))
     share = 1_000_000 * max_candidates / max(rows.where("not held").count(), 1)
     drawn = (~F.col("held")) & (F.col("draw") < share)
@@ -140,12 +166,14 @@ def find_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with the array ``_pii_``: the spans to redact, by start and kind.
 
     Fields are ``start``, ``kind`` (a number into ``KINDS``), ``end``,
-    ``value``, ``before`` and ``ok``, which is false for spans that the trees
-    added.  Null and empty texts have none; repeated rows are searched each.
+    ``value``, ``before``, ``ok``, which is false for spans that the trees
+    added, and ``fits``, whether the kind's check passes.  The trees add
+    only spans that fit and lie in no checked span.  Null and empty texts have none; repeated rows are searched each.
     """
     chosen = train(docs, text=text)
     found = docs.withColumn("_pii_", pinned(candidates(F.col(text))))
-    return found.withColumn("_pii_", pinned(F.filter("_pii_", lambda x: x["ok"] | chosen(x))))
+    return found.withColumn("_pii_", pinned(F.filter("_pii_", lambda x: x["ok"] | (x["fits"] & chosen(x) & ~F.exists("_pii_", lambda y: (
+        y["ok"] & (y["start"] <= x["start"]) & (x["end"] <= y["end"])))))))
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
