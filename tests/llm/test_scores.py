@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -16,6 +17,15 @@ def test_licences_in_other_dress(spark):
     assert {r.doc_id: r.licence for r in rows} == {1: None, 2: None, 3: None, 4: "MIT", 5: None, 6: "MIT notice"}
 
 
+def test_whole_long_licences(spark):
+    texts = {f.stem: f.read_text() for f in (Path(licences.__file__).parent / "licence_texts").glob("*.txt")}
+    texts["MIT"] = "MIT License\n\nCopyright (c) 2020 A. Person\n\n" + licences.KNOWN["MIT"]
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0"} < set(texts)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    rows = licences.find_licences(docs, licences.known_licences(spark)).collect()
+    assert {r.doc_id: r.licence for r in rows} == {name: name for name in texts}
+
+
 def test_target_like_texts_score_lower(spark):
     rows = [(i, "the cat sat on the mat " * 4 if i % 2 else "stocks fell as rates rose again " * 4) for i in range(10, 50)]
     docs = spark.createDataFrame([*ODD, (4, "the cat sat"), (5, "rates rose again"), *rows], "doc_id long, text string")

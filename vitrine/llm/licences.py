@@ -7,6 +7,9 @@ digest.  Only digests meet in the join, never texts.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ EQUIVALENTS = {
     "practise": "practice", "recognise": "recognize", "sublicence": "sublicense", "utilisation": "utilization",
     "whilst": "while", "wilful": "willful",
 }
-#: Short public licences and the one-line notices that stand for long ones.
+#: Short public licences and the one-line notices that stand for long ones; the long texts are in ``licence_texts``.
 KNOWN = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -45,6 +48,29 @@ NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE US
 }
 
 
+#: Titles that stand above texts which do not contain their own.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"), "ISC": ("ISC License", "The ISC License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The 2-Clause BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The 3-Clause BSD License"),
+}
+#: Where the advice on using a licence starts, which copies often leave out.
+ADVICE = r"(?m)^\s*(?:APPENDIX: How to apply|How to Apply These Terms|ADDENDUM: How to use)"
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """``(licence, text)`` of all known licences, in each form in which they are usually copied."""
+    files = sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))
+    found = []
+    for name, text in [*KNOWN.items(), *((f.stem, f.read_text(encoding="utf-8")) for f in files)]:
+        heads = ["", *TITLES.get(name, ())]
+        if name in TITLES:
+            heads += [f"{h}\nAll rights reserved." for h in heads]
+        for body in {text, re.split(ADVICE, text)[0]}:
+            found += [(name, f"{h}\n{b}") for h in heads for b in {body, body.replace("http://", "https://"), body.replace("https://", "http://")}]
+    return found
+
+
 def canonical_digest(text: Column) -> Column:
     """SHA-256 of the canonical form; null for null texts and texts without a word."""
     plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(copyright\b|\(c\)|©)[^\n]*$", " ")
@@ -56,7 +82,7 @@ def canonical_digest(text: Column) -> Column:
 
 def known_licences(spark: SparkSession, texts: dict[str, str] | None = None) -> DataFrame:
     """``(digest, licence)``: one row for each canonical form."""
-    rows = spark.createDataFrame(list((texts or KNOWN).items()), "licence string, text string")
+    rows = spark.createDataFrame(list(texts.items()) if texts else known_texts(), "licence string, text string")
     return rows.groupBy(canonical_digest(F.col("text")).alias("digest")).agg(F.min("licence").alias("licence"))
 
 
