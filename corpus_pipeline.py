@@ -43,8 +43,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each remaining document."""
-    return bpe.encode(docs)
+    """Token ids of each remaining document, and the text decoded from them."""
+    return bpe.encode(docs, decoded=True)
 
 
 STAGES = [

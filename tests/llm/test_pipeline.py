@@ -13,3 +13,4 @@ def test_stages_on_odd_tables(spark, data_root):
         left = docs.count()
     coded = corpus_pipeline.encode_tokens(spark, docs, tables)
     assert coded.count() == left and coded.where("size(ids) = 0").count() == 0
+    assert coded.where("decoded is null or decoded = ''").count() == 0
