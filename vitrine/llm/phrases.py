@@ -37,9 +37,9 @@ _BREAK = b"."
 #: Lower-cases A to Z; a tab becomes a space, and the marks that end a piece become full stops.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz .........")
 _LOW = (1 << 32) - 1
-_RUN = {"lang": pa.string(), "part": pa.int32(), "words": pa.list_(pa.binary()), "first": pa.list_(pa.int32()),
+_RUN = {"lang": pa.string(), "part": pa.int32(), "words": pa.binary(), "first": pa.list_(pa.int32()),
         "second": pa.list_(pa.int32()), "third": pa.list_(pa.int32()), "times": pa.list_(pa.int64())}
-_RUNS = ("lang string, part int, words array<binary>, first array<int>, second array<int>, third array<int>, "
+_RUNS = ("lang string, part int, words binary, first array<int>, second array<int>, third array<int>, "
          "times array<long>")
 _COUNTS = "lang string, size int, phrase binary, times long"
 
@@ -137,7 +137,7 @@ def _sorted_runs(lang: str, trie: PhraseTrie, parts: int):
     cuts = np.append(run_starts(part), len(part))
     for start, end in zip(cuts[:-1], cuts[1:]):
         used, ids = np.unique(np.concatenate([c[start:end] for c in (first, second, third)]), return_inverse=True)
-        row = (lang, part[start], words[used], *ids.reshape(3, -1).astype(np.int32), times[start:end])
+        row = (lang, part[start], b" ".join(words[used]), *ids.reshape(3, -1).astype(np.int32), times[start:end])
         yield pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, _RUN.values())], list(_RUN))
 
 
@@ -165,10 +165,11 @@ def _merge(min_count: int):
     def run(key, table):
         table = table.combine_chunks()
         columns = {name: table[name].chunk(0) for name in list(_RUN)[2:]}
-        coded = columns["words"].flatten().dictionary_encode()
+        words = pc.split_pattern(columns["words"], " ")
+        coded = words.flatten().dictionary_encode()
         names, ids = coded.dictionary, coded.indices.to_numpy()
         none = pc.index(names, pa.scalar(b"", pa.binary())).as_py()
-        sizes = pc.list_value_length(columns["words"]).to_numpy()
+        sizes = pc.list_value_length(words).to_numpy()
         begin = np.repeat(np.cumsum(sizes) - sizes, pc.list_value_length(columns["times"]).to_numpy())
         first, second, third = (ids[begin + columns[c].flatten().to_numpy()] for c in ("first", "second", "third"))
         order = np.lexsort((third, second, first))
@@ -196,7 +197,7 @@ def count_phrases(docs: DataFrame, min_count: int = 10, lang: str = "lang", text
     parts to be added up under size 0."""
     source = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
                          F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("text"))
-    runs = source.mapInArrow(_count(4 * shuffle_partitions(docs.sparkSession)), _RUNS)
+    runs = source.mapInArrow(_count(shuffle_partitions(docs.sparkSession)), _RUNS)
     counts = runs.groupBy("lang", "part").applyInArrow(_merge(min_count), _COUNTS)
     return counts.withColumn("phrase", F.col("phrase").cast("string"))
 
