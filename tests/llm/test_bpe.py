@@ -1,4 +1,6 @@
+import gc
 import random
+import weakref
 
 import pytest
 from tokenizers import Tokenizer
@@ -33,6 +35,19 @@ def test_every_character_like_the_library(config):
         assert ours.encode(text) == want.ids
 
 
+def test_one_encoder_and_bounded_memory(config, monkeypatch):
+    first = weakref.ref(bpe._encoder(config, None))
+    assert bpe._encoder(config, None) is first()
+    second = bpe._encoder(config, compile_words({b"word": [1]}))
+    gc.collect()
+    assert first() is None and bpe._encoder(config, compile_words({b"word": [1]})) is second
+    memory = bpe.Memory(10_000)
+    for i in range(1000):
+        assert memory.keep(str(i), (i,)) == (i,) and len(memory) < 80
+    memory.keep("x" * 20_000, (1,))
+    assert list(memory) == ["x" * 20_000]
+
+
 def test_documents_like_the_library(spark, config, tables):
     library = Tokenizer.from_str(config)
     texts = [None, "", "  ", "It's <|endoftext|>x<|startoftext|>", "a" * 3000, "ΑΣ İ é  x", "don't 123 #!?"] + [

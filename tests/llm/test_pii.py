@@ -1,4 +1,5 @@
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -43,6 +44,16 @@ def test_redaction(spark):
     assert pii.redact(docs.limit(0)).count() == 0
 
 
+def test_long_lists_take_linear_time(spark):
+    # Made-up numbers and an address for the test.
+    texts = ["12, " * 250_000, "(" * 1_000_000, "( " * 500_000 + "a@b.example", "1.2.3.4 " * 3000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    began = time.time()
+    spans = docs.select("doc_id", pii.candidates(F.col("text")).alias("spans"))
+    found = {r[0]: r[1:] for r in spans.select("doc_id", F.size("spans"), F.array_max("spans.end")).collect() if r[1]}
+    assert found == {2: (1, 1_000_011), 3: (3000, 23_999)} and time.time() - began < 60
+
+
 def test_all_candidates_count_in_training(spark):
     # Made-up numbers: checked ones in the first rows, rejected ones in the last.
     rows = [f"call +1 555 010 {i:04d}" for i in range(600)] + [f"item {i:04d}" for i in range(600)]

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from functools import lru_cache
+from sys import getsizeof
 
 import pyarrow as pa
 import regex
@@ -24,8 +24,8 @@ from vitrine.llm.text import sha256_text
 from vitrine.llm.transducer import Transducer, compile_words
 from vitrine.sources.tables import read_table
 
-#: Space-separated chunks, and words in them, whose ids a worker remembers.
-CACHED_CHUNKS = 400_000
+#: Bytes a worker may spend on remembering the ids of words, and of chunks between spaces.
+REMEMBERED = 48 << 20
 
 
 def byte_letters() -> list[str]:
@@ -35,6 +35,22 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
+class Memory(dict):
+    """Text to ids, emptied when it has taken about ``limit`` bytes."""
+
+    def __init__(self, limit: int):
+        super().__init__()
+        self._limit, self._taken = limit, 0
+
+    def keep(self, text: str, ids: tuple[int, ...]) -> tuple[int, ...]:
+        self._taken += 100 + getsizeof(text) + getsizeof(ids)  # and the entry itself
+        if self._taken > self._limit:
+            self.clear()
+            self._taken = 0
+        self[text] = ids
+        return ids
+
+
 class WordEncoder:
     """Text to ids and back for one tokenizer file, given as its JSON text."""
 
@@ -49,8 +65,7 @@ class WordEncoder:
         self._bytes = {letter: b for b, letter in enumerate(self._letters)}
         self._tokens = {i: t for t, i in (model["vocab"] | self._special).items()}
         self._lexicon = Transducer(lexicon) if lexicon else None
-        self._seen: dict[str, tuple[int, ...]] = {}
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._seen, self._known = Memory(REMEMBERED), Memory(REMEMBERED)
 
     def _normalize(self, text: str) -> str:
         if "Σ" in text:  # its lower case depends on the neighbours in Python, but not in the library
@@ -77,10 +92,7 @@ class WordEncoder:
 
     def _word_ids(self, word: str) -> tuple[int, ...]:
         found = self._lexicon.get(word.encode()) if self._lexicon else None
-        if len(self._known) >= CACHED_CHUNKS:
-            self._known.clear()
-        self._known[word] = ids = tuple(self.merge(word) if found is None else found)
-        return ids
+        return self._known.keep(word, tuple(self.merge(word) if found is None else found))
 
     def _chunk_ids(self, chunk: str) -> tuple[int, ...]:
         ids: list[int] = []
@@ -97,9 +109,7 @@ class WordEncoder:
             for chunk in part.replace("\n", " ").split(" "):  # no word reaches across a space
                 found = seen.get(chunk)
                 if found is None:
-                    if len(seen) >= CACHED_CHUNKS:
-                        seen.clear()
-                    found = seen[chunk] = self._chunk_ids(chunk)
+                    found = seen.keep(chunk, self._chunk_ids(chunk))
                 ids += found
         return ids
 
@@ -108,9 +118,15 @@ class WordEncoder:
         return " ".join(map(self._tokens.__getitem__, ids))
 
 
-@lru_cache(maxsize=2)
+_latest: dict[tuple[str, bytes | None], WordEncoder] = {}
+
+
 def _encoder(config: str, lexicon: bytes | None) -> WordEncoder:
-    return WordEncoder(config, lexicon)
+    """The process's only encoder; one for other arguments goes before a new one is built."""
+    if (config, lexicon) not in _latest:
+        _latest.clear()
+        _latest[config, lexicon] = WordEncoder(config, lexicon)
+    return _latest[config, lexicon]
 
 
 def default_tokenizer() -> str:

@@ -71,9 +71,15 @@ def known_texts() -> list[tuple[str, str]]:
     return found
 
 
-def canonical_digest(text: Column) -> Column:
-    """SHA-256 of the canonical form; null for null texts and texts without a word."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(copyright\b|\(c\)|©)[^\n]*$", " ")
+#: A line that names who holds the rights, and since when; a sentence about copyright is none.
+NOTICE = (r"(?m)^[^\p{L}\p{N}\n]*(?:copyright[\s:,]*(?:\(c\)|©|[<\[{]?(?:[0-9]{4}|year|yyyy))|(?:\(c\)|©)\s*[0-9]{4})"
+          r"[^\n]*$")
+
+
+def canonical_digest(text: Column, notices: bool = False) -> Column:
+    """SHA-256 of the canonical form, with or without copyright notices; null for
+    null texts and texts without a word."""
+    plain = F.lower(text) if notices else F.regexp_replace(F.lower(text), NOTICE, " ")
     plain = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
     for word, same in EQUIVALENTS.items():
         plain = F.replace(plain, F.lit(f" {word}"), F.lit(f" {same}"))
@@ -81,18 +87,25 @@ def canonical_digest(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession, texts: dict[str, str] | None = None) -> DataFrame:
-    """``(digest, licence)``: one row for each canonical form."""
+    """``(digest, licence)``: one row for each canonical form, with and without notices."""
     rows = spark.createDataFrame(list(texts.items()) if texts else known_texts(), "licence string, text string")
-    return rows.groupBy(canonical_digest(F.col("text")).alias("digest")).agg(F.min("licence").alias("licence"))
+    forms = F.array(*[canonical_digest(F.col("text"), notices) for notices in (False, True)])
+    return rows.select("licence", F.explode(forms).alias("digest")).groupBy("digest").agg(F.min("licence").alias("licence"))
 
 
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """``(doc_id, digest, licence)`` for every row; ``licence`` is null where no known text matches.
 
-    Null and wordless texts have no digest; repeated rows match alike; empty tables are fine.
+    Copies usually name other holders, so notices are left out at first.  Where
+    lines were joined, a notice no longer ends with its line: then the whole text
+    must match, the licence's own notices included.  Null and wordless texts have
+    no digest; repeated rows match alike; empty tables are fine.
     """
-    found = docs.select("doc_id", canonical_digest(F.col("text")).alias("digest"))
-    return found.join(known, "digest", "left").select("doc_id", "digest", "licence")
+    found = docs.select("doc_id", canonical_digest(F.col("text")).alias("digest"),
+                        canonical_digest(F.col("text"), notices=True).alias("whole"))
+    whole = known.select(F.col("digest").alias("whole"), F.col("licence").alias("_whole_"))
+    return (found.join(known, "digest", "left").join(whole, "whole", "left")
+            .select("doc_id", "digest", F.coalesce("licence", "_whole_").alias("licence")))
 
 
 def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,13 +39,13 @@ LOOSE = {
              rf"|{_AT}[a-z0-9-]++(?:(?:\x20dot\x20|{_DOT}|\.)[a-z0-9-]++)++)",
     "ip": r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])",
     "card": r"(?<![0-9])[0-9]{4}([./_]|\x20{2})[0-9]{4,6}\1[0-9]{4,5}(?:\1[0-9]{1,7})?(?![0-9])",
-    "phone": r"\+?+[0-9(][\x20().0-9-]{5,}[0-9]",
+    "phone": r"\+?+[0-9(](?:[\x20().-]{0,4}+[0-9]){6,}+",
 }
 #: What a text must contain for the pattern to be worth a search.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][\\x20-]?[0-9]", "phone": r"\+[0-9]"}
 LOOSE_HINTS = {"email": r"(?i)[\x20(\[](?:at|dot)[\x20)\]]", "ip": ":[0-9A-Fa-f]{0,4}:", "card": "[0-9]{4}[./_\\x20]", "phone": "[0-9(][\\x20().0-9-]{5}"}
 FEATURES = ("kind", "digits", "letters", "marks", "length", "plus", "quoted", "labelled")
-SPAN = "array<struct<start:int,kind:int,end:int,value:string,before:string,ok:boolean,fits:boolean>>"
+SPAN = "struct<start:int,kind:int,end:int,value:string,before:string,ok:boolean,fits:boolean>"
 
 
 def _luhn(digits: Column) -> Column:
@@ -67,30 +67,49 @@ def _valid(kind: str, value: Column) -> Column:
     return F.length(digits).between(10, 15) if kind == "phone" else F.lit(True)
 
 
-def _spans(text: Column, kind: str, loose: bool) -> Column:
+def _running(items: Column, step, kind: str) -> Column:
+    """``at`` and ``out`` after all ``items``: ``step(at, item)`` gives the next
+    position and an array to append, which is null or has one ``kind``.
+
+    Values are gathered in short blocks, so that appending never copies all
+    earlier ones."""
+    none = F.array().cast(f"array<{kind}>")
+    zero = F.struct(F.lit(0).alias("at"), none.alias("block"), F.array().cast(f"array<array<{kind}>>").alias("blocks"))
+
+    def move(acc, item):
+        at, found = step(acc["at"], item)
+        full = F.size(acc["block"]) >= 256
+        block = F.when(found.isNull(), acc["block"]).when(full, found).otherwise(F.concat(acc["block"], found))
+        blocks = F.when(found.isNotNull() & full, F.concat(acc["blocks"], F.array(acc["block"]))).otherwise(acc["blocks"])
+        return F.struct(at.alias("at"), block.cast(f"array<{kind}>").alias("block"), blocks.alias("blocks"))
+    return F.aggregate(items, zero, move, lambda a: F.struct(
+        a["at"].alias("at"), F.concat(F.flatten(a["blocks"]), a["block"]).alias("out")))
+
+
+def _spans(text: Column, kind: str, loose: bool, rejects: bool) -> Column:
     """All matches of one pattern with code-point offsets and the text before each."""
     pattern, number = (LOOSE if loose else PATTERNS)[kind], KINDS.index(kind)
     zipped = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("m"),
                           F.split(text, pattern).alias("gap"))
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("out"))
 
-    def step(acc, x):
-        start = acc["at"] + F.length(x["gap"])
+    def step(at, x):
+        start = at + F.length(x["gap"])
         end = start + F.length(x["m"])
         span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), x["m"].alias("value"),
                         F.right(x["gap"], F.lit(12)).alias("before"), (F.lit(not loose) & x["fits"]).alias("ok"), x["fits"].alias("fits"))
-        return F.struct(end.alias("at"), F.concat(acc["out"], F.array(span)).cast(SPAN).alias("out"))
+        return end, F.when(x["fits"] | rejects, F.array(span))
     checked = F.transform(F.filter(zipped, lambda x: x["m"].isNotNull()), lambda x: x.withField("fits", _valid(kind, x["m"])))
-    found = F.aggregate(checked, zero, step, lambda a: a["out"])
+    found = _running(checked, step, SPAN)["out"]
     if loose and kind == "phone":
         found = F.filter(found, lambda x: ~x["value"].startswith("+"))
-    return F.when(text.rlike((LOOSE_HINTS if loose else HINTS)[kind]), found).otherwise(F.array().cast(SPAN))
+    return F.when(text.rlike((LOOSE_HINTS if loose else HINTS)[kind]), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
-def candidates(text: Column) -> Column:
-    """The proposals of all generators for a text, ordered by start and kind."""
+def candidates(text: Column, rejects: bool = False) -> Column:
+    """The proposals of all generators for a text, ordered by start and kind;
+    those that fail their kind's check only if ``rejects``."""
     text = F.coalesce(text, F.lit(""))
-    return F.sort_array(F.concat(*[_spans(text, k, loose) for k in KINDS for loose in (False, True)]))
+    return F.sort_array(F.concat(*[_spans(text, k, loose, rejects) for k in KINDS for loose in (False, True)]))
 
 
 def _loosened(x: Column) -> Column:
@@ -132,7 +151,7 @@ def train(docs: DataFrame, max_candidates: int = 15_000, precision: float = 0.98
     If no threshold reaches ``precision``, or one class is missing, nothing is
     added.
     """
-    known = F.filter(pinned(candidates(F.col(text))), lambda x: x["ok"] | ~x["fits"])
+    known = F.filter(pinned(candidates(F.col(text), rejects=True)), lambda x: x["ok"] | ~x["fits"])
     found = docs.select(F.explode(known).alias("strict")).select(
         "strict.value", F.explode(F.array("strict", _loosened(F.col("strict")))).alias("x"))
     rows = materialize(found.select(*[v.alias(k) for k, v in _features(F.col("x")).items()],
@@ -178,14 +197,12 @@ def find_spans(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every span replaced by its kind in angle brackets; same columns."""
-    def step(acc, x):
-        gap = F.substring(F.col(text), acc["at"] + 1, F.greatest(x["start"] - acc["at"], F.lit(0)))
-        mark = F.when(x["start"] >= acc["at"], F.concat(F.lit("<"), F.get(F.array(*map(F.lit, KINDS)), x["kind"]), F.lit(">")))
-        return F.struct(F.greatest(acc["at"], x["end"]).alias("at"),
-                        F.concat(acc["out"], F.array(F.concat(gap, F.coalesce(mark, F.lit(""))))).alias("out"))
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    clean = F.aggregate("_pii_", zero, step, lambda a: F.concat(
-        F.array_join(a["out"], ""), F.substring(F.col(text), a["at"] + 1, F.length(F.col(text)))))
+    def step(at, x):
+        gap = F.substring(F.col(text), at + 1, F.greatest(x["start"] - at, F.lit(0)))
+        mark = F.when(x["start"] >= at, F.concat(F.lit("<"), F.get(F.array(*map(F.lit, KINDS)), x["kind"]), F.lit(">")))
+        return F.greatest(at, x["end"]), F.array(F.concat(gap, F.coalesce(mark, F.lit(""))))
+    parts = pinned(_running(F.col("_pii_"), step, "string"))
+    clean = F.concat(F.array_join(parts["out"], ""), F.substring(F.col(text), parts["at"] + 1, F.length(F.col(text))))
     found = find_spans(docs, text)
     return found.withColumn(text, F.when(F.size("_pii_") > 0, clean).otherwise(F.col(text))).drop("_pii_")
 
