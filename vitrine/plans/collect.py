@@ -21,7 +21,8 @@ from vitrine.operators.ids import assign_ids
 from vitrine.operators.scan import with_last_non_null, with_previous
 from vitrine.operators.topk import top_k_per_group
 from vitrine.sources.landed import (JSON_KINDS, MET_OBJECT_FIELDS, ORDER, chinese_scope, flatten_met,
-                                    hit_field, is_ok_json, json_object, read_landed, search_hits, with_json)
+                                    hit_field, is_ok_json, json_object, read_landed, search_hits, select_landed,
+                                    with_json)
 from vitrine.sources.pages import extract_container_links, extract_detail_pages
 from vitrine.sources.tables import read_table
 
@@ -51,7 +52,11 @@ def dead_letters(landed: DataFrame, details: DataFrame | None = None) -> DataFra
 
 
 def aam_detail_pages(spark: SparkSession, tables_dir: str, root=None) -> DataFrame:
-    pages = read_landed(spark, tables_dir, "aam", "detail", ok=True)
+    return detail_pages(read_landed(spark, tables_dir), root)
+
+
+def detail_pages(landed: DataFrame, root=None) -> DataFrame:
+    pages = select_landed(landed, "aam", "detail", ok=True)
     return extract_detail_pages(pages, root).dropDuplicates(["fetch_id"])
 
 
@@ -132,7 +137,11 @@ def change_state_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_hits(spark: SparkSession, tables_dir: str, source: str | None = None) -> DataFrame:
     """Hits of all ok search pages; a redelivered page gives its hits again."""
-    pages = with_json(read_landed(spark, tables_dir, source, "search", ok=True))
+    return landed_hits(read_landed(spark, tables_dir), source)
+
+
+def landed_hits(landed: DataFrame, source: str | None = None) -> DataFrame:
+    pages = with_json(select_landed(landed, source, "search", ok=True))
     return search_hits(pages.where(is_ok_json()))
 
 
@@ -181,9 +190,9 @@ PMA_HIT_FIELDS = ["title", "artist", "date", "category", "summary", "imageUrl"]
 PMA_DETAIL_FIELDS = ["Dimensions", "CreditLine", "Medium", "Dynasty"]
 
 
-def pma_scope_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pma_scope_hits(landed: DataFrame) -> DataFrame:
     """First hit per uuid within a run (page order), then the Chinese scope."""
-    hits = page_hits(spark, tables_dir, "pma").where(F.col("hit_id").isNotNull()).select(
+    hits = landed_hits(landed, "pma").where(F.col("hit_id").isNotNull()).select(
         "run_id", "hit_id", "url", "fetched_at", "fetch_id", "position", chinese_scope().alias("_in_scope"),
         F.struct(*[hit_field(name).alias(name) for name in PMA_HIT_FIELDS]).alias("_hit"))
     o = F.struct("fetched_at", "fetch_id", "position")
@@ -193,20 +202,23 @@ def pma_scope_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first.where("_in_scope").drop("_in_scope")
 
 
-def pma_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pma_details(landed: DataFrame) -> DataFrame:
     """The four detail fields of each response; redelivered copies stay, since
     taking a key's last detail or last status does not mind them."""
-    d = with_json(read_landed(spark, tables_dir, "pma", "detail"))
+    d = with_json(select_landed(landed, "pma", "detail"))
     return d.select("record_key", "run_id", "fetched_at", "fetch_id", "status",
                     (is_ok_json() & (F.size("_obj") > 0)).alias("_usable"),
                     F.struct(*[F.col("_obj")[name].alias(name) for name in PMA_DETAIL_FIELDS]).alias("_det"))
 
 
-def pma_records(spark: SparkSession, tables_dir: str, image_host=None, site=None):
+def pma_records(landed: DataFrame, image_host=None, site=None, details: DataFrame | None = None):
     """(records, outstanding hits): each scoped hit joined to the last usable
-    detail of its uuid fetched in the same or an earlier run."""
-    hits = pma_scope_hits(spark, tables_dir)
-    det = pma_details(spark, tables_dir).where("_usable")
+    detail of its uuid fetched in the same or an earlier run.  ``details`` are
+    usable ones from runs before those of ``landed``."""
+    hits = pma_scope_hits(landed)
+    det = pma_details(landed).where("_usable")
+    if details is not None:
+        det = det.unionByName(details, allowMissingColumns=True)
     h = hits.select(F.col("uuid"), "run_id", F.lit(1).alias("_is_hit"), "fetched_at", "fetch_id",
                     "_hit", "url", "position", F.lit(None).cast(det.schema["_det"].dataType).alias("_det"))
     d = det.select(F.col("record_key").alias("uuid"), "run_id", F.lit(0).alias("_is_hit"), "fetched_at",
@@ -233,7 +245,7 @@ PMA_VALUE_COLS = ["title", "artist", "date", "category", "summary", "image_url",
 
 
 def pma_labelled(spark: SparkSession, tables_dir: str, image_host=None, site=None) -> DataFrame:
-    records, _ = pma_records(spark, tables_dir, image_host, site)
+    records, _ = pma_records(read_landed(spark, tables_dir), image_host, site)
     records = records.withColumn("digest", record_digest(PMA_VALUE_COLS))
     return label_changes(records, "uuid", ORDER)
 
@@ -257,8 +269,9 @@ def complete_image_urls(spark: SparkSession, tables_dir: str, image_host=None, s
 
 def outstanding_pma_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoped PMA hits whose uuid never got a usable detail response."""
-    hits = pma_scope_hits(spark, tables_dir).groupBy("uuid").agg(F.min("run_id").alias("first_run"))
-    det = pma_details(spark, tables_dir)
+    landed = read_landed(spark, tables_dir)
+    hits = pma_scope_hits(landed).groupBy("uuid").agg(F.min("run_id").alias("first_run"))
+    det = pma_details(landed)
     summary = det.groupBy(F.col("record_key").alias("uuid")).agg(
         F.max(F.col("_usable").cast("int")).alias("_any_ok"),
         F.max_by("status", F.struct("fetched_at", "fetch_id")).alias("last_status"))
@@ -282,10 +295,12 @@ def extract_list_links(spark: SparkSession, tables_dir: str, root=None) -> DataF
 
 
 def aam_labelled(spark: SparkSession, tables_dir: str, root=None) -> DataFrame:
-    pages = aam_detail_pages(spark, tables_dir, root).where("has_fields")
-    rec = pages.withColumn("digest", F.md5(F.concat_ws(
+    return label_changes(aam_records(aam_detail_pages(spark, tables_dir, root)), "record_key", ORDER)
+
+
+def aam_records(pages: DataFrame) -> DataFrame:
+    return pages.where("has_fields").withColumn("digest", F.md5(F.concat_ws(
         "|", F.to_json(F.struct("title", "image_url"), {"ignoreNullFields": "false"}), map_digest("fields"))))
-    return label_changes(rec, "record_key", ORDER)
 
 
 def collect_aam_changes(spark: SparkSession, tables_dir: str, root=None) -> DataFrame:

@@ -24,6 +24,10 @@ def read_landed(spark: SparkSession, tables_dir: str, source: str | None = None,
                 kind: str | None = None, ok: bool = False) -> DataFrame:
     """Landed rows, redelivered copies included, optionally of one source and
     kind or with status 200 only (all pushed to the scan)."""
+    return select_landed(read_table(spark, tables_dir, "landed"), source, kind, ok)
+
+
+def select_landed(landed: DataFrame, source: str | None = None, kind: str | None = None, ok: bool = False) -> DataFrame:
     cond = F.lit(True)
     if source:
         cond = cond & (F.col("source") == source)
@@ -31,7 +35,7 @@ def read_landed(spark: SparkSession, tables_dir: str, source: str | None = None,
         cond = cond & (F.col("kind") == kind)
     if ok:
         cond = cond & (F.col("status") == 200)
-    return read_table(spark, tables_dir, "landed", where=cond)
+    return landed.where(cond)
 
 
 def json_object(body) -> Column:

@@ -20,7 +20,7 @@ from vitrine.session import checkpoint_dir
 _VERSION = re.compile(r"^v=(\d+)-(full|delta)$")
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p, jvm
@@ -34,7 +34,7 @@ def new_folder(spark: SparkSession, name: str) -> str:
 def list_versions(spark: SparkSession, path: str, committed: bool = True) -> list[tuple[int, str, str]]:
     """Versions ``(number, kind, folder)`` in ascending order; those of failed
     writes only if ``committed`` is false."""
-    fs, p, jvm = _fs(spark, path)
+    fs, p, jvm = hadoop_fs(spark, path)
     if not fs.exists(p):
         return []
     out = []
@@ -88,7 +88,7 @@ def load_state(spark: SparkSession, path: str, schema: str, before_run: int | No
     Missing state is empty.  State that exists but cannot be read raises,
     because silently starting from nothing would relabel every key as new.
     """
-    fs, p, jvm = _fs(spark, path)
+    fs, p, jvm = hadoop_fs(spark, path)
     runs = []
     if fs.exists(p):
         for st in fs.listStatus(p):
