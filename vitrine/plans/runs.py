@@ -126,3 +126,37 @@ def publish_crawl_runs(spark: SparkSession, tables_dir: str, out_dir: str | None
             for listed in [store.listing(run)] for source in SOURCES for table in TABLES
             for seen in [listed[f"{source}_{table}"]]]
     return spark.createDataFrame(rows, "run_id bigint, source string, table_name string, total_rows bigint, added_rows bigint")
+
+
+def _collect(spark: SparkSession, tables_dir: str, source: str, out_dir: str | None, **hosts) -> DataFrame:
+    landed = select_landed(read_table(spark, tables_dir, "landed"), source)
+    return current_table(publish_runs(landed, out_dir or new_folder(spark, f"{source}-runs"), (source,), **hosts), source)
+
+
+def collect_met(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The Metropolitan current table after the last run.
+
+    The current table, dead letters and change log of every run are written under
+    ``out_dir`` (a new folder by default); runs that it has are not collected again."""
+    return _collect(spark, tables_dir, "met", out_dir)
+
+
+def collect_pma(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **hosts) -> DataFrame:
+    """The Philadelphia current table after the last run; its tables are written
+    like those of ``collect_met``, with the hits that had no detail."""
+    return _collect(spark, tables_dir, "pma", out_dir, **hosts)
+
+
+def collect_aam(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The Asian Art Museum current table after the last run; its tables are
+    written like those of ``collect_met``."""
+    return _collect(spark, tables_dir, "aam", out_dir)
+
+
+def source_change_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The change logs that the Philadelphia and Asian Art Museum collections leave,
+    one row for each run with a record."""
+    landed = read_table(spark, tables_dir, "landed").where(F.col("source").isin("pma", "aam"))
+    store = publish_runs(landed, out_dir or new_folder(spark, "change-logs"), ("pma", "aam"))
+    logs = [store.read(f"{s}_change_log", SCHEMAS[f"{s}_change_log"]).select(F.lit(s).alias("source"), "*") for s in ("pma", "aam")]
+    return logs[0].unionByName(logs[1])
