@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import is_blank, prepare_text, text_cost
+from vitrine.operators.ids import assign_ids
 from vitrine.operators.packing import pack_by_chars
 from vitrine.session import materialize
+from vitrine.sources.warehouse import new_folder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -70,88 +72,120 @@ class GlossaryBackend:
                        F.when(F.col("dst").isNotNull(), "ok").otherwise("fallback").alias("status"))
         if self.quota is None:
             return out
-        from vitrine.operators.ids import assign_ids
         ranked = assign_ids(out, ["text"], 1, "_g_rank")
         stop = F.col("_g_rank") > self.quota
         return ranked.select("text", F.when(stop, F.lit(None)).otherwise(F.col("target_text")).alias("target_text"),
                              F.when(stop, "stopped").otherwise(F.col("status")).alias("status"))
 
 
-class BatchedServiceBackend:
-    """Backend calling a remote service ``fn(list[str]) -> list[str]`` in
-    greedy character batches (see ``pack_by_chars``).
-
-    ``fn`` may raise ``SplitBatch`` (send the texts one at a time),
-    ``RetryLater`` (back off and try again, up to ``attempts``) or
-    ``StopService`` (no more work: the remaining texts are ``stopped``).
-    When attempts run out the prepared text is returned as ``fallback``.
-    Concurrency is bounded by the number of partitions.
-    """
-
-    def __init__(self, fn: Callable[[list[str]], list[str]], budget: int = 5500, attempts: int = 3,
-                 pause: Callable[[int], None] | None = None):
-        self.fn, self.budget, self.attempts, self.pause = fn, budget, attempts, pause
-
-    def translate(self, texts: DataFrame) -> DataFrame:
-        from vitrine.operators.ids import assign_ids
-        numbered = assign_ids(texts, ["text"], 0, "_t_seq").withColumn("_t_cost", text_cost(F.col("text")))
-        packed = pack_by_chars(numbered.select("_t_seq", "_t_cost"), "_t_seq", "_t_cost", self.budget)
-        batches = numbered.join(packed.select("_t_seq", "batch"), "_t_seq").repartition("batch") \
-            .sortWithinPartitions("batch", "_t_seq")
-        fn, attempts, pause = self.fn, self.attempts, self.pause
-
-        def call(batch_iter):
-            import pandas as pd
-            stopped = False
-            for pdf in batch_iter:
-                rows = []
-                for _, grp in pdf.groupby("batch", sort=True):
-                    items = list(grp["text"])
-                    if stopped:
-                        rows += [(t, None, "stopped") for t in items]
-                        continue
-                    result, stopped = _send(fn, items, attempts, pause)
-                    rows += result
-                yield pd.DataFrame(rows, columns=["text", "target_text", "status"])
-        return batches.select("batch", "_t_seq", "text").mapInPandas(call, RESULT_SCHEMA)
-
-
 class SplitBatch(Exception):
-    """The service answered a batch with the wrong number of texts."""
+    """The service wants the texts of a request one at a time."""
 
 
 class RetryLater(Exception):
-    """The service is rate limiting; try again after a pause."""
+    """The service is busy; try again after a pause."""
 
 
 class StopService(Exception):
     """The service refuses further work (for example, no credit left)."""
 
 
-def _send(fn, items, attempts, pause):
+def _is(error: Exception, signal: type) -> bool:
+    """By name: a service from a module of its own raises the class that it has
+    imported, not the copy that travels to the tasks with this code."""
+    return signal.__name__ in [c.__name__ for c in type(error).__mro__]
+
+
+def _ask(service, request: list[str], attempts: int, pause) -> list[str] | None:
+    """The lines of the reply, or None if every attempt failed."""
     for attempt in range(attempts):
         try:
-            out = fn(items)
-            if len(out) != len(items):
-                raise SplitBatch()
-            return [(t, o, "ok") for t, o in zip(items, out)], False
-        except SplitBatch:
-            if len(items) == 1:
-                continue
-            rows, stopped = [], False
-            for t in items:
-                if stopped:
-                    rows.append((t, None, "stopped"))
-                    continue
-                r, stopped = _send(fn, [t], attempts, pause)
-                rows += r
-            return rows, stopped
-        except RetryLater:
-            if pause:
-                pause(attempt)
-        except StopService:
-            return [(t, None, "stopped") for t in items], True
-    return [(t, t, "fallback") for t in items], False
+            return service("\n".join(request)).split("\n")
+        except Exception as error:
+            if _is(error, RetryLater):
+                if pause:
+                    pause(attempt)
+            elif not _is(error, SplitBatch):
+                raise
+            elif len(request) > 1:
+                return []
+    return None
+
+
+def send(service, request: list[str], attempts: int, pause=None) -> list[tuple[str, str | None, str]]:
+    """``(text, target_text, status)`` for each text of one request.
+
+    Texts go alone if the service asks for that or its lines do not match them;
+    several lines for one text are joined with a space.  A text that fails at
+    every attempt stands for itself.  After a stop signal nothing more is sent."""
+    try:
+        lines = _ask(service, request, attempts, pause)
+    except Exception as error:
+        if not _is(error, StopService):
+            raise
+        return [(text, None, "stopped") for text in request]
+    if lines is None:
+        return [(text, text, "fallback") for text in request]
+    if len(request) == 1:
+        return [(request[0], " ".join(lines), "ok")]
+    if len(lines) == len(request):
+        return [(text, line, "ok") for text, line in zip(request, lines)]
+    results = []
+    for text in request:
+        stopped = bool(results) and results[-1][2] == "stopped"
+        results += [(text, None, "stopped")] if stopped else send(service, [text], attempts, pause)
+    return results
+
+
+class BatchedServiceBackend:
+    """Backend calling a remote service, which takes and returns lines of text, in
+    greedy character batches (see ``pack_by_chars``).
+
+    The service may raise ``RetryLater``, up to ``attempts`` times a request,
+    ``SplitBatch`` or ``StopService`` (see ``send``).  Batches go out in waves of
+    ``wave`` batches, spread over the cluster.  The replies of a wave are saved
+    before the next one starts, and a stop signal from any task ends sending:
+    its own task stops at once, the others at the end of the wave.  Texts
+    without a reply are ``stopped``."""
+
+    def __init__(self, service: Callable[[str], str], budget: int = 5500, attempts: int = 3,
+                 pause: Callable[[int], None] | None = None, wave: int = 10_000):
+        self.service, self.budget, self.attempts, self.pause, self.wave = service, budget, attempts, pause, wave
+
+    def translate(self, texts: DataFrame) -> DataFrame:
+        spark = texts.sparkSession
+        numbered = assign_ids(texts, ["text"], 0, "_t_seq").withColumn("_t_cost", text_cost(F.col("text")))
+        packed = pack_by_chars(numbered.select("_t_seq", "_t_cost"), "_t_seq", "_t_cost", self.budget)
+        batches = materialize(numbered.join(packed.select("_t_seq", "batch"), "_t_seq").select("batch", "_t_seq", "text"))
+        last = batches.agg(F.max("batch")).first()[0]
+        service, attempts, pause, folder = self.service, self.attempts, self.pause, new_folder(spark, "service-replies")
+
+        def call(frames):
+            import pandas as pd
+            stopped, number, request = False, None, []
+
+            def answer():
+                nonlocal stopped
+                rows = [] if stopped or not request else send(service, request, attempts, pause)
+                stopped = stopped or any(status == "stopped" for _, _, status in rows)
+                return pd.DataFrame(rows, columns=["text", "target_text", "status"])
+            for frame in frames:  # a batch may go on in the next frame
+                for batch, text in zip(frame["batch"], frame["text"]):
+                    if batch != number:
+                        yield answer()
+                        number, request = batch, []
+                    request.append(text)
+            yield answer()
+        saved = spark.createDataFrame([], RESULT_SCHEMA)
+        for start in range(0, -1 if last is None else last + 1, self.wave):
+            wave = (batches.where(F.col("batch").between(start, start + self.wave - 1)).repartition("batch")
+                    .sortWithinPartitions("batch", "_t_seq"))
+            wave.mapInPandas(call, RESULT_SCHEMA).write.parquet(f"{folder}/wave={start}")
+            saved = spark.read.schema(RESULT_SCHEMA).parquet(f"{folder}/wave=*")
+            if not saved.where("status = 'stopped'").isEmpty():
+                break
+        return batches.select("text").join(saved, "text", "left").select(
+            "text", "target_text", F.coalesce("status", F.lit("stopped")).alias("status"))
 
 
 def translate_pending(cells: DataFrame, backend, key_cols: list[str], memory: DataFrame | None = None,
