@@ -169,10 +169,15 @@ def existing_keys(artists: DataFrame) -> DataFrame:
 def build_artists(aam_raw: DataFrame, artists: DataFrame) -> DataFrame:
     """New artists: one per name key, first spelling kept, existing keys
     skipped, ids after the current maximum in ascending key order."""
+    return new_artists(aam_raw, existing_keys(artists))
+
+
+def new_artists(aam_raw: DataFrame, known_keys: DataFrame) -> DataFrame:
+    """As ``build_artists``, with the existing artists as ``(id, match_key)``."""
     cand = artist_candidates(aam_raw)
-    known = existing_keys(artists).where(F.col("match_key").isNotNull()).select("match_key").distinct()
+    known = known_keys.where(F.col("match_key").isNotNull()).select("match_key").distinct()
     new = cand.join(known, "match_key", "left_anti")
-    start = artists.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
+    start = known_keys.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
     return assign_ids(new, ["match_key"], int(start), "id").select("id", "name_en", "match_key")
 
 
@@ -214,11 +219,11 @@ def ready_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def aam_links(spark: SparkSession, tables_dir: str, dimension: DataFrame | None = None,
-              cleaned_aam: DataFrame | None = None) -> DataFrame:
+              cleaned_aam: DataFrame | None = None, aam_raw: DataFrame | None = None) -> DataFrame:
     """Links of AAM artifacts to the artists that share their artist's name;
     they sort after the ready-made ones."""
     cleaned = cleaned_aam if cleaned_aam is not None else clean_source(spark, tables_dir, "aam")
-    raw = read_table(spark, tables_dir, "aam_raw", ["object_number", "artist", "_seq"])
+    raw = aam_raw if aam_raw is not None else read_table(spark, tables_dir, "aam_raw", ["object_number", "artist", "_seq"])
     with_artist = attach_artist(cleaned, raw).withColumn("match_key", name_key(artist_name(F.col("artist"))))
     dimension = dimension if dimension is not None else artist_dimension(spark, tables_dir)
     dim = dimension.where(F.col("match_key").isNotNull()).select(

@@ -62,6 +62,12 @@ class RunStore:
             return self.spark.createDataFrame([], schema)
         return self._rows(table, self.spark.read.schema(schema).parquet(*parts))
 
+    def changes(self, table: str, schema: str, after: int | None = None) -> DataFrame:
+        """The rows that each run after ``after`` brought, or each run at all."""
+        runs = [r for r in self.runs() if after is None or r > after]
+        parts = [part for r in runs if (part := self.listing(r).get(table, {}).get("new"))]
+        return self.spark.read.schema(schema).parquet(*parts) if parts else self.spark.createDataFrame([], schema)
+
     def _rows(self, table: str, rows: DataFrame) -> DataFrame:
         key = self.keys.get(table)
         if key is None:
@@ -86,9 +92,9 @@ class RunStore:
         for run in sorted(runs):
             for name in tables:
                 before = state.get(name, {"parts": [], "rows": 0})
-                parts = before["parts"] + ([f"{attempt}/{name}/part={run}"] if run in found[name] else [])
-                added = found[name].get(run, 0)
-                state[name] = {"parts": parts, "rows": before["rows"] + added, "added": added}
+                new, added = f"{attempt}/{name}/part={run}" if run in found[name] else None, found[name].get(run, 0)
+                parts = before["parts"] + ([new] if new else [])
+                state[name] = {"parts": parts, "rows": before["rows"] + added, "added": added, "new": new}
                 if name in self.keys and len(parts) > MERGE_AT:
                     merged = f"{attempt}/{name}-merged-{run}"
                     self._rows(name, self.spark.read.schema(tables[name].schema).parquet(*parts)).write.parquet(merged)
