@@ -21,6 +21,7 @@ from vitrine.operators.ids import assign_ids
 from vitrine.plans.steps import Step, exact_duplicates_step, funnel, run_steps
 from vitrine.session import materialize
 from vitrine.sources.tables import read_table
+from vitrine.sources.warehouse import new_folder, reload_table, write_table
 
 CANONICAL = [
     ("id", "bigint"), ("object_id", "string"), ("title_zh", "string"), ("title_en", "string"),
@@ -188,9 +189,18 @@ AAM_COLUMNS = ["id", "object_id", "title_en", "time_period", "dynasty_id", "type
                "detail_url", "image_url", "museum_id"]
 
 
-def clean_met_catalogue(spark: SparkSession, tables_dir: str, run_date=None, start: int = 2501) -> DataFrame:
-    """Cleaned Metropolitan catalogue: canonical artifacts with ids from ``start``."""
-    return clean_source(spark, tables_dir, "met", run_date, start).select(*MET_COLUMNS)
+def clean_met_catalogue(spark: SparkSession, tables_dir: str, run_date=None, start: int = 2501,
+                        out_dir: str | None = None) -> DataFrame:
+    """Cleaned Metropolitan catalogue: canonical artifacts with ids from ``start``.
+
+    Under ``out_dir`` (a new folder by default) it leaves the table ``met`` with all
+    canonical columns, and ``met_funnel`` with the rows that each step removed,
+    those without a dynasty among them."""
+    out_dir = out_dir or new_folder(spark, "met-catalogue")
+    annotated, steps = annotate("met", read_table(spark, tables_dir, "met_raw"))
+    cleaned = reload_table(clean_annotated("met", annotated, run_date, start), f"{out_dir}/met")
+    write_table(funnel(annotated, steps, "met", cleaned), f"{out_dir}/met_funnel", "truncate")
+    return cleaned.select(*MET_COLUMNS)
 
 
 def clean_pma_catalogue(spark: SparkSession, tables_dir: str, run_date=None, start: int = 1) -> DataFrame:

@@ -20,6 +20,7 @@ from vitrine.operators.merge import fill_missing, update_from
 from vitrine.plans.catalogue import CANONICAL, CLEAN_AAM_CATALOGUE_SQL, CLEAN_PMA_CATALOGUE_SQL, canonical_sql, clean_source
 from vitrine.session import materialize
 from vitrine.sources.tables import read_table
+from vitrine.sources.warehouse import new_folder, reload_table, write_table
 
 LIMITS = dict(rules.ARTIFACT_LIMITS)
 SOURCE_ORDER = {"pma": 0, "met": 1, "aam": 2}
@@ -99,9 +100,17 @@ ARTIFACT_COLUMNS = ["id", "object_id", "museum_id", "title_en", "dynasty_id", "t
                     "description", "detail_url", "image_url"]
 
 
-def load_catalogue_warehouse(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
-    """The artifacts table loaded from the three cleaned catalogues."""
-    artifacts, _ = load_artifacts(spark, tables_dir, run_date)
+def load_catalogue_warehouse(spark: SparkSession, tables_dir: str, run_date=None, out_dir: str | None = None) -> DataFrame:
+    """The artifacts table loaded from the three cleaned catalogues.
+
+    Under ``out_dir`` (a new folder by default) it leaves ``artifacts``, the refused
+    rows with their reasons in ``quarantine`` and a row per museum in ``audit``.
+    Loading the same input again gives the same tables."""
+    out_dir = out_dir or new_folder(spark, "warehouse")
+    loaded, refused = load_artifacts(spark, tables_dir, run_date)
+    artifacts = reload_table(loaded.drop("_src", "_src_id", "_raw_id"), f"{out_dir}/artifacts")
+    quarantine = reload_table(refused.drop("_src", "_src_id", "_raw_id"), f"{out_dir}/quarantine", keep_if_empty=False)
+    write_table(audit(artifacts, quarantine), f"{out_dir}/audit", "truncate")
     return artifacts.select(*ARTIFACT_COLUMNS)
 
 
@@ -113,8 +122,11 @@ def artifact_contract_rejects(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per museum: total, inserted, failed, with/without description, max id."""
-    artifacts, bad = load_artifacts(spark, tables_dir)
-    museums = spark.createDataFrame([(v,) for v in sorted(rules.MUSEUM_IDS.values())], "museum_id bigint")
+    return audit(*load_artifacts(spark, tables_dir))
+
+
+def audit(artifacts: DataFrame, bad: DataFrame) -> DataFrame:
+    museums = artifacts.sparkSession.createDataFrame([(v,) for v in sorted(rules.MUSEUM_IDS.values())], "museum_id bigint")
     acc = artifacts.groupBy("museum_id").agg(
         F.count(F.lit(1)).alias("inserted"),
         F.count_if(~is_blank("description")).alias("with_description"),

@@ -14,6 +14,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from vitrine.session import checkpoint_dir
 
@@ -46,13 +47,14 @@ def list_versions(spark: SparkSession, path: str, committed: bool = True) -> lis
     return sorted(out)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "append") -> int | None:
+def write_table(df: DataFrame, path: str, mode: str = "append", keep_if_empty: bool = True) -> int | None:
     """Write ``df`` as a new version: ``truncate`` (full reload) or
     ``append`` (delta).  Returns the version number, or None when nothing
-    was written because the input is empty."""
+    was written because the input is empty; reports of a load pass
+    ``keep_if_empty=False``, so that an empty one replaces the last."""
     if mode not in ("append", "truncate"):
         raise ValueError("mode must be 'append' or 'truncate'")
-    if df.isEmpty():
+    if keep_if_empty and df.isEmpty():
         return None
     spark = df.sparkSession
     versions = list_versions(spark, path, committed=False)  # a failed write keeps its number
@@ -62,7 +64,7 @@ def write_table(df: DataFrame, path: str, mode: str = "append") -> int | None:
     return number
 
 
-def read_snapshot(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_snapshot(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
     """Current rows: latest full version plus later deltas.  A table never
     written reads as empty when a schema is given."""
     versions = list_versions(spark, path)
@@ -76,6 +78,12 @@ def read_snapshot(spark: SparkSession, path: str, schema: str | None = None) ->
     return reader.parquet(*folders)
 
 
+def reload_table(df: DataFrame, path: str, keep_if_empty: bool = True) -> DataFrame:
+    """Write ``df`` as the table's full content and return what readers now see."""
+    write_table(df, path, "truncate", keep_if_empty)
+    return read_snapshot(df.sparkSession, path, df.schema)
+
+
 def save_state(df: DataFrame, path: str, run_id: int) -> None:
     """Persist the state after run ``run_id``; a replay of the run rewrites
     the same folder, so saving is idempotent."""
