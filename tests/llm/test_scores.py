@@ -45,10 +45,16 @@ def test_rare_words_count_in_scores(spark):
     n, m = sum(grams.values(), Counter()), sum((grams[d] for d in words if d > 9 and d % 2), Counter())
     share = (sum(m.values()) / 2 + 1) / (sum(n.values()) / 2 + 1)
     for d, own in grams.items():
-        loss = sum(k * math.log((n[g] + 20) * share / (m[g] + 20 * share)) for g, k in own.items())
+        mine = d > 9 and d % 2
+        loss = sum(k * math.log((n[g] - k + 20) * share / (m[g] - k * mine + 20 * share)) for g, k in own.items())
         assert math.isclose(found[d], loss / sum(own.values()), abs_tol=1e-9)
 
 
+def test_own_label_does_not_move_a_score(spark):
+    docs = spark.createDataFrame([(i, f"only{i} mine{i} " * 9) for i in range(40)], "doc_id long, text string")
+    assert {round(r.score, 12) for r in lm_score.score(docs, docs.where("doc_id % 2 = 1")).collect()} == {0.0}
+
+
 def test_toxicity_on_held_out_rows(spark, data_root):
     tables = f"{data_root}/sf0.1"
     scored = toxicity.toxicity_scores(spark, tables).join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id")

@@ -73,7 +73,8 @@ def score(docs: DataFrame, target: DataFrame, smoothing: float = 20.0) -> DataFr
     """``(doc_id, n_tokens, score)`` for every row; texts without words score 0.
 
     All of ``docs`` make the background, those whose ``doc_id`` is in
-    ``target`` the target.  Each word or pair counts as seen ``smoothing`` more
+    ``target`` the target.  A document's own words count in neither model when it
+    is scored, so its own label does not move its score.  Each word or pair counts as seen ``smoothing`` more
     times, in the target as often as its share of the corpus.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
@@ -106,10 +107,12 @@ def score(docs: DataFrame, target: DataFrame, smoothing: float = 20.0) -> DataFr
         _, place = np.unique(grams["key"], return_inverse=True)
         n = np.bincount(place, grams["n"])
         m = np.bincount(place, grams["n"] * (grams["doc"] & 1))
+        # a text is not judged by models that know it: its own counts are left out
+        n, m = n[place] - grams["n"], m[place] - grams["n"] * (grams["doc"] & 1)
         loss = np.log((n + smoothing) * share) - np.log(m + smoothing * share)
         ends, sums = np.cumsum([len(p) for p in packs]), []
         for end, pack in zip(ends, packs):
-            sums.append(np.bincount(pack["doc"] >> 1, pack["n"] * loss[place[end - len(pack):end]]))
+            sums.append(np.bincount(pack["doc"] >> 1, pack["n"] * loss[end - len(pack):end]))
         seen = [np.flatnonzero(np.bincount(p["doc"] >> 1)) for p in packs]
         return pa.table({"part": table["part"], "first": table["first"], "ids": table["ids"], "sizes": table["sizes"],
                          "docs": pa.array([d.astype("<u4").tobytes() for d in seen], pa.binary()),
