@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from vitrine.plans import collect, history
 from vitrine.sources.landed import ORDER, read_landed
@@ -38,3 +39,22 @@ def test_change_and_reversal_give_two_rows(spark):
     table = spark.createDataFrame(rows, "key string, at long, digest string, fields map<string,string>")
     found = sorted(tuple(r) for r in history.changed_fields(table, "key", table["fields"], ["at"]).collect())
     assert found == [("k", 2, "x", "1", "2"), ("k", 2, "y", None, ""), ("k", 3, "x", "2", "1"), ("k", 3, "y", "", None)]
+
+
+@pytest.mark.parametrize("name", ["sf0.1", "odd"])
+def test_withdrawn_records_equal_a_loop(spark, data_root, name):
+    tables = os.path.join(data_root, name)
+    dead = {r.fetch_id for r in collect.fetch_dead_letters(spark, tables).select("fetch_id").collect()}
+    kinds = {("met", "object"), ("pma", "detail"), ("aam", "detail")}
+    body = F.when(F.col("source") == "pma", F.trim("body")).alias("body")
+    fetches = {r.fetch_id: r for r in read_landed(spark, tables).select("source", "kind", "record_key", "status", body, *ORDER).collect()
+               if (r.source, r.kind) in kinds}
+    seen, gone = {}, {}
+    for r in sorted(fetches.values(), key=lambda r: [r[c] for c in ORDER]):
+        key = (r.source, r.record_key)
+        if r.status in (404, 410):
+            gone.setdefault(key, []).append(r.run_id)
+        elif r.fetch_id not in dead and r.body != "{}":
+            seen[key], gone[key] = r.run_id, []
+    want = sorted((*k, seen[k], runs[0], len(runs)) for k, runs in gone.items() if runs and k in seen)
+    assert sorted(tuple(r) for r in history.withdrawn_records(spark, tables).collect()) == want != []

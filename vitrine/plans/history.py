@@ -1,4 +1,5 @@
-"""What changed in the museums' records from crawl to crawl, field by field."""
+"""What became of the museums' records from crawl to crawl: fields that changed,
+and records that went."""
 
 from __future__ import annotations
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.digest import record_digest
 from vitrine.operators.scan import with_previous
 from vitrine.plans.collect import MET_VALUE_COLS, PMA_VALUE_COLS, aam_detail_pages, aam_records, met_objects, pma_records
-from vitrine.sources.landed import ORDER, read_landed
+from vitrine.sources.landed import ORDER, read_landed, select_landed, with_json
 
 
 def changed_fields(records: DataFrame, key: str, fields: Column, order: list[str]) -> DataFrame:
@@ -48,3 +49,20 @@ def field_change_history(spark: SparkSession, tables_dir: str, image_host=None,
             F.lit(source).alias("source"), "record_key", "fetch_id", "field", F.col("run_id").cast("bigint"), "old_value", "new_value")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def withdrawn_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that the museum's site once had and now answers with 404 or 410.
+
+    Only fetches that show a record or show it gone count; other failures and empty
+    Philadelphia details say nothing.  A record that came back is not withdrawn."""
+    landed, key = read_landed(spark, tables_dir), ["source", "record_key"]
+    single = select_landed(landed, "met", "object").unionByName(select_landed(landed, "pma", "detail"))
+    shown = with_json(single.where("status = 200")).where((F.size("_obj") > 0) | ((F.col("source") == "met") & F.col("_obj").isNotNull()))
+    pages = aam_detail_pages(spark, tables_dir).where("has_fields").select(F.lit("aam").alias("source"), "record_key", *ORDER)
+    last = (shown.select(*key, *ORDER).unionByName(pages).groupBy(*key).agg(F.max(F.struct(*ORDER)).alias("_seen")))
+    gone = (single.unionByName(select_landed(landed, "aam", "detail")).where(F.col("status").isin(404, 410))
+            .select(*key, *ORDER).dropDuplicates(["fetch_id"]))
+    after = gone.join(last, key).where(F.struct(*ORDER) > F.col("_seen"))
+    return after.groupBy(*key).agg(F.max("_seen.run_id").cast("bigint").alias("last_seen_run"),
+                                   F.min(F.struct(*ORDER))["run_id"].cast("bigint").alias("gone_run"), F.count("*").alias("misses"))
