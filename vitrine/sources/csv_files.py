@@ -2,19 +2,23 @@
 
 A raw export may be spread over files written in different encodings.  The
 encoding is chosen per file - the first of UTF-8 (with or without a byte
-order mark) and GBK that decodes the whole file - by checks that run on the
-executors over the files' bytes.  Files are then read in one CSV scan per
+order mark) and GBK that decodes the whole file.  No character of either holds
+a line feed, so a file is sound if each of its lines is, and the lines of a
+large file are checked by many tasks.  Files are then read in one CSV scan per
 encoding.  A file that no encoding decodes is reported and not read.
 """
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.session import materialize
 
-REPLACEMENT = "�"
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def enable_gbk(spark: SparkSession) -> None:
@@ -23,18 +27,28 @@ def enable_gbk(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
 
 
-def detect_encodings(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """``(path, encoding)`` per file; encoding null when none decodes it.
+def _is_gbk(line: bytes) -> bool:
+    try:
+        line.decode("gbk")
+    except UnicodeDecodeError:
+        return False
+    return True
 
-    Only a validity flag per file leaves the executors."""
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    enable_gbk(spark)
-    checked = files.select(
-        "path",
-        F.is_valid_utf8(F.col("content").cast("string")).alias("_utf8"),
-        (~F.decode(F.col("content"), "GBK").contains(REPLACEMENT)).alias("_gbk"))
-    out = checked.select("path", F.when(F.col("_utf8"), "UTF-8").when(F.col("_gbk"), "GBK").alias("encoding"))
-    return materialize(out)
+
+def _gbk_lines(frames):
+    for frame in frames:
+        yield frame[["path"]].assign(gbk=frame["line"].map(_is_gbk).astype(bool))
+
+
+def detect_encodings(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """``(path, encoding)`` per file with any content; encoding null when none decodes it."""
+    address = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))  # a plus sign would turn into a space
+    lines = spark.read.option("lineSep", "\n").text(paths).select(F.url_decode(address).alias("path"), "value")
+    files = lines.groupBy("path").agg(F.bool_and(F.is_valid_utf8("value")).alias("utf8"))
+    doubtful = lines.where(~F.is_valid_utf8("value")).select("path", F.col("value").cast("binary").alias("line"))
+    gbk = doubtful.mapInPandas(_gbk_lines, "path string, gbk boolean").groupBy("path").agg(F.bool_and("gbk").alias("gbk"))
+    return materialize(files.join(gbk, "path", "left").select(
+        "path", F.when(F.col("utf8"), "UTF-8").when(F.col("gbk"), "GBK").alias("encoding")))
 
 
 def read_raw_csv(spark: SparkSession, paths: list[str] | str, source: str = "raw"):
@@ -44,6 +58,7 @@ def read_raw_csv(spark: SparkSession, paths: list[str] | str, source: str = "raw
     no encoding decodes."""
     from vitrine.operators.ids import assign_ids
     enc = detect_encodings(spark, paths)
+    enable_gbk(spark)
     groups = enc.where(F.col("encoding").isNotNull()).groupBy("encoding").agg(
         F.collect_list("path").alias("files")).collect()
     unreadable = enc.where(F.col("encoding").isNull()).select("path")
