@@ -9,7 +9,8 @@ from vitrine.functions.digest import record_digest
 from vitrine.operators.changes import apply_changes, label_changes
 from vitrine.operators.dedup import drop_dominated
 from vitrine.operators.graph import edges, merge_artifact_nodes, star
-from vitrine.operators.ids import assign_ids
+from vitrine.operators.hot_keys import frequent_keys, join_spread
+from vitrine.operators.ids import assign_ids, value_buckets
 from vitrine.operators.packing import pack_by_chars
 from vitrine.plans.catalogue import annotate, clean
 from vitrine.plans.warehouse import build_artists
@@ -93,6 +94,26 @@ def test_gap_free_ids_independent_of_partitions(spark):
     assert [r["id"] for r in b] == list(range(10, 510))
 
 
+def test_outlying_keys_leave_buckets_even(spark):
+    keys = [*range(5000, 9000), 10 ** 17]
+    df = spark.createDataFrame([(g, k) for g in (0, 1) for k in keys], "g int, k long")
+    sizes = [r["count"] for r in value_buckets(df, ["g"], "k", 16).groupBy("g", "_ids_a", "_ids_b").count().collect()]
+    assert sum(sizes) == 2 * len(keys) and max(sizes) <= 2 * len(keys) / 16
+    got = [(r.g, r.k) for r in assign_ids(df, ["g", "k"], 1, small_groups=1).orderBy("id").collect()]
+    assert got == [(g, k) for g in (0, 1) for k in keys]
+
+
+def test_frequent_keys_are_spread(spark):
+    rows = [(i, "unknown" if i % 3 else None if i % 2 else f"a{i}") for i in range(3000)]
+    many = spark.createDataFrame(rows, "id long, name string")
+    few = spark.createDataFrame([("unknown", 1), ("unknown", 2), ("a6", 3), (None, 4)], "name string, artist int")
+    assert [(r.name, r["_copies"]) for r in frequent_keys(many, "name", 12).collect()] == [("unknown", 8)]
+    for how in ("inner", "left"):
+        want = many.join(few, "name", how)
+        got = join_spread(many, few, "name", ["id"], how, parts=12)
+        assert got.columns == want.columns and got.count() == want.count() and got.exceptAll(want).isEmpty()
+
+
 def test_artist_dimension(spark):
     raw = spark.createDataFrame([(0, "Zhu"), (1, "an"), (2, "ZHU"), (3, "  ")], "_seq bigint, artist string")
     existing = spark.createDataFrame([(10, "Someone")], "id bigint, name_en string")

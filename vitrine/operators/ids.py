@@ -21,26 +21,39 @@ from vitrine.session import materialize, shuffle_partitions
 INTEGRAL = {"tinyint", "smallint", "int", "bigint"}
 
 
+def _part(key: str, parts) -> Column:
+    """Which of ``parts`` ranges of equal width between ``_ids_lo`` and ``_ids_hi`` holds the key."""
+    width = (F.col("_ids_hi") - F.col("_ids_lo") + 1).cast("double")
+    return F.floor((F.col(key) - F.col("_ids_lo")).cast("double") * parts / width).cast("int")
+
+
+def value_buckets(df: DataFrame, groups: list[str], key: str, n: int) -> DataFrame:
+    """Add ``_ids_a`` and ``_ids_b``, which deal the rows of each group to buckets in key order.
+
+    Each group is first cut into ``n`` ranges of equal width.  A range with more
+    than its share of the rows is cut again between its own least and greatest
+    key, so a key far from all others does not leave them in one bucket.
+    Buckets are a pure function of the data: nothing is sampled, and nothing
+    needs to be materialised.
+    """
+    bounds = [F.min(key).alias("_ids_lo"), F.max(key).alias("_ids_hi")]
+    whole = F.broadcast(df.groupBy(*groups).agg(*bounds, F.count(F.lit(1)).alias("_ids_all")))
+    ranges = df.join(whole, groups) if groups else df.join(whole, how="inner", on=F.lit(True))
+    ranges = ranges.withColumn("_ids_a", _part(key, n)).drop("_ids_lo", "_ids_hi")
+    crowds = ranges.groupBy(*groups, "_ids_a").agg(*bounds, F.count(F.lit(1)).alias("_ids_size"))
+    parts = F.ceil(F.col("_ids_size") * n / F.col("_ids_all"))
+    return (ranges.join(F.broadcast(crowds), [*groups, "_ids_a"]).withColumn("_ids_b", _part(key, parts))
+            .drop("_ids_lo", "_ids_hi", "_ids_all", "_ids_size"))
+
+
 def _value_bucket_ids(df: DataFrame, groups: list[str], key: str, start, id_col: str, n: int) -> DataFrame:
     """Ids for an order of (small group columns..., unique integer key).
 
-    Rows go to buckets by value: ``floor((key - min) * n / (max - min + 1))``
-    within each group, with min and max from one small aggregate.  Buckets
-    are a pure function of the data, so nothing is sampled and nothing needs
-    to be materialised; a window per (group, bucket) numbers the rows and a
-    running sum over the per-bucket counts (one row per bucket) gives the
-    offsets.  Keys spread evenly over their range keep buckets balanced.
+    A window per bucket (see ``value_buckets``) numbers the rows, and a running
+    sum over the per-bucket counts (one row per bucket) gives the offsets.
     """
-    stats = df.groupBy(*groups).agg(F.min(key).alias("_ids_mn"), F.max(key).alias("_ids_mx")) if groups \
-        else df.agg(F.min(key).alias("_ids_mn"), F.max(key).alias("_ids_mx"))
-    span = (F.col("_ids_mx") - F.col("_ids_mn") + 1).cast("double")
-    bucket = F.floor((F.col(key) - F.col("_ids_mn")).cast("double") * n / span).cast("int")
-    if groups:
-        tagged = df.join(F.broadcast(stats), groups)
-    else:
-        tagged = df.join(F.broadcast(stats), how="inner", on=F.lit(True))
-    tagged = tagged.withColumn("_ids_b", bucket).drop("_ids_mn", "_ids_mx")
-    keys = groups + ["_ids_b"]
+    tagged = value_buckets(df, groups, key, n)
+    keys = [*groups, "_ids_a", "_ids_b"]
     counts = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ids_n"))
     w = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, F.coalesce(F.sum("_ids_n").over(w), F.lit(0)).alias("_ids_off"))
@@ -48,7 +61,7 @@ def _value_bucket_ids(df: DataFrame, groups: list[str], key: str, start, id_col:
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (tagged.join(F.broadcast(offsets), keys)
             .withColumn(id_col, (start_col + F.col("_ids_off") + rn - 1).cast("bigint"))
-            .drop("_ids_b", "_ids_off"))
+            .drop("_ids_a", "_ids_b", "_ids_off"))
 
 
 def assign_ids(df: DataFrame, order: list, start=1, id_col: str = "id",
@@ -85,9 +98,3 @@ def assign_ids(df: DataFrame, order: list, start=1, id_col: str = "id",
            .withColumn(id_col, (start_col + F.col("_ids_off") + local).cast("bigint"))
            .drop("_ids_pid", "_ids_mono", "_ids_off"))
     return out
-
-
-def next_id(df: DataFrame, id_col: str = "id") -> int:
-    """Greatest existing id + 1 (1 for an empty table); a single aggregate."""
-    row = df.agg(F.max(id_col).alias("m")).collect()[0]
-    return (int(row["m"]) if row["m"] is not None else 0) + 1

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import is_blank, prepare_text, text_cost
+from vitrine.operators.hot_keys import join_spread
 from vitrine.operators.ids import assign_ids
 from vitrine.operators.packing import pack_by_chars
 from vitrine.session import materialize
@@ -217,7 +218,8 @@ def translate_pending(cells: DataFrame, backend, key_cols: list[str], memory: Da
     if memory is not None:
         results = results.unionByName(mem.select("text", F.col("_m_target").alias("target_text"),
                                                  F.lit("memory").alias("status")))
-    j = prepared.join(results.withColumnRenamed("text", "source_text"), "source_text", "left")
+    # many cells may hold the same text
+    j = join_spread(prepared, results.withColumnRenamed("text", "source_text"), "source_text", key_cols, "left")
     if done is not None:
         j = j.withColumn("target_text", F.coalesce(F.col("_p_target"), F.col("target_text"))) \
              .withColumn("status", F.coalesce(F.col("_p_status"), F.col("status")))

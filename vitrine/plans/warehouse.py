@@ -15,6 +15,7 @@ from vitrine.functions import rules
 from vitrine.functions.sql_text import artist_name_sql, markup_sql, name_key_sql, sql_blank, sql_strip
 from vitrine.functions.text import artist_name, is_blank, name_key, strip, strip_markup
 from vitrine.operators.conform import clip, conform, enforce_contract
+from vitrine.operators.hot_keys import join_spread
 from vitrine.operators.ids import assign_ids
 from vitrine.operators.merge import fill_missing, update_from
 from vitrine.plans.catalogue import CANONICAL, CLEAN_AAM_CATALOGUE_SQL, CLEAN_PMA_CATALOGUE_SQL, canonical_sql, clean_source
@@ -240,7 +241,8 @@ def aam_links(spark: SparkSession, tables_dir: str, dimension: DataFrame | None
     dimension = dimension if dimension is not None else artist_dimension(spark, tables_dir)
     dim = dimension.where(F.col("match_key").isNotNull()).select(
         F.col("id").alias("artist_id"), "match_key")
-    return with_artist.join(dim, "match_key").select(
+    # one name, such as "unknown", may stand for a large share of all artifacts
+    return join_spread(with_artist, dim, "match_key", ["id"]).select(
         "object_id", "artist_id", F.lit("creator").alias("relationship_type"),
         F.struct(F.lit(1).alias("a"), F.lit("").alias("b"), F.col("id").alias("c")).alias("_order"))
 
