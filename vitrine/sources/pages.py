@@ -1,7 +1,8 @@
-"""Extraction from landed HTML pages, distributed with ``mapInPandas``.
+"""Extraction from landed HTML pages, distributed with ``mapInArrow``.
 
 Only the columns the parser needs cross into Python, and pages travel in
-Arrow batches; everything around the parse stays in Spark.
+Arrow batches; everything around the parse stays in Spark.  A worker holds the
+texts and fields of a few hundred pages at a time, however large the batches.
 """
 
 from __future__ import annotations
@@ -26,27 +27,40 @@ DETAIL_SCHEMA = ("fetch_id bigint, record_key string, run_id bigint, fetched_at
 LINKS_SCHEMA = "fetch_id bigint, root string, position int, href string"
 
 
+#: Pages parsed together.
+_AT_ONCE = 500
+
+
+def _slices(batches):
+    for batch in batches:
+        for start in range(0, batch.num_rows, _AT_ONCE):
+            part = batch.slice(start, _AT_ONCE)
+            yield part, [(body or "", root or "") for body, root in zip(part["body"].to_pylist(), part["_root"].to_pylist())]
+
+
 def _detail_batches(batches):
-    import pandas as pd
+    import pyarrow as pa
 
-    for pdf in batches:
-        rows = []
-        for body, root in zip(pdf["body"], pdf["_root"]):
-            title, fields, image, ok = detail_fields(body if isinstance(body, str) else "", root or "")
-            rows.append((title, fields, list(fields.keys()), image, ok))
-        parsed = pd.DataFrame(rows, columns=["title", "fields", "field_order", "image_url", "has_fields"])
-        yield pd.concat([pdf[["fetch_id", "record_key", "run_id", "fetched_at"]].reset_index(drop=True), parsed], axis=1)
+    text = pa.string()
+    for part, pages in _slices(batches):
+        titles, fields, images, usable = zip(*[detail_fields(body, root) for body, root in pages])
+        parsed = {
+            "title": pa.array(titles, text), "fields": pa.array([list(f.items()) for f in fields], pa.map_(text, text)),
+            "field_order": pa.array([list(f) for f in fields], pa.list_(text)), "image_url": pa.array(images, text),
+            "has_fields": pa.array(usable, pa.bool_())}
+        kept = {name: part[name] for name in ("fetch_id", "record_key", "run_id", "fetched_at")}
+        yield pa.RecordBatch.from_pydict(kept | parsed)
 
 
 def _link_batches(batches):
-    import pandas as pd
+    import pyarrow as pa
 
-    for pdf in batches:
-        rows = []
-        for fid, root, body in zip(pdf["fetch_id"], pdf["_root"], pdf["body"]):
-            for pos, href in enumerate(container_links(body if isinstance(body, str) else "")):
-                rows.append((fid, root, pos, href))
-        yield pd.DataFrame(rows, columns=["fetch_id", "root", "position", "href"])
+    for part, pages in _slices(batches):
+        links = [(fetch, root, position, href) for fetch, (body, root) in zip(part["fetch_id"].to_pylist(), pages)
+                 for position, href in enumerate(container_links(body))]
+        columns = list(zip(*links)) or [[]] * 4
+        kinds = {"fetch_id": pa.int64(), "root": pa.string(), "position": pa.int32(), "href": pa.string()}
+        yield pa.RecordBatch.from_pydict({name: pa.array(values, kind) for (name, kind), values in zip(kinds.items(), columns)})
 
 
 def extract_detail_pages(pages: DataFrame, root=None) -> DataFrame:
@@ -58,11 +72,11 @@ def extract_detail_pages(pages: DataFrame, root=None) -> DataFrame:
     """
     r = F.lit(root) if root else site_root(F.col("url"))
     slim = pages.select("fetch_id", "record_key", F.col("run_id").cast("bigint"), "fetched_at", "body", r.alias("_root"))
-    return slim.mapInPandas(_detail_batches, DETAIL_SCHEMA)
+    return slim.mapInArrow(_detail_batches, DETAIL_SCHEMA)
 
 
 def extract_container_links(pages: DataFrame, root=None) -> DataFrame:
     """Links of each page's list in page order, with the root they are relative to."""
     r = F.lit(root) if root else site_root(F.col("url"))
     slim = pages.select("fetch_id", "body", r.alias("_root"))
-    return slim.mapInPandas(_link_batches, LINKS_SCHEMA)
+    return slim.mapInArrow(_link_batches, LINKS_SCHEMA)
