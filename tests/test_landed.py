@@ -4,10 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from vitrine.functions import html
 from vitrine.functions.html import container_links, detail_fields
 import pytest
 
-from vitrine.plans.collect import dead_letters
+from vitrine.plans.collect import dead_letters, met_records, pma_details, pma_scope_hits
 from vitrine.sources.landed import flatten_met, is_ok_json, json_object, with_json
 
 LANDED = ("fetch_id bigint, source string, kind string, record_key string, url string, status int, "
@@ -64,3 +65,25 @@ def test_list_links():
 def test_only_one_whole_json_object_parses(spark, body, parses):
     row = spark.createDataFrame([(body,)], "body string").select(json_object("body").alias("o")).first()
     assert (row.o is not None) == parses
+
+
+@pytest.mark.parametrize("job", [dead_letters, met_records, pma_scope_hits, lambda landed: pma_details(landed).where("_usable")])
+def test_a_body_is_parsed_once(spark, job):
+    landed = spark.range(3).selectExpr("id fetch_id", "'pma' source", "'search' kind", "'k' record_key", "'u' url", "200 status",
+                                       "string(id) body", "id run_id", "timestamp_seconds(id) fetched_at")
+    plan = job(landed)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(ArrayType(MapType") <= 1
+
+
+# made-up pages, most of them deliberately broken
+@pytest.mark.parametrize("page,plain", [
+    (PAGE, True), ("<!DOCTYPE html><!-- a --><p class='a  b' hidden>x &amp; y<br>z<img src=\"a&amp;b\"/></P>", True),
+    ("<script>if (a<b) x('&amp;');</script><style></style><p>x", True), ("</p>text</b>", True), ("no tag &lt", False),
+    ("<a href=/x/>1</a>", False), ("<p>1 < 2</p>", False), ("<a title='a>b'>c</a>", False), ("<!--a>b--><i>c</i>", False),
+    ("<script>a</style>", False), ("<b", False), ("", False)])
+def test_well_formed_pages_give_the_same_elements(page, plain):
+    def tree(el):
+        return el.tag, el.attrs, [tree(c) if isinstance(c, html.Element) else c for c in el.children]
+    found = html._well_formed(page)
+    assert not plain or found
+    assert tree((found or html.parse(page))[0]) == tree(html._any_page(page)[0])

@@ -20,7 +20,8 @@ from vitrine.operators.changes import apply_changes, change_log, current_records
 from vitrine.operators.ids import assign_ids
 from vitrine.operators.scan import with_last_non_null, with_previous
 from vitrine.operators.topk import top_k_per_group
-from vitrine.sources.landed import (JSON_KINDS, MET_OBJECT_FIELDS, ORDER, chinese_scope, flatten_met,
+from vitrine.session import materialize
+from vitrine.sources.landed import (JSON_KINDS, MET_OBJECT_FIELDS, ORDER, chinese_scope, computed_once, flatten_met,
                                     hit_field, is_ok_json, json_object, read_landed, search_hits, select_landed,
                                     with_json)
 from vitrine.sources.pages import extract_container_links, extract_detail_pages
@@ -41,7 +42,7 @@ def dead_letters(landed: DataFrame, details: DataFrame | None = None) -> DataFra
     err = (F.when(F.col("status") != 200, "status")
            .when(is_json & json_object("body").isNull(), "unparsable"))
     columns = ["fetch_id", "source", "kind", "record_key", "status", "run_id", "error"]
-    failed = (landed.withColumn("error", err).select(*columns).where(F.col("error").isNotNull())
+    failed = (computed_once(landed, err, "error").select(*columns).where(F.col("error").isNotNull())
               .dropDuplicates(["fetch_id"]))
     if details is None:
         return failed
@@ -345,24 +346,30 @@ def source_change_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pma.select(F.lit("pma").alias("source"), "*").unionByName(aam.select(F.lit("aam").alias("source"), "*"))
 
 
-def latest_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Last change-log row of each source that has run."""
-    parts = [("met", met_labelled(spark, tables_dir)), ("pma", pma_labelled(spark, tables_dir)),
-             ("aam", aam_labelled(spark, tables_dir))]
+def change_counts(landed: DataFrame, pages: DataFrame) -> DataFrame:
+    """New, updated and unchanged records of each source and run.  ``pages`` are the
+    extracted AAM detail pages."""
+    pma, _ = pma_records(landed)
+    sources = {"met": (met_records(select_landed(landed, "met", "object", ok=True)), "record_key"),
+               "pma": (pma.withColumn("digest", record_digest(PMA_VALUE_COLS)), "uuid"), "aam": (aam_records(pages), "record_key")}
     out = None
-    for source, lab in parts:
-        per_run = lab.groupBy("run_id").agg(
-            F.count_if(F.col("change_type") == "new").alias("new_count"),
-            F.count_if(F.col("change_type") == "updated").alias("updated_count"),
-            F.count_if(F.col("change_type") == "unchanged").alias("unchanged_count"))
-        last = per_run.agg(F.max_by(F.struct("run_id", "new_count", "updated_count", "unchanged_count"),
-                                    "run_id").alias("r")).where(F.col("r").isNotNull()).select("r.*")
-        last = last.select(F.lit(source).alias("source"), *[F.col(c).cast("bigint") for c in
-                                                             ["run_id", "new_count", "updated_count", "unchanged_count"]])
-        out = last if out is None else out.unionByName(last)
+    for source, (records, key) in sources.items():
+        # labels need no values, only their digest
+        labelled = label_changes(records.select(key, *ORDER, "digest"), key, ORDER)
+        counts = labelled.groupBy("run_id").agg(*[
+            F.count_if(F.col("change_type") == kind).cast("bigint").alias(f"{kind}_count") for kind in ("new", "updated", "unchanged")])
+        counts = counts.select(F.lit(source).alias("source"), F.col("run_id").cast("bigint"), "new_count", "updated_count", "unchanged_count")
+        out = counts if out is None else out.unionByName(counts)
     return out
 
 
+def latest_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last change-log row of each source that has run."""
+    counts = change_counts(read_landed(spark, tables_dir), aam_detail_pages(spark, tables_dir))
+    row = F.struct("run_id", "new_count", "updated_count", "unchanged_count")
+    return counts.groupBy("source").agg(F.max_by(row, "run_id").alias("r")).select("source", "r.*")
+
+
 def crawl_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crawler health per source and run: distinct fetches, failures by
     error, the change labels of the run's usable records and the share of
@@ -372,24 +379,16 @@ def crawl_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     map-side combined aggregates - so the joins at the end work on a table
     of a few rows per run however large the landing table grows.
     """
-    keys = ["source", "run_id"]
-    fetched = (read_landed(spark, tables_dir).select("fetch_id", *keys).dropDuplicates(["fetch_id"])
+    keys, landed = ["source", "run_id"], read_landed(spark, tables_dir)
+    pages = materialize(detail_pages(landed).select("fetch_id", "record_key", "run_id", "fetched_at", "title", "fields", "image_url", "has_fields"))
+    fetched = (landed.select("fetch_id", *keys).dropDuplicates(["fetch_id"])
                .groupBy(*keys).agg(F.count(F.lit(1)).alias("fetches")))
-    dead = fetch_dead_letters(spark, tables_dir).groupBy(*keys).agg(
+    dead = dead_letters(landed, pages).groupBy(*keys).agg(
         F.count_if(F.col("error") == "status").alias("status_failures"),
         F.count_if(F.col("error") == "unparsable").alias("unparsable"),
         F.count_if(F.col("error") == "no_fields").alias("no_fields"),
         F.count(F.lit(1)).alias("dead_letters"))
-    labels = None
-    for source, lab in (("met", met_labelled(spark, tables_dir)), ("pma", pma_labelled(spark, tables_dir)),
-                        ("aam", aam_labelled(spark, tables_dir))):
-        counts = lab.groupBy("run_id").agg(
-            F.count_if(F.col("change_type") == "new").alias("new_count"),
-            F.count_if(F.col("change_type") == "updated").alias("updated_count"),
-            F.count_if(F.col("change_type") == "unchanged").alias("unchanged_count"))
-        counts = counts.select(F.lit(source).alias("source"), "*")
-        labels = counts if labels is None else labels.unionByName(counts)
-    report = fetched.join(dead, keys, "left").join(labels, keys, "left")
+    report = fetched.join(dead, keys, "left").join(change_counts(landed, pages), keys, "left")
     zero = F.lit(0).cast("bigint")
     counted = ["status_failures", "unparsable", "no_fields", "dead_letters", "new_count", "updated_count",
                "unchanged_count"]

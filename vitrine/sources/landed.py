@@ -46,11 +46,18 @@ def json_object(body) -> Column:
     body = F.col(body) if isinstance(body, str) else body
     parsed = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), "array<map<string,string>>",
                          {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 2, F.get(parsed, 0))
+    # the lambda names the parsed value, which would else be parsed for each mention
+    return F.get(F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 2, F.get(found, 0))), 0)
+
+
+def computed_once(df: DataFrame, column: Column, name: str) -> DataFrame:
+    """Add a costly column.  Filters and other columns that use it read its value;
+    with ``withColumn`` Spark may copy the expression into each of them."""
+    return df.select("*", F.stack(F.lit(1), column).alias(name))
 
 
 def with_json(df: DataFrame, col: str = "_obj") -> DataFrame:
-    return df.withColumn(col, json_object("body"))
+    return computed_once(df, json_object("body"), col)
 
 
 def is_ok_json(obj: str = "_obj") -> Column:
