@@ -5,13 +5,14 @@ partitioned by the key would put every row of a hot key (say a third of the
 table) into one task.  Here the rows are range-partitioned on
 ``(key, order...)``, so a hot key is cut into several contiguous slices.
 Inside a slice an ordinary window does the work; the first row of each slice
-then takes its predecessor from the last row of the same key in the nearest
-earlier slice, found in a small table with one row per (slice, key).
+then takes its predecessor from the slices before it.  Only a slice's last key can
+go on in the next slice, so one row per slice tells all that is needed, however
+many keys there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.session import materialize, shuffle_partitions
@@ -25,6 +26,18 @@ def _ranged(df: DataFrame, key: str, order: list[str], num_partitions: int | Non
     return materialize(r)
 
 
+def carried_over(ranged: DataFrame, key: str, order: list[str], value: Column, name: str) -> DataFrame:
+    """The last non-null ``value`` that the first key of a slice has in earlier
+    slices, as ``name``; at most one row per slice of ``ranged``."""
+    row = F.struct(F.col(key).alias("_key"), value.alias("_value"))
+    slices = ranged.groupBy("_scan_pid").agg(
+        F.min(key).alias(key), F.max_by(row, F.when(value.isNotNull(), F.struct(key, *order))).alias("_tail"))
+    slices = materialize(slices)
+    tails = slices.select(F.col("_scan_pid").alias("_from"), "_tail.*")
+    found = slices.join(F.broadcast(tails), (F.col(key) == F.col("_key")) & (F.col("_from") < F.col("_scan_pid")))
+    return found.groupBy("_scan_pid", key).agg(F.max_by("_value", "_from").alias(name))
+
+
 def with_previous(df: DataFrame, key: str, order: list[str], value_cols: list[str],
                   prefix: str = "prev_", num_partitions: int | None = None) -> DataFrame:
     """Add ``prev_<c>`` for each value column: the value on the previous row
@@ -35,11 +48,8 @@ def with_previous(df: DataFrame, key: str, order: list[str], value_cols: list[st
     vals = F.struct(*[F.col(c) for c in value_cols])
     inner = r.withColumn("_scan_prev", F.lag(vals).over(w)) \
              .withColumn("_scan_rn", F.row_number().over(w))
-    # last row of each (slice, key), then the nearest earlier slice's last row
-    tails = r.groupBy("_scan_pid", key).agg(F.max_by(vals, F.struct(*[F.col(c) for c in order])).alias("_tail"))
-    wg = Window.partitionBy(key).orderBy("_scan_pid")
-    carry = tails.select("_scan_pid", key, F.lag("_tail").over(wg).alias("_carry"))
-    j = inner.join(carry, ["_scan_pid", key], "left")
+    carry = carried_over(r, key, order, vals, "_carry")
+    j = inner.join(F.broadcast(carry), ["_scan_pid", key], "left")
     prev = F.when(F.col("_scan_rn") == 1, F.col("_carry")).otherwise(F.col("_scan_prev"))
     out = j.withColumn("_scan_p", prev).withColumn("_is_first", F.col("_scan_p").isNull())
     for c in value_cols:
@@ -55,12 +65,7 @@ def with_last_non_null(df: DataFrame, key: str, order: list[str], value_col: str
     w = (Window.partitionBy("_scan_pid", key).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inner = r.withColumn("_scan_in", F.last(F.col(value_col), ignorenulls=True).over(w))
-    tails = (r.where(F.col(value_col).isNotNull()).groupBy("_scan_pid", key)
-             .agg(F.max_by(F.col(value_col), F.struct(*[F.col(c) for c in order])).alias("_tail")))
-    wg = Window.partitionBy(key).orderBy("_scan_pid").rowsBetween(Window.unboundedPreceding, -1)
-    pids = r.select("_scan_pid", key).distinct()
-    carry = (pids.join(tails, ["_scan_pid", key], "left")
-             .select("_scan_pid", key, F.last("_tail", ignorenulls=True).over(wg).alias("_carry")))
-    out = inner.join(carry, ["_scan_pid", key], "left")
+    carry = carried_over(r, key, order, F.col(value_col), "_carry")
+    out = inner.join(F.broadcast(carry), ["_scan_pid", key], "left")
     return (out.withColumn(out_col, F.coalesce(F.col("_scan_in"), F.col("_carry")))
             .drop("_scan_pid", "_scan_in", "_carry"))
