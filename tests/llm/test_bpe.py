@@ -59,3 +59,12 @@ def test_documents_like_the_library(spark, config, tables):
         want = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert r.ids == want and r.decoded == library.decode(want, skip_special_tokens=False)
     assert bpe.encode(docs.limit(0)).count() == 0
+
+
+def test_a_plain_word_is_merged_and_remembered_once(config):
+    encoder = bpe.WordEncoder(config, compile_words({b"word": [1]}))
+    merged, merge = [], encoder.merge
+    encoder.merge = lambda word: merged.append(word) or merge(word)
+    assert encoder.encode("walrus Walrus, walrus") == Tokenizer.from_str(config).encode("walrus Walrus, walrus").ids
+    assert merged == ["walrus", ","]
+    assert set(encoder._seen) == {"walrus", "Walrus,", ","} and not encoder._known

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from sys import getsizeof
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -24,8 +24,9 @@ from vitrine.llm.text import sha256_text
 from vitrine.llm.transducer import Transducer, compile_words
 from vitrine.sources.tables import read_table
 
-#: Bytes a worker may spend on remembering the ids of words, and of chunks between spaces.
-REMEMBERED = 48 << 20
+#: Bytes a worker may spend on remembering the ids of chunks between spaces and of ASCII
+#: words, and those of other words.
+REMEMBERED, REMEMBERED_WORDS = 80 << 20, 16 << 20
 
 
 def byte_letters() -> list[str]:
@@ -43,7 +44,7 @@ class Memory(dict):
         self._limit, self._taken = limit, 0
 
     def keep(self, text: str, ids: tuple[int, ...]) -> tuple[int, ...]:
-        self._taken += 100 + getsizeof(text) + getsizeof(ids)  # and the entry itself
+        self._taken += 190 + 2 * len(text) + 8 * len(ids)  # with the objects and the entry itself
         if self._taken > self._limit:
             self.clear()
             self._taken = 0
@@ -65,7 +66,8 @@ class WordEncoder:
         self._bytes = {letter: b for b, letter in enumerate(self._letters)}
         self._tokens = {i: t for t, i in (model["vocab"] | self._special).items()}
         self._lexicon = Transducer(lexicon) if lexicon else None
-        self._seen, self._known = Memory(REMEMBERED), Memory(REMEMBERED)
+        self._seen, self._known = Memory(REMEMBERED), Memory(REMEMBERED_WORDS)
+        self._assigned: set[str] = set()  # characters met so far that Unicode has assigned
 
     def _normalize(self, text: str) -> str:
         if "Σ" in text:  # its lower case depends on the neighbours in Python, but not in the library
@@ -77,7 +79,9 @@ class WordEncoder:
         if text.isascii():
             text = text.lower()
             return [text] if text.isalpha() else self._words.findall(text)
-        if all(unicodedata.category(c) != "Cn" for c in set(text)):
+        if not self._assigned.issuperset(text):
+            self._assigned.update(c for c in text if unicodedata.category(c) != "Cn")
+        if self._assigned.issuperset(text):
             return self._words.findall(self._normalize(text))
         # Characters newer than some Unicode tables: only the library's own steps agree with it.
         pieces = self._library.pre_tokenizer.pre_tokenize_str(self._library.normalizer.normalize_str(text))
@@ -91,26 +95,30 @@ class WordEncoder:
         return [t.id for t in self._library.model.tokenize(letters)]
 
     def _word_ids(self, word: str) -> tuple[int, ...]:
-        found = self._lexicon.get(word.encode()) if self._lexicon else None
-        return self._known.keep(word, tuple(self.merge(word) if found is None else found))
+        # An ASCII word is the same when it stands alone between spaces.
+        memory = self._seen if word.isascii() else self._known
+        ids = memory.get(word)
+        if ids is None:
+            # the lexicon has words of letters only
+            found = self._lexicon.get(word.encode()) if self._lexicon and word.isalpha() else None
+            ids = memory.keep(word, tuple(self.merge(word) if found is None else found))
+        return ids
 
     def _chunk_ids(self, chunk: str) -> tuple[int, ...]:
-        ids: list[int] = []
-        for word in self.split(chunk):
-            ids += self._known.get(word) or self._word_ids(word)
-        return tuple(ids)
+        words = self.split(chunk)
+        if words == [chunk] and chunk.isascii():
+            return self._word_ids(chunk)
+        return self._seen.keep(chunk, tuple(chain.from_iterable(map(self._word_ids, words))))
 
     def encode(self, text: str) -> list[int]:
-        ids, seen = [], self._seen
+        ids, seen = [], self._seen.get
         for part in self._marks.split(text):
             if part in self._special:
                 ids.append(self._special[part])
                 continue
             for chunk in part.replace("\n", " ").split(" "):  # no word reaches across a space
-                found = seen.get(chunk)
-                if found is None:
-                    found = seen.keep(chunk, self._chunk_ids(chunk))
-                ids += found
+                found = seen(chunk)
+                ids += self._chunk_ids(chunk) if found is None else found
         return ids
 
     def decode(self, ids: list[int]) -> str:

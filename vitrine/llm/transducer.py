@@ -3,15 +3,15 @@
 States that accept the same endings with the same outputs are one state, so
 common suffixes are stored once.  Each transition carries the number of words
 that come before it; the sum along a word's path is its place in the sorted
-word list, which selects its ids.  The whole automaton is six arrays in one
-file image, used in place through a memory map.
+word list, which selects its ids.  The whole automaton is a few arrays in one
+file image, used in place through a memory map; only the labels, a byte each,
+are copied, since bytes are searched fastest.
 """
 
 from __future__ import annotations
 
 import mmap
 import tempfile
-from bisect import bisect_left
 
 import numpy as np
 
@@ -73,15 +73,15 @@ class Transducer:
         for size in numbers[:8]:
             parts.append(numbers[at:at + size])
             at += size
-        (self._root,), self._first, self._accepts, self._labels, self._targets, self._before, self._ends, self._ids = parts
+        (self._root,), self._first, self._accepts, labels, self._targets, self._before, self._ends, self._ids = parts
+        self._labels = bytes(labels.tolist())
 
     def get(self, word: bytes) -> list[int] | None:
         state, rank = self._root, 0
         first, labels = self._first, self._labels
         for byte in word:
-            end = first[state + 1]
-            edge = bisect_left(labels, byte, first[state], end)
-            if edge == end or labels[edge] != byte:
+            edge = labels.find(byte, first[state], first[state + 1])
+            if edge < 0:
                 return None
             rank, state = rank + self._before[edge], self._targets[edge]
         return self._ids[self._ends[rank]:self._ends[rank + 1]].tolist() if self._accepts[state] else None
