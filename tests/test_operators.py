@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.digest import record_digest
 from vitrine.operators.changes import apply_changes, label_changes
+from vitrine.operators.conform import enforce_contract
 from vitrine.operators.dedup import drop_dominated
 from vitrine.operators.graph import edges, merge_artifact_nodes, star
 from vitrine.operators.hot_keys import frequent_keys, join_spread
@@ -185,6 +186,19 @@ def test_digest_order_free_and_null_aware(spark):
     assert d1 == d2 and d1[0] == d1[2] and d1[0] != d1[1] and len(d1[0]) == 32
 
 
+def test_contract_works_out_each_row_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def title(number):
+        seen.add(1)
+        return str(number)
+    rows = spark.range(20).select("id", F.udf(title, "string")("id").alias("title"))
+    accepted, refused = enforce_contract(rows, ["title"], {"title": 1})
+    assert [r.id for r in assign_ids(accepted, ["id"], 1, "n").orderBy("n").collect()] == list(range(10))
+    assert {tuple(r.reasons) for r in refused.collect()} == {("length:title",)} and refused.count() == 10
+    assert seen.value == 20
+
+
 def test_prefer_translated(spark):
     from vitrine.operators.merge import prefer_translated
     df = spark.createDataFrame(
