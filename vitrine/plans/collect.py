@@ -76,8 +76,8 @@ def met_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def met_records(landed: DataFrame) -> DataFrame:
     ok = with_json(landed).where(is_ok_json())
-    flat = flatten_met(ok).withColumn("digest", record_digest(MET_VALUE_COLS)).drop("_obj", "body")
-    return flat.dropDuplicates(["fetch_id"])
+    flat = flatten_met(ok).select("record_key", *ORDER, *MET_VALUE_COLS).dropDuplicates(["fetch_id"])
+    return flat.withColumn("digest", record_digest(MET_VALUE_COLS))
 
 
 def flatten_met_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,18 +227,18 @@ def pma_records(landed: DataFrame, image_host=None, site=None, details: DataFram
                    F.lit(None).cast("string").alias("url"), F.lit(None).cast("int").alias("position"), "_det")
     both = h.unionByName(d)
     asof = with_last_non_null(both, "uuid", ["run_id", "_is_hit", "fetched_at", "fetch_id"], "_det", "_detail")
-    asof = asof.where(F.col("_is_hit") == 1)
     host = F.lit(image_host) if image_host else default_image_host(F.col("url"))
     root = F.lit(site) if site else site_root(F.col("url"))
-    records = asof.where(F.col("_detail").isNotNull()).select(
-        "uuid", "run_id", "fetched_at", "fetch_id", "position",
+    # both results read the scan's outcome, which is written once
+    found = materialize(asof.where(F.col("_is_hit") == 1).select(
+        "uuid", "run_id", "fetched_at", "fetch_id", "position", F.col("_detail").isNotNull().alias("_complete"),
         "_hit.title", "_hit.artist", "_hit.date", "_hit.category", "_hit.summary",
         iiif_image_url(F.col("_hit.imageUrl"), host).alias("image_url"),
         F.concat(root, F.lit("/collection/object/"), F.col("uuid")).alias("detail_url"),
         F.col("_detail")["Dimensions"].alias("dimensions"), F.col("_detail")["CreditLine"].alias("credit"),
         F.col("_detail")["Medium"].alias("medium"), F.col("_detail")["Dynasty"].alias("dynasty"))
-    outstanding = asof.where(F.col("_detail").isNull()).select("uuid", "run_id", "fetch_id")
-    return records, outstanding
+        .withColumn("digest", record_digest(PMA_VALUE_COLS)))
+    return found.where("_complete").drop("_complete"), found.where("not _complete").select("uuid", "run_id", "fetch_id")
 
 
 PMA_VALUE_COLS = ["title", "artist", "date", "category", "summary", "image_url", "detail_url",
@@ -247,7 +247,6 @@ PMA_VALUE_COLS = ["title", "artist", "date", "category", "summary", "image_url",
 
 def pma_labelled(spark: SparkSession, tables_dir: str, image_host=None, site=None) -> DataFrame:
     records, _ = pma_records(read_landed(spark, tables_dir), image_host, site)
-    records = records.withColumn("digest", record_digest(PMA_VALUE_COLS))
     return label_changes(records, "uuid", ORDER)
 
 
@@ -299,11 +298,15 @@ def aam_labelled(spark: SparkSession, tables_dir: str, root=None) -> DataFrame:
     return label_changes(aam_records(aam_detail_pages(spark, tables_dir, root)), "record_key", ORDER)
 
 
-def aam_records(pages: DataFrame) -> DataFrame:
-    return pages.where("has_fields").withColumn("digest", F.md5(F.concat_ws(
+def with_page_digest(pages: DataFrame) -> DataFrame:
+    return pages.withColumn("digest", F.md5(F.concat_ws(
         "|", F.to_json(F.struct("title", "image_url"), {"ignoreNullFields": "false"}), map_digest("fields"))))
 
 
+def aam_records(pages: DataFrame) -> DataFrame:
+    return with_page_digest(pages.where("has_fields"))
+
+
 def collect_aam_changes(spark: SparkSession, tables_dir: str, root=None) -> DataFrame:
     """Current AAM table: last record per detail URL, changed keys moved to
     the end (position ranks keys by their last new or updated fetch)."""
@@ -351,7 +354,7 @@ def change_counts(landed: DataFrame, pages: DataFrame) -> DataFrame:
     extracted AAM detail pages."""
     pma, _ = pma_records(landed)
     sources = {"met": (met_records(select_landed(landed, "met", "object", ok=True)), "record_key"),
-               "pma": (pma.withColumn("digest", record_digest(PMA_VALUE_COLS)), "uuid"), "aam": (aam_records(pages), "record_key")}
+               "pma": (pma, "uuid"), "aam": (aam_records(pages), "record_key")}
     out = None
     for source, (records, key) in sources.items():
         # labels need no values, only their digest

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.digest import record_digest
 from vitrine.operators.scan import with_previous
 from vitrine.plans.collect import MET_VALUE_COLS, PMA_VALUE_COLS, aam_detail_pages, aam_records, met_objects, pma_records
 from vitrine.sources.landed import ORDER, read_landed, select_landed, with_json
@@ -40,7 +39,7 @@ def field_change_history(spark: SparkSession, tables_dir: str, image_host=None,
     labels = F.transform_keys(F.coalesce("fields", F.create_map().cast("map<string,string>")), lambda k, v: F.concat(F.lit("fields."), k))
     sources = {
         "met": (met_objects(spark, tables_dir), "record_key", _as_map(MET_VALUE_COLS)),
-        "pma": (pma.withColumn("digest", record_digest(PMA_VALUE_COLS)), "uuid", _as_map(PMA_VALUE_COLS)),
+        "pma": (pma, "uuid", _as_map(PMA_VALUE_COLS)),
         "aam": (aam_records(aam_detail_pages(spark, tables_dir)), "record_key", F.map_concat(_as_map(["title", "image_url"]), labels)),
     }
     out = None

@@ -14,11 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.digest import record_digest
 from vitrine.operators.changes import change_log, label_changes
 from vitrine.operators.ids import assign_ids
-from vitrine.plans.collect import (MET_VALUE_COLS, PMA_DETAIL_FIELDS, PMA_VALUE_COLS, aam_records, dead_letters,
-                                   detail_pages, met_records, pma_details, pma_records)
+from vitrine.plans.collect import (MET_VALUE_COLS, PMA_DETAIL_FIELDS, PMA_VALUE_COLS, dead_letters,
+                                   detail_pages, met_records, pma_details, pma_records, with_page_digest)
 from vitrine.session import materialize
 from vitrine.sources.landed import ORDER, select_landed
 from vitrine.sources.runs import RunStore
@@ -46,20 +45,23 @@ def crawl_store(spark: SparkSession, folder: str) -> RunStore:
     return RunStore(spark, folder, {f"{s}_current": [KEYS[s]] for s in SOURCES} | {"pma_details": ["record_key"]})
 
 
-def changed_records(labelled: DataFrame, source: str, earlier: DataFrame) -> DataFrame:
-    """The row of the current table for each key and run that changed it."""
+def changed_records(labelled: DataFrame, records: DataFrame, source: str, earlier: DataFrame) -> DataFrame:
+    """The row of the current table for each key and run that changed it.  Only these
+    rows take their values, from ``records``; the labels carry none."""
     key, values = KEYS[source], [v.split()[0] for v in _VALUES[source]]
     order, changed = F.struct(*ORDER), F.col("change_type") != "unchanged"
     by_run = labelled.groupBy(key, "run_id").agg(
-        F.max_by(F.struct("digest", *values), order).alias("_last"), F.count_if(changed).alias("_changes"),
+        F.max(order).alias("_last"), F.count_if(changed).alias("_changes"),
         F.max(F.when(changed, order)).alias("_moved"))
     so_far = Window.partitionBy(key).orderBy("run_id").rowsBetween(Window.unboundedPreceding, 0)
     before = earlier.select(key, F.col("first_run").alias("_first"), F.col("versions").alias("_versions"))
-    return by_run.join(before, key, "left").select(
-        key, "_last.*", F.coalesce("_first", F.min("run_id").over(so_far)).cast("bigint").alias("first_run"),
+    rows = by_run.join(before, key, "left").select(
+        key, "run_id", "_last.fetch_id", F.coalesce("_first", F.min("run_id").over(so_far)).cast("bigint").alias("first_run"),
         (F.coalesce("_versions", F.lit(0)) + F.sum("_changes").over(so_far)).cast("bigint").alias("versions"),
-        F.col("_moved.fetched_at").alias("changed_at"), F.col("_moved.fetch_id").alias("changed_fetch"),
-        F.col("run_id").cast("bigint"), "_changes").where("_changes > 0").drop("_changes")
+        F.col("_moved.fetched_at").alias("changed_at"), F.col("_moved.fetch_id").alias("changed_fetch"), "_changes").where("_changes > 0")
+    last = [key, "run_id", "fetch_id"]
+    return rows.join(records.select(*last, "digest", *values), last).select(
+        key, "digest", *values, "first_run", "versions", "changed_at", "changed_fetch", F.col("run_id").cast("bigint"))
 
 
 def _detail_rows(landed: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -76,17 +78,19 @@ def collect_runs(landed: DataFrame, source: str, store: RunStore, **hosts) -> di
     earlier = store.read(f"{source}_current", SCHEMAS[f"{source}_current"])
     own, pages, tables = select_landed(landed, source), None, {}
     if source == "met":
-        records, log = met_records(select_landed(own, kind="object")), ("object_id", ORDER)
+        records, log = materialize(met_records(select_landed(own, kind="object"))), ("object_id", ORDER)
     elif source == "pma":
         details = store.read("pma_details", SCHEMAS["pma_details"])
         records, outstanding = pma_records(own, details=details.drop("first_run"), **hosts)
-        records, log = records.withColumn("digest", record_digest(PMA_VALUE_COLS)), ("uuid", [*ORDER, "position"])
+        log = ("uuid", [*ORDER, "position"])
         tables = {"pma_details": _detail_rows(own, details), "pma_outstanding": outstanding}
     else:
-        pages = materialize(detail_pages(own))
-        records, log = aam_records(pages), ("record_key", ORDER)
-    labelled = materialize(label_changes(records, KEYS[source], ORDER, earlier=earlier))
-    return tables | {f"{source}_current": changed_records(labelled, source, earlier),
+        pages = materialize(with_page_digest(detail_pages(own).drop("field_order")))
+        records, log = pages.where("has_fields"), ("record_key", ORDER)
+    # the ordered scan takes along what the labels and the log need, no values
+    scanned = records.select(*dict.fromkeys([KEYS[source], log[0], *log[1], "digest"]))
+    labelled = materialize(label_changes(scanned, KEYS[source], ORDER, earlier=earlier))
+    return tables | {f"{source}_current": changed_records(labelled, records, source, earlier),
                      f"{source}_dead_letters": dead_letters(own, pages),
                      f"{source}_change_log": change_log(labelled, "run_id", *log)}
 
