@@ -1,6 +1,7 @@
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.test_runs import BATCH, rows
@@ -44,3 +45,20 @@ def test_replayed_batch_counts_once(spark, data_root):
     collection.process_batch(landed.limit(0), 1, out, ("met",))
     collection.process_batch(landed.where("run_id = 3").withColumn("run_id", F.lit(4).cast("long")), 2, out, ("met",))
     assert runs.crawl_store(spark, out).runs() == [1, 2, 3]
+
+
+@pytest.mark.parametrize("source", ["met", "pma"])
+def test_every_body_is_read_once(spark, data_root, source):
+    """The micro-batch itself, and then the bodies of the runs that it completes."""
+    landed = read_table(spark, os.path.join(data_root, "sf0.001"), "landed").where(f"run_id <= 3 and source = '{source}'")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(body):
+        read.add(1)
+        return body
+
+    collection.process_batch(landed.withColumn("body", counted("body")), 0, new_folder(spark, "test-reads"), (source,))
+    assert read.value == landed.count()
+    runs.publish_runs(landed.withColumn("body", counted("body")), new_folder(spark, "test-reads"), (source,))
+    assert read.value == 2 * landed.count()

@@ -10,7 +10,7 @@ fetch_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.digest import map_digest, record_digest
@@ -22,8 +22,8 @@ from vitrine.operators.scan import with_last_non_null, with_previous
 from vitrine.operators.topk import top_k_per_group
 from vitrine.session import materialize
 from vitrine.sources.landed import (JSON_KINDS, MET_OBJECT_FIELDS, ORDER, chinese_scope, computed_once, flatten_met,
-                                    hit_field, is_ok_json, json_object, read_landed, search_hits, select_landed,
-                                    with_json)
+                                    hit_field, is_ok_json, json_object, page_results, read_landed, search_hits,
+                                    select_landed, with_json)
 from vitrine.sources.pages import extract_container_links, extract_detail_pages
 from vitrine.sources.tables import read_table
 
@@ -33,17 +33,25 @@ MET_VALUE_COLS = MET_OBJECT_FIELDS
 
 # ------------------------------------------------------------ dead letters
 
-def dead_letters(landed: DataFrame, details: DataFrame | None = None) -> DataFrame:
-    """Failed fetches with an error: 'status', 'unparsable' or, among the
-    extracted AAM ``details``, 'no_fields'."""
+FETCH_COLS = ["fetch_id", "source", "kind", "record_key", "status", "run_id"]
+
+
+def fetch_error(obj: Column) -> Column:
+    """'status' or 'unparsable' for a failed fetch, whose body reads as ``obj``; else null."""
     is_json = F.lit(False)
     for s, k in JSON_KINDS:
         is_json = is_json | ((F.col("source") == s) & (F.col("kind") == k))
-    err = (F.when(F.col("status") != 200, "status")
-           .when(is_json & json_object("body").isNull(), "unparsable"))
-    columns = ["fetch_id", "source", "kind", "record_key", "status", "run_id", "error"]
-    failed = (computed_once(landed, err, "error").select(*columns).where(F.col("error").isNotNull())
-              .dropDuplicates(["fetch_id"]))
+    return F.when(F.col("status") != 200, "status").when(is_json & obj.isNull(), "unparsable")
+
+
+def failed_fetches(fetches: DataFrame) -> DataFrame:
+    return fetches.select(*FETCH_COLS, "error").where(F.col("error").isNotNull()).dropDuplicates(["fetch_id"])
+
+
+def dead_letters(landed: DataFrame, details: DataFrame | None = None) -> DataFrame:
+    """Failed fetches with an error: 'status', 'unparsable' or, among the
+    extracted AAM ``details``, 'no_fields'."""
+    failed = failed_fetches(computed_once(landed, fetch_error(json_object("body")), "error"))
     if details is None:
         return failed
     empty = details.where(~F.col("has_fields")).select(
@@ -80,6 +88,13 @@ def met_records(landed: DataFrame) -> DataFrame:
     return flat.withColumn("digest", record_digest(MET_VALUE_COLS))
 
 
+def met_responses(landed: DataFrame) -> DataFrame:
+    """Every MET fetch once, with its error or what it says, from one pass over the bodies."""
+    read = flatten_met(with_json(landed).withColumn("error", fetch_error(F.col("_obj"))))
+    once = read.select(*dict.fromkeys([*FETCH_COLS, "error", *ORDER, *MET_VALUE_COLS])).dropDuplicates(["fetch_id"])
+    return once.withColumn("digest", record_digest(MET_VALUE_COLS))
+
+
 def flatten_met_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ok MET object response as the eight raw MET columns."""
     return met_objects(spark, tables_dir).select("fetch_id", "record_key", *MET_OBJECT_FIELDS)
@@ -191,33 +206,56 @@ PMA_HIT_FIELDS = ["title", "artist", "date", "category", "summary", "imageUrl"]
 PMA_DETAIL_FIELDS = ["Dimensions", "CreditLine", "Medium", "Dynasty"]
 
 
-def pma_scope_hits(landed: DataFrame) -> DataFrame:
+def pma_responses(landed: DataFrame) -> DataFrame:
+    """What the PMA responses say, from one pass over the bodies: a row for each hit of
+    a search page, and one for any other response with its error or detail fields.
+
+    ``_hit`` is null for hits out of scope.  Redelivered copies stay."""
+    read = with_json(select_landed(landed, "pma")).withColumn("error", fetch_error(F.col("_obj")))
+    results = F.when((F.col("kind") == "search") & is_ok_json(), page_results())
+    return read.select("*", F.posexplode_outer(results).alias("position", "_hit")).select(
+        *FETCH_COLS, "error", "url", "fetched_at", "position", F.variant_get("_hit", "$.uuid", "string").alias("hit_id"),
+        F.when(chinese_scope(), F.struct(*[hit_field(name).alias(name) for name in PMA_HIT_FIELDS])).alias("_hit"),
+        (is_ok_json() & (F.size("_obj") > 0)).alias("_usable"),
+        F.struct(*[F.col("_obj")[name].alias(name) for name in PMA_DETAIL_FIELDS]).alias("_det"))
+
+
+def scope_hits(responses: DataFrame) -> DataFrame:
     """First hit per uuid within a run (page order), then the Chinese scope."""
-    hits = landed_hits(landed, "pma").where(F.col("hit_id").isNotNull()).select(
-        "run_id", "hit_id", "url", "fetched_at", "fetch_id", "position", chinese_scope().alias("_in_scope"),
-        F.struct(*[hit_field(name).alias(name) for name in PMA_HIT_FIELDS]).alias("_hit"))
+    hits = responses.where((F.col("kind") == "search") & F.col("hit_id").isNotNull())
     o = F.struct("fetched_at", "fetch_id", "position")
     first = (hits.groupBy("run_id", "hit_id")
-             .agg(F.min_by(F.struct("_hit", "_in_scope", "url", "fetched_at", "fetch_id", "position"), o).alias("h"))
+             .agg(F.min_by(F.struct("_hit", "url", "fetched_at", "fetch_id", "position"), o).alias("h"))
              .select("run_id", F.col("hit_id").alias("uuid"), "h.*"))
-    return first.where("_in_scope").drop("_in_scope")
+    return first.where(F.col("_hit").isNotNull())
 
 
-def pma_details(landed: DataFrame) -> DataFrame:
+def detail_responses(responses: DataFrame) -> DataFrame:
     """The four detail fields of each response; redelivered copies stay, since
     taking a key's last detail or last status does not mind them."""
-    d = with_json(select_landed(landed, "pma", "detail"))
-    return d.select("record_key", "run_id", "fetched_at", "fetch_id", "status",
-                    (is_ok_json() & (F.size("_obj") > 0)).alias("_usable"),
-                    F.struct(*[F.col("_obj")[name].alias(name) for name in PMA_DETAIL_FIELDS]).alias("_det"))
+    return responses.where(F.col("kind") == "detail").select(
+        "record_key", "run_id", "fetched_at", "fetch_id", "status", "_usable", "_det")
+
+
+def pma_scope_hits(landed: DataFrame) -> DataFrame:
+    return scope_hits(pma_responses(landed))
+
+
+def pma_details(landed: DataFrame) -> DataFrame:
+    return detail_responses(pma_responses(landed))
+
+
+def pma_records(landed: DataFrame, image_host=None, site=None):
+    """``detailed_hits`` of landed responses."""
+    return detailed_hits(pma_responses(landed), image_host, site)
 
 
-def pma_records(landed: DataFrame, image_host=None, site=None, details: DataFrame | None = None):
+def detailed_hits(responses: DataFrame, image_host=None, site=None, details: DataFrame | None = None):
     """(records, outstanding hits): each scoped hit joined to the last usable
     detail of its uuid fetched in the same or an earlier run.  ``details`` are
-    usable ones from runs before those of ``landed``."""
-    hits = pma_scope_hits(landed)
-    det = pma_details(landed).where("_usable")
+    usable ones from runs before those of ``responses``."""
+    hits = scope_hits(responses)
+    det = detail_responses(responses).where("_usable")
     if details is not None:
         det = det.unionByName(details, allowMissingColumns=True)
     h = hits.select(F.col("uuid"), "run_id", F.lit(1).alias("_is_hit"), "fetched_at", "fetch_id",

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.changes import change_log, label_changes
 from vitrine.operators.ids import assign_ids
-from vitrine.plans.collect import (MET_VALUE_COLS, PMA_DETAIL_FIELDS, PMA_VALUE_COLS, dead_letters,
-                                   detail_pages, met_records, pma_details, pma_records, with_page_digest)
+from vitrine.plans.collect import (MET_VALUE_COLS, PMA_DETAIL_FIELDS, PMA_VALUE_COLS, dead_letters, detail_pages, detail_responses,
+                                   detailed_hits, failed_fetches, met_responses, pma_responses, with_page_digest)
 from vitrine.session import materialize
 from vitrine.sources.landed import ORDER, select_landed
 from vitrine.sources.runs import RunStore
@@ -64,9 +64,9 @@ def changed_records(labelled: DataFrame, records: DataFrame, source: str, earlie
         key, "digest", *values, "first_run", "versions", "changed_at", "changed_fetch", F.col("run_id").cast("bigint"))
 
 
-def _detail_rows(landed: DataFrame, earlier: DataFrame) -> DataFrame:
+def _detail_rows(responses: DataFrame, earlier: DataFrame) -> DataFrame:
     """The last usable detail of each record after each run that brought one."""
-    by_run = (pma_details(landed).where("_usable").groupBy("record_key", "run_id")
+    by_run = (detail_responses(responses).where("_usable").groupBy("record_key", "run_id")
               .agg(F.max(F.struct("fetched_at", "fetch_id", "_det")).alias("_last")))
     first = F.min("run_id").over(Window.partitionBy("record_key"))
     return by_run.join(earlier.select("record_key", F.col("first_run").alias("_first")), "record_key", "left").select(
@@ -76,22 +76,28 @@ def _detail_rows(landed: DataFrame, earlier: DataFrame) -> DataFrame:
 def collect_runs(landed: DataFrame, source: str, store: RunStore, **hosts) -> dict[str, DataFrame]:
     """Rows that the runs of ``landed`` add to the tables of one source."""
     earlier = store.read(f"{source}_current", SCHEMAS[f"{source}_current"])
-    own, pages, tables = select_landed(landed, source), None, {}
+    own, tables = select_landed(landed, source), {}
+    # bodies are read and parsed once; all tables of the source come from what they say
     if source == "met":
-        records, log = materialize(met_records(select_landed(own, kind="object"))), ("object_id", ORDER)
+        responses = materialize(met_responses(own))
+        records, log = responses.where("kind = 'object' and error is null"), ("object_id", ORDER)
+        failed = failed_fetches(responses)
     elif source == "pma":
         details = store.read("pma_details", SCHEMAS["pma_details"])
-        records, outstanding = pma_records(own, details=details.drop("first_run"), **hosts)
+        responses = materialize(pma_responses(own))
+        records, outstanding = detailed_hits(responses, details=details.drop("first_run"), **hosts)
         log = ("uuid", [*ORDER, "position"])
-        tables = {"pma_details": _detail_rows(own, details), "pma_outstanding": outstanding}
+        tables = {"pma_details": _detail_rows(responses, details), "pma_outstanding": outstanding}
+        failed = failed_fetches(responses)
     else:
         pages = materialize(with_page_digest(detail_pages(own).drop("field_order")))
         records, log = pages.where("has_fields"), ("record_key", ORDER)
+        failed = dead_letters(own, pages)
     # the ordered scan takes along what the labels and the log need, no values
     scanned = records.select(*dict.fromkeys([KEYS[source], log[0], *log[1], "digest"]))
     labelled = materialize(label_changes(scanned, KEYS[source], ORDER, earlier=earlier))
     return tables | {f"{source}_current": changed_records(labelled, records, source, earlier),
-                     f"{source}_dead_letters": dead_letters(own, pages),
+                     f"{source}_dead_letters": failed,
                      f"{source}_change_log": change_log(labelled, "run_id", *log)}
 
 

@@ -105,13 +105,16 @@ def search_hits(df: DataFrame, obj: str = "_obj") -> DataFrame:
         "*", F.posexplode(F.from_json(F.col(obj)["objectIDs"], "array<bigint>")).alias("position", "_id"))
     met = met.withColumn("hit_id", F.col("_id").cast("string")).withColumn(
         "_hit", F.lit(None).cast("variant")).drop("_id")
-    pma = df.where(F.col("source") == "pma").select(
-        "*", F.posexplode(F.variant_get(F.try_parse_json(F.col(obj)["result"]), "$", "array<variant>"))
-        .alias("position", "_hit"))
+    pma = df.where(F.col("source") == "pma").select("*", F.posexplode(page_results(obj)).alias("position", "_hit"))
     pma = pma.withColumn("hit_id", F.variant_get(F.col("_hit"), "$.uuid", "string"))
     return met.unionByName(pma).withColumn("position", F.col("position").cast("int"))
 
 
+def page_results(obj: str = "_obj") -> Column:
+    """The ``result`` objects of a PMA search page as variants."""
+    return F.variant_get(F.try_parse_json(F.col(obj)["result"]), "$", "array<variant>")
+
+
 def hit_field(name: str) -> Column:
     return F.variant_get(F.col("_hit"), f"$.{name}", "string")
 

@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.sources.warehouse import hadoop_fs
+from vitrine.sources.warehouse import hadoop_fs, no_rows
 
 #: Parts of a keyed table that are read together before they are merged.
 MERGE_AT = 40
@@ -59,14 +59,14 @@ class RunStore:
         """A table's rows after a run, or after the last one; empty before the first."""
         parts = self.listing(run_id).get(table, {}).get("parts", [])
         if not parts:
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         return self._rows(table, self.spark.read.schema(schema).parquet(*parts))
 
     def changes(self, table: str, schema: str, after: int | None = None) -> DataFrame:
         """The rows that each run after ``after`` brought, or each run at all."""
         runs = [r for r in self.runs() if after is None or r > after]
         parts = [part for r in runs if (part := self.listing(r).get(table, {}).get("new"))]
-        return self.spark.read.schema(schema).parquet(*parts) if parts else self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*parts) if parts else no_rows(self.spark, schema)
 
     def _rows(self, table: str, rows: DataFrame) -> DataFrame:
         key = self.keys.get(table)

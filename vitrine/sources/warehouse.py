@@ -32,6 +32,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4()}"
 
 
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty table.  Its limit tells the optimizer so, which then leaves out joins with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def list_versions(spark: SparkSession, path: str, committed: bool = True) -> list[tuple[int, str, str]]:
     """Versions ``(number, kind, folder)`` in ascending order; those of failed
     writes only if ``committed`` is false."""
@@ -73,7 +78,7 @@ def read_snapshot(spark: SparkSession, path: str, schema: str | StructType | Non
     if not folders:
         if schema is None:
             raise FileNotFoundError(f"no committed version under {path}")
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(*folders)
 
@@ -104,7 +109,7 @@ def load_state(spark: SparkSession, path: str, schema: str, before_run: int | No
             if m and (before_run is None or int(m.group(1)) < before_run):
                 runs.append((int(m.group(1)), st.getPath().toString()))
     if not runs:
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
     _, folder = max(runs)
     if not fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
         raise RuntimeError(f"the state in {folder} is incomplete")
