@@ -1,5 +1,6 @@
 """Scans of keys that reach over several slices."""
 
+from vitrine.operators.ids import assign_ids
 from vitrine.operators.scan import carried_over, with_last_non_null, with_previous
 
 
@@ -23,3 +24,10 @@ def test_keys_over_several_slices(spark):
     previous = {r.o: (r.prev_o, r["_is_first"]) for r in with_previous(rows(spark), "k", ["o"], ["o"], num_partitions=9).collect()}
     filled = {r.o: r.filled for r in with_last_non_null(rows(spark), "k", ["o"], "v", "filled", num_partitions=9).collect()}
     assert {o: (*previous[o], filled[o]) for o in want} == want
+
+
+def test_short_tables_stay_in_few_partitions(spark):
+    """Ordered passes write their input down; a short table is not spread over all shuffle partitions."""
+    short = spark.range(40).selectExpr("concat('k', id % 7) k", "id o")
+    for passed in (with_previous(short, "k", ["o"], ["o"]), assign_ids(short, ["k", "o"])):
+        assert passed.count() == 40 and passed.rdd.getNumPartitions() == 1

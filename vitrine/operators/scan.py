@@ -15,13 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.session import materialize, shuffle_partitions
+from vitrine.session import in_ranges, materialize
 
 
 def _ranged(df: DataFrame, key: str, order: list[str], num_partitions: int | None):
-    n = num_partitions or shuffle_partitions(df.sparkSession)
     cols = [F.col(key)] + [F.col(c) for c in order]
-    r = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    r = (in_ranges(df, cols, num_partitions).sortWithinPartitions(*cols)
          .withColumn("_scan_pid", F.spark_partition_id()))
     return materialize(r)
 
